@@ -5,7 +5,7 @@ is structural if it exceeds the threshold: the largest of 1.5 standard deviation
 twelve, 5% of their mean, and a small absolute floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import lookup
@@ -30,24 +30,34 @@ def with_baseline(observed: DataFrame, timeline: Timeline) -> DataFrame:
     recent = timeline.trailing(RECENT_PERIODS)
     before = timeline.trailing(BASELINE_PERIODS, skip=RECENT_PERIODS)
     is_ready = F.row_number().over(timeline.ordered()) >= NEEDED_PERIODS
+    averages = {
+        "recent_average": F.when(is_ready, F.avg("value").over(recent)),
+        "baseline_average": F.when(is_ready, F.avg("value").over(before)),
+        "baseline_deviation": F.stddev_samp("value").over(before),
+    }
+    return with_shift(observed.withColumns(averages))
+
+
+def latest_baseline() -> list[Column]:
+    """What ``with_shift`` needs, for the latest value alone: aggregates over points with an age."""
+    is_ready = f"max(age) >= {NEEDED_PERIODS}"
+    recent = f"FILTER (WHERE age <= {RECENT_PERIODS})"
+    before = f"FILTER (WHERE age > {RECENT_PERIODS} AND age <= {NEEDED_PERIODS})"
+    return [
+        F.expr(f"IF({is_ready}, avg(value) {recent}, NULL) AS recent_average"),
+        F.expr(f"IF({is_ready}, avg(value) {before}, NULL) AS baseline_average"),
+        F.expr(f"stddev_samp(value) {before} AS baseline_deviation"),
+    ]
+
+
+def with_shift(averages: DataFrame) -> DataFrame:
+    """Compare the two averages, adding ``shift``, ``threshold`` and ``shifted``."""
     threshold = f"""IF(baseline_average IS NULL, NULL, greatest(
-        {SHIFT_DEVIATIONS} * _deviation, {SHIFT_SHARE} * abs(baseline_average), {SHIFT_FLOOR}))"""
-    return (
-        observed.withColumns(
-            {
-                "recent_average": F.when(is_ready, F.avg("value").over(recent)),
-                "baseline_average": F.when(is_ready, F.avg("value").over(before)),
-                "_deviation": F.stddev_samp("value").over(before),
-            }
-        )
-        .withColumns(
-            {
-                "shift": difference("recent_average", "baseline_average"),
-                "threshold": F.expr(threshold),
-            }
-        )
-        .withColumn("shifted", F.expr("abs(shift) > threshold"))
-        .drop("_deviation")
+        {SHIFT_DEVIATIONS} * baseline_deviation, {SHIFT_SHARE} * abs(baseline_average), {SHIFT_FLOOR}
+    ))"""
+    shift = difference("recent_average", "baseline_average")
+    return averages.withColumns({"shift": shift, "threshold": F.expr(threshold)}).selectExpr(
+        "* EXCEPT (baseline_deviation)", "abs(shift) > threshold AS shifted"
     )
 
 

@@ -9,26 +9,20 @@ from pyspark.sql import functions as F
 
 from tidegauge.catalog import BOARD_K
 from tidegauge.functions.verdicts import range_tone
-from tidegauge.operators.bands import with_bands
-from tidegauge.operators.baseline import with_baseline, with_baseline_state
-from tidegauge.operators.momentum import with_momentum, with_momentum_tones
-from tidegauge.operators.persistence import with_streak
-from tidegauge.operators.points import with_visibility
-from tidegauge.operators.timeline import Timeline, latest_rows
+from tidegauge.operators import baseline, momentum
+from tidegauge.operators.bands import with_bands, with_center, with_signal
+from tidegauge.operators.persistence import latest_streak
+from tidegauge.operators.points import with_age, with_visibility
+from tidegauge.operators.timeline import Timeline
 
 TONES = ("range_tone", "momentum_tone", "persistence_tone", "baseline_tone")
 
 
 def with_yearly_bands(
-    points: DataFrame,
-    timeline: Timeline,
-    k: float | Column = BOARD_K,
-    window: int | None = None,
-    tolerance: float = 0.0,
+    points: DataFrame, timeline: Timeline, k: float = BOARD_K, window: int | None = None
 ) -> DataFrame:
     """Add bands and signal over ``window`` points, by default a year of each series' own."""
-    length = F.col("periods_per_year") if window is None else window
-    return with_bands(points, timeline, length, k, tolerance)
+    return with_bands(points, timeline, _length(window), k)
 
 
 def detail(
@@ -42,8 +36,8 @@ def detail(
     banded = with_yearly_bands(with_visibility(points, timeline), timeline, k, window)
     marked = banded.withColumn("has_value", F.col("value").isNotNull())
     observed = timeline.split_by("has_value")
-    compared = with_baseline(with_momentum(marked, observed), observed)
-    return with_baseline_state(compared.where("visible"))
+    compared = baseline.with_baseline(momentum.with_momentum(marked, observed), observed)
+    return baseline.with_baseline_state(compared.where("visible"))
 
 
 def latest_verdicts(
@@ -58,26 +52,33 @@ def latest_verdicts(
     Bands, the seasonal change and the baseline draw on the whole history. The previous change,
     the streak and the count of cautions see only what the board shows.
     """
-    banded = with_yearly_bands(with_visibility(points, timeline), timeline, k, window, tolerance)
-    observed = banded.where("value IS NOT NULL")
-    shown = with_baseline(with_momentum(observed, timeline, tolerance), timeline).where("visible")
-    latest = latest_rows(with_streak(_with_visible_history(shown, timeline), timeline), timeline)
+    aged = with_age(with_visibility(points, timeline), timeline)
+    banded = with_signal(with_center(aged, timeline, _length(window)), k, tolerance)
+    at_latest = (timeline.period, "value", "center_band", "spread", "caution", "visible")
+    cautioned = "FILTER (WHERE visible AND caution)"
+    latest = (
+        banded.where("value IS NOT NULL")
+        .groupBy(*dict.fromkeys([*timeline.keys, "metric", "direction"]))
+        .agg(
+            *(F.expr(f"max(`{name}`) FILTER (WHERE age = 1) AS `{name}`") for name in at_latest),
+            momentum.latest_change("age = 2 AND visible", tolerance).alias("previous_change"),
+            momentum.latest_change("age = periods_per_year + 1", tolerance).alias("seasonal_change"),
+            latest_streak().alias("streak"),
+            *baseline.latest_baseline(),
+            F.expr(f"count(*) {cautioned} AS cautioned_periods"),
+            F.expr(f"min(`{timeline.period}`) {cautioned} AS first_cautioned"),
+            F.expr(f"max(`{timeline.period}`) {cautioned} AS last_cautioned"),
+        )
+        .where("visible")
+    )
+    compared = baseline.with_shift(with_signal(latest, k, tolerance))
     return (
-        with_baseline_state(with_momentum_tones(latest))
+        baseline.with_baseline_state(momentum.with_momentum_tones(compared))
         .withColumn("range_tone", range_tone("signal", "direction"))
         .selectExpr("*", "IF(streak = 0, 'normal', range_tone) AS persistence_tone")
         .withColumn("risk_count", F.expr(" + ".join(f"int({tone} = 'risk')" for tone in TONES)))
     )
 
 
-def _with_visible_history(shown: DataFrame, timeline: Timeline) -> DataFrame:
-    so_far = timeline.so_far()
-    cautioned = F.when(F.col("caution"), F.col(timeline.period))
-    return shown.withColumns(
-        {
-            "previous_change": F.when(F.count("*").over(so_far) > 1, F.col("previous_change")),
-            "cautioned_periods": F.count(cautioned).over(so_far),
-            "first_cautioned": F.min(cautioned).over(so_far),
-            "last_cautioned": F.max(cautioned).over(so_far),
-        }
-    )
+def _length(window: int | None) -> int | Column:
+    return F.col("periods_per_year") if window is None else window

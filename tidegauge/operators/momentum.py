@@ -1,6 +1,6 @@
 """The momentum signal: is a metric improving on the last period, and on the year before?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import PERIODS_PER_YEAR
@@ -9,33 +9,30 @@ from tidegauge.functions.verdicts import change_tone, overall_tone
 from tidegauge.operators.timeline import Timeline
 
 
-def with_previous_change(observed: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``previous_change`` to points that all have a value."""
-    previous = F.lag("value").over(timeline.ordered())
-    return observed.withColumn("previous_change", F.col("value") - previous)
-
-
-def with_momentum(observed: DataFrame, timeline: Timeline, tolerance: float = 0.0) -> DataFrame:
+def with_momentum(observed: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``previous_change`` and ``seasonal_change`` to points that all have a value.
 
-    They look back one row and ``periods_per_year`` rows: rows count, not the calendar. A change
-    smaller in size than ``tolerance`` counts as 0.
+    They look back one row and ``periods_per_year`` rows: rows count, not the calendar.
     """
     ordered = timeline.ordered()
     year_ago = {rows: F.lag("value", rows).over(ordered) for rows in PERIODS_PER_YEAR.values()}
-    changes = with_previous_change(observed, timeline).withColumn(
-        "seasonal_change", F.col("value") - lookup("periods_per_year", year_ago)
-    )
-    if not tolerance:
-        return changes
-    return changes.withColumns(
+    return observed.withColumns(
         {
-            name: F.when(F.abs(name) < tolerance, 0.0).otherwise(F.col(name))
-            for name in ("previous_change", "seasonal_change")
+            "previous_change": F.col("value") - F.lag("value").over(ordered),
+            "seasonal_change": F.col("value") - lookup("periods_per_year", year_ago),
         }
     )
 
 
+def latest_change(since: str, tolerance: float = 0.0) -> Column:
+    """An aggregate over points with an age: the latest value minus the one that ``since`` picks.
+
+    A change smaller in size than ``tolerance`` counts as 0.
+    """
+    change = f"max(value) FILTER (WHERE age = 1) - max(value) FILTER (WHERE {since})"
+    return F.expr(f"IF(abs({change}) < {tolerance:e}, 0, {change})")
+
+
 def with_momentum_tones(changes: DataFrame) -> DataFrame:
     """Judge the two changes by ``direction``; risk in either outweighs opportunity."""
     return changes.withColumns(

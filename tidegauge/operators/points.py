@@ -87,3 +87,12 @@ def with_visibility(points: DataFrame, timeline: Timeline) -> DataFrame:
     return with_recency(points, timeline).withColumn(
         "visible", F.expr("shown_periods IS NULL OR recency <= shown_periods")
     )
+
+
+def with_age(points: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add ``age``: 1 for a series' latest value, 2 for the one before; null without a value.
+
+    Whatever concerns the latest value alone is then one aggregation, and no sliding window.
+    """
+    later_values = F.count("value").over(timeline.from_here())
+    return points.withColumn("age", F.when(F.col("value").isNotNull(), later_values))

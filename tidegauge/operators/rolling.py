@@ -8,7 +8,7 @@ pairwise variance formula of Chan, Golub and LeVeque; nothing is ever subtracted
 an outlier leaves no trace once it has left the window.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.operators.timeline import Timeline
@@ -35,44 +35,42 @@ def with_rolling_stats(
                 "window_std": F.stddev_samp(number).over(frame),
             }
         )
-    merged = _merge_blocks(points.withColumn("_number", number), timeline, F.lit(window))
-    return merged.select(*points.columns, "window_count", "window_mean", "window_std")
-
-
-def _merge_blocks(points: DataFrame, timeline: Timeline, window: Column) -> DataFrame:
     index = F.row_number().over(timeline.ordered()) - 1
-    placed = points.withColumns({"_index": index, "_size": window}).selectExpr(
-        "*", "_index DIV _size AS _block", "_index % _size AS _offset"
+    numbered = points.withColumns({"_number": number, "_index": index, "_size": F.lit(window)})
+    return _merge_blocks(numbered, timeline).select(
+        *points.columns, "window_count", "window_mean", "window_std"
     )
-    block = Window.partitionBy(*timeline.keys, "_block")
-    up_to_here = block.orderBy("_offset").rowsBetween(Window.unboundedPreceding, 0)
-    after_here = block.orderBy(F.desc("_offset")).rowsBetween(Window.unboundedPreceding, -1)
-    block_by_block = Window.partitionBy(*timeline.keys, "_offset").orderBy("_block")
-    rest = _moments("_old", after_here)
+
+
+def _merge_blocks(points: DataFrame, timeline: Timeline) -> DataFrame:
+    block, same_offset = timeline.split_by("_block"), timeline.split_by("_offset").ordered()
+    rest = _moments("_old", block.from_here(skip=1))
     return (
-        placed.withColumns(rest)
-        .withColumns({name: F.lag(name, 1, 0).over(block_by_block) for name in rest})
-        .withColumns(_moments("_new", up_to_here))
-        .selectExpr("*", "_old_count + _new_count AS window_count", "_new_mean - _old_mean AS _gap")
-        .selectExpr("*", "_new_count / nullif(window_count, 0) AS _new_share")
+        points.selectExpr("*", "_index DIV _size AS _block", "_index % _size AS _offset")
+        .withColumns(rest)
+        .withColumns({name: F.lag(name, 1, 0).over(same_offset) for name in rest})
+        .withColumns(_moments("_new", block.so_far()))
+        .selectExpr("*", "_old_count + _new_count AS window_count", *_part("_old"), *_part("_new"))
+        .selectExpr(
+            "*", "_new_mean - _old_mean AS _gap", "try_divide(_new_count, window_count) AS _share"
+        )
         .selectExpr(
             "*",
-            "_old_mean + _gap * _new_share AS window_mean",
-            """sqrt((_old_count * _old_variance + _new_count * _new_variance
-                     + _old_count * _new_share * _gap * _gap) / nullif(window_count - 1, 0))
-               AS window_std""",
+            "_old_mean + _gap * _share AS window_mean",
+            """sqrt(try_divide(_old_squares + _new_squares + _old_count * _share * _gap * _gap,
+                               window_count - 1)) AS window_std""",
         )
     )
 
 
-def _moments(prefix: str, frame: WindowSpec) -> dict[str, Column]:
-    """Count, mean and population variance, all 0 without values; equal values are their mean."""
-    variance = F.var_pop("_number").over(frame)
-    mean = F.when(variance == 0, F.max("_number").over(frame)).otherwise(
-        F.avg("_number").over(frame)
+def _moments(part: str, frame: WindowSpec) -> dict[str, Column]:
+    names = ("count", "avg", "max", "var_pop")
+    return {f"{part}_{name}": F.expr(f"{name}(_number)").over(frame) for name in names}
+
+
+def _part(part: str) -> tuple[str, str]:
+    """Mean and sum of squared deviations, both 0 without values; equal values are their mean."""
+    return (
+        f"coalesce(IF({part}_var_pop = 0, {part}_max, {part}_avg), 0) AS {part}_mean",
+        f"coalesce({part}_count * {part}_var_pop, 0) AS {part}_squares",
     )
-    return {
-        f"{prefix}_count": F.count("_number").over(frame),
-        f"{prefix}_mean": F.zeroifnull(mean),
-        f"{prefix}_variance": F.zeroifnull(variance),
-    }

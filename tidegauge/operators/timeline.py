@@ -32,6 +32,11 @@ class Timeline:
         """All rows up to and including this one."""
         return self.ordered().rowsBetween(Window.unboundedPreceding, 0)
 
+    def from_here(self, skip: int = 0) -> WindowSpec:
+        """All rows from ``skip`` rows after this one on, visited backwards to stay linear."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(self.period))
+        return newest_first.rowsBetween(Window.unboundedPreceding, -skip)
+
     def whole(self) -> WindowSpec:
         """All rows of the series, in the same pass as the ordered windows."""
         return self.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,14 +69,7 @@ def fill_gaps(
 
 def with_recency(points: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``recency``: 1 for a series' latest row, 2 for the one before, and so on."""
-    earlier_rows = F.row_number().over(timeline.ordered()) - 1
-    return points.withColumn("recency", F.count("*").over(timeline.whole()) - earlier_rows)
-
-
-def latest_rows(points: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each series' last row, found in the order that the other windows have already sorted."""
-    following = F.lead(timeline.period).over(timeline.ordered())
-    return points.withColumn("_next", following).where("_next IS NULL").drop("_next")
+    return points.withColumn("recency", F.count("*").over(timeline.from_here()))
 
 
 def running_totals(

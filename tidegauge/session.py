@@ -9,7 +9,9 @@ SETTINGS = {
     # Row-level lookups rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A job compiles more classes than the default 100, and each load or batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

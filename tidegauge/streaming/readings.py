@@ -7,15 +7,15 @@ batch therefore merges its readings, and works out again just the series that it
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.catalog import BOARD_K
 from tidegauge.functions.verdicts import is_break
 from tidegauge.jobs.stores import PointStore
-from tidegauge.operators.baseline import NEEDED_PERIODS, with_baseline
+from tidegauge.operators.baseline import latest_baseline, with_shift
 from tidegauge.operators.board import with_yearly_bands
-from tidegauge.operators.momentum import with_previous_change
-from tidegauge.operators.points import SERIES, with_settings
-from tidegauge.operators.timeline import with_recency
+from tidegauge.operators.momentum import latest_change
+from tidegauge.operators.points import SERIES, with_age, with_settings
 from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.streaming.job import StreamJob
 
@@ -70,6 +70,14 @@ class BaselineMonitor(_SeriesJob):
     keys = ("series_id",)
 
     def evaluate(self, points: DataFrame) -> DataFrame:
-        observed = with_recency(points.where("value IS NOT NULL"), SERIES)
-        needed = observed.where(f"recency <= {NEEDED_PERIODS}")
-        return with_baseline(with_previous_change(needed, SERIES), SERIES).where("recency = 1")
+        latest = (
+            with_age(points.where("value IS NOT NULL"), SERIES)
+            .groupBy("series_id")
+            .agg(
+                F.max("period_start").alias("period_start"),
+                F.max_by("value", "period_start").alias("value"),
+                latest_change("age = 2").alias("previous_change"),
+                *latest_baseline(),
+            )
+        )
+        return with_shift(latest)
