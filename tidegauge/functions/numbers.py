@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
+MONEY_LIMIT = 10**16
 
 # Relative error that a short average of doubles can carry: about nine units in the last place.
 FLOAT_NOISE = 2e-15

@@ -1,7 +1,9 @@
 """Splitting a company's source tables into clean rows and a quarantine."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tidegauge.sources.tables import Tables
 def audit_sources(tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write ``<table>/verdict=clean`` and ``<table>/verdict=quarantine``; return the findings.
 
-    Each table is checked and written in a single pass. Quarantined rows are kept whole, with the
-    rules they broke.
+    Each table is checked and written in a single pass, and the five passes run side by side.
+    Quarantined rows are kept whole, with the rules they broke.
     """
     accounts, subscriptions = tables["accounts"], tables["subscriptions"]
     checked = {
@@ -25,8 +27,11 @@ def audit_sources(tables: Tables, output_dir: str | None = None) -> DataFrame:
         "support_tickets": validation.check_support_tickets(tables["support_tickets"], accounts),
     }
     output = Output(tables.spark, output_dir)
-    findings = []
-    for name, rows in checked.items():
-        stored = output.publish(name, validation.with_verdict(rows), partition_by=["verdict"])
-        findings.append(validation.findings(name, stored))
-    return reduce(DataFrame.unionByName, findings)
+
+    def publish(name: str) -> DataFrame:
+        judged = validation.with_verdict(checked[name])
+        return validation.findings(name, output.publish(name, judged, partition_by=["verdict"]))
+
+    with ThreadPoolExecutor(len(checked)) as pool:
+        findings = pool.map(inheritable_thread_target(tables.spark)(publish), checked)
+        return reduce(DataFrame.unionByName, findings)

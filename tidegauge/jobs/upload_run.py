@@ -1,6 +1,8 @@
-"""The metric job for every company that has uploaded its exports, all at once."""
+"""The metric job for every company that has uploaded its exports, all at once.
 
-from functools import cached_property
+A bad folder is quarantined and never stops the others. A run replaces the earlier rows of the
+folders that it is given, and keeps those of all other folders.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -13,50 +15,41 @@ from tidegauge.sinks.outputs import Output
 from tidegauge.sources.uploads import chosen_files, parse_files
 
 
-class UploadRun:
-    """One run over a table of uploads. A bad folder is quarantined and never stops the others.
-
-    In each output table, the run replaces the rows of the folders that it was given and keeps
-    those of all other folders. The uploads are parsed once, however many outputs are asked for.
-    """
-
-    def __init__(self, uploads: DataFrame, output_dir: str | None = None):
-        self.uploads = uploads
-        self.output = Output(uploads.sparkSession, output_dir)
-
-    def validate(self) -> DataFrame:
-        """Write ``folder_status`` and ``quarantine`` without keeping the records."""
-        status = folder_status(self.uploads, parse_files(chosen_files(self.uploads)))
-        status = self._publish("folder_status", status)
-        self._publish("quarantine", status.where("status != 'ok'").join(self._folders, "folder"))
-        return status
-
-    def metrics(self, gross_margin: float = GROSS_MARGIN) -> DataFrame:
-        """Write ``quarantine`` and ``folder_metrics``, the monthly table of each sound folder."""
-        table = folder_metrics(self._parsed, self._quarantine, gross_margin)
-        return self._publish("folder_metrics", table)
-
-    def boards(
-        self, window: int = DEFAULT_WINDOW, k: float = BOARD_K, gross_margin: float = GROSS_MARGIN
-    ) -> DataFrame:
-        """Do all that ``metrics`` does, then write each folder's summary to ``folder_boards``."""
-        check_window(window)
-        table = self.metrics(gross_margin).join(self._folders, "folder", "left_semi")
-        summary = company.summary(table, ["folder"], k, window, tolerance=TIE_TOLERANCE)
-        return self._publish("folder_boards", summary.select("folder", *company.BOARD_COLUMNS))
-
-    @property
-    def _folders(self) -> DataFrame:
-        return self.uploads.select("folder").distinct()
-
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        return materialize(parse_files(chosen_files(self.uploads)), "parsed-uploads")
-
-    @cached_property
-    def _quarantine(self) -> DataFrame:
-        status = folder_status(self.uploads, self._parsed)
-        return self._publish("quarantine", status.where("status != 'ok'"))
-
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.output.publish_part(name, rows, self._folders)
+def validate_folders(uploads: DataFrame, output: Output) -> DataFrame:
+    """Write ``quarantine`` and return every folder's status, without keeping any records."""
+    status = folder_status(uploads, parse_files(chosen_files(uploads)))
+    status = materialize(status, "folder-status")
+    _quarantine(status, uploads, output)
+    return status
+
+
+def publish_folder_metrics(
+    uploads: DataFrame, output: Output, gross_margin: float = GROSS_MARGIN
+) -> DataFrame:
+    """Write ``quarantine``, and the monthly table of each sound folder to ``folder_metrics``."""
+    parsed = materialize(parse_files(chosen_files(uploads)), "parsed-uploads")
+    failed = _quarantine(folder_status(uploads, parsed), uploads, output)
+    table = folder_metrics(parsed, failed, gross_margin)
+    return output.publish_part("folder_metrics", table, _folders(uploads))
+
+
+def publish_folder_boards(
+    uploads: DataFrame,
+    output: Output,
+    window: int = DEFAULT_WINDOW,
+    k: float = BOARD_K,
+    gross_margin: float = GROSS_MARGIN,
+) -> DataFrame:
+    """Publish the metrics, then write the summary of each folder there to ``folder_boards``."""
+    check_window(window)
+    table = publish_folder_metrics(uploads, output, gross_margin)
+    summary = company.summary(table, ["folder"], k, window, tolerance=TIE_TOLERANCE)
+    return output.publish("folder_boards", summary.select("folder", *company.BOARD_COLUMNS))
+
+
+def _quarantine(status: DataFrame, uploads: DataFrame, output: Output) -> DataFrame:
+    return output.publish_part("quarantine", status.where("status != 'ok'"), _folders(uploads))
+
+
+def _folders(uploads: DataFrame) -> DataFrame:
+    return uploads.select("folder").distinct()

@@ -40,6 +40,7 @@ def forecast_tickets(
             *(F.expr(f"count_if(priority = '{name}') AS {name}") for name in PRIORITIES),
         )
     )
+    # From here on there is one row per day of history and horizon, however many tickets came.
     all_days = Window.partitionBy()
     opening = F.expr("min(IF(total > 0, offset, NULL))").over(all_days)
     history = days.withColumn("seen", F.when(F.col("offset").between(opening, -1), F.col("total")))

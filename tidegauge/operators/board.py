@@ -40,24 +40,24 @@ def detail(
     return baseline.with_baseline_state(compared.where("visible"))
 
 
+def with_history(points: DataFrame, timeline: Timeline, window: int | None = None) -> DataFrame:
+    """The part of ``latest_verdicts`` that needs windows; it is the same for every multiplier."""
+    aged = with_age(with_visibility(points, timeline), timeline)
+    return with_center(aged, timeline, _length(window)).where("value IS NOT NULL")
+
+
 def latest_verdicts(
-    points: DataFrame,
-    timeline: Timeline,
-    k: float = BOARD_K,
-    window: int | None = None,
-    tolerance: float = 0.0,
+    history: DataFrame, timeline: Timeline, k: float | Column = BOARD_K, tolerance: float = 0.0
 ) -> DataFrame:
     """Each series' last visible point with a value, and the four signals' tones there.
 
     Bands, the seasonal change and the baseline draw on the whole history. The previous change,
     the streak and the count of cautions see only what the board shows.
     """
-    aged = with_age(with_visibility(points, timeline), timeline)
-    banded = with_signal(with_center(aged, timeline, _length(window)), k, tolerance)
     at_latest = (timeline.period, "value", "center_band", "spread", "caution", "visible")
     cautioned = "FILTER (WHERE visible AND caution)"
     latest = (
-        banded.where("value IS NOT NULL")
+        with_signal(history, k, tolerance)
         .groupBy(*dict.fromkeys([*timeline.keys, "metric", "direction"]))
         .agg(
             *(F.expr(f"max(`{name}`) FILTER (WHERE age = 1) AS `{name}`") for name in at_latest),

@@ -1,5 +1,7 @@
 """Joins that Spark does not offer as such."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def asof_join(rows: DataFrame, marks: DataFrame, timeline: Timeline, column: str
     return both.withColumn(column, carried).where("_is_row").drop("_is_row")
 
 
-def keep_matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``scope`` in all of its columns; null equals null."""
-    wanted = scope.distinct().toDF(*(f"_scope_{name}" for name in scope.columns))
-    equal = [F.expr(f"`{name}` <=> `_scope_{name}`") for name in scope.columns]
-    return rows.join(wanted, equal, "left_semi")
+def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join on equal column names in which null equals null. The keys kept are the left ones."""
+    renamed = {name: f"_right_{name}" for name in on}
+    equal = [F.expr(f"`{name}` <=> `{other}`") for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

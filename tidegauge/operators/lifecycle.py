@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_number, month_start
 from tidegauge.operators import ledger
+from tidegauge.operators.joins import join_nulls_equal
 
 
 def churn_key(churn: DataFrame | None) -> str | None:
@@ -29,7 +30,7 @@ def lifecycle_rows(subscriptions: DataFrame, churn: DataFrame) -> DataFrame:
     """The pairs themselves, one row each, for auditing. The metrics never need to build them."""
     key = churn_key(churn)
     if key:
-        pairs = _left_join(subscriptions, churn, [key])
+        pairs = join_nulls_equal(subscriptions, churn, [key], "left")
     else:
         pairs = subscriptions.unionByName(churn.limit(0), allowMissingColumns=True)
     return pairs.withColumns(
@@ -74,16 +75,10 @@ def _stop_at_cancellations(spans: DataFrame, churn: DataFrame, on: Sequence[str]
     months = churn.groupBy(*on, month_number("churn_date").alias("_churn_month")).agg(
         F.count("*").alias("_churns")
     )
-    return _left_join(spans, months, on).withColumns(
+    return join_nulls_equal(spans, months, on, "left").withColumns(
         {
             "stop": F.expr("coalesce(_churn_month, stop)"),
             "cents": F.expr("cents * coalesce(_churns, 1)"),
             "copies": F.expr("copies * coalesce(_churns, 1)"),
         }
     )
-
-
-def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    renamed = {name: f"_churn_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, "left").drop(*renamed.values())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import GROSS_MARGIN
+from tidegauge.functions.numbers import MONEY_LIMIT
 from tidegauge.operators import kpis
 from tidegauge.operators.ledger import account_levels
 from tidegauge.operators.lifecycle import matched_ledger
@@ -37,14 +38,13 @@ def folder_metrics(
     keys = ["folder"]
     records = parsed.where("record_no > 0")
     ledger = matched_ledger(
-        records.where("stem = 'subscription'"),
+        records.where("stem = 'subscription'").join(failed, keys, "left_anti"),
         by_subscription=records.where("churn_key = 'subscription'"),
         by_account=records.where("churn_key = 'account'"),
         keys=keys,
     )
-    # Failed folders leave once they are down to a row per month, where no folder is a hot key.
     flows = kpis.period_flows(account_levels(ledger, keys), keys)
-    return kpis.metrics_from_flows(flows.join(failed, keys, "left_anti"), keys, gross_margin)
+    return kpis.metrics_from_flows(flows, keys, gross_margin)
 
 
 def _checks() -> Iterator[tuple[str, str, str]]:
@@ -63,4 +63,5 @@ def _checks() -> Iterator[tuple[str, str, str]]:
         message = f"format_string('Record %d of the {stem} file has an unreadable date.', {record})"
         yield "bad_date", f"{record} IS NOT NULL", message
     yield "no_start", "count(start_date) = 0", "'No subscription has a start date.'"
+    yield "too_large", f"12 * sum(abs(mrr)) >= {MONEY_LIMIT}", "'The amounts are too large to total.'"
     yield "ok", "true", "'Both files are usable.'"

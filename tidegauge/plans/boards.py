@@ -39,6 +39,15 @@ def board_summary(
     return Output(spark, output_dir).publish("board_summary", summary)
 
 
+def scenario_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each series' latest signal and streak turn out under each scenario of its board."""
+    tables = BoardTables(spark, data_dir)
+    history = board.with_history(tables.points(), SERIES).join(tables.scenarios(), "series_id")
+    scenarios = SERIES.split_by("scenario_id", "k")
+    verdicts = board.latest_verdicts(history, scenarios, F.col("k"))
+    return verdicts.select(*scenarios.keys, "period_start", "value", "signal", "range_tone", "streak")
+
+
 def board_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: float = BOARD_K
 ) -> DataFrame:
@@ -156,5 +165,5 @@ def board_risk_watchlist(spark: SparkSession, data_dir: str, places: int = 10) -
 
 def _summary(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
     tables = BoardTables(spark, data_dir)
-    verdicts = board.latest_verdicts(tables.points(), SERIES, k)
+    verdicts = board.latest_verdicts(board.with_history(tables.points(), SERIES), SERIES, k)
     return reads.summarize(tables.settings(), verdicts, SERIES.keys)

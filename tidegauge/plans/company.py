@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import catalog
 from tidegauge.catalog import BOARD_K, GROSS_MARGIN
+from tidegauge.folders import materialize
 from tidegauge.functions.columns import lookup
 from tidegauge.functions.verdicts import range_tone
-from tidegauge.operators import company, kpis, lifecycle
+from tidegauge.operators import company, kpis, lifecycle, narratives
 from tidegauge.operators.bands import BAND_COLUMNS, TIE_TOLERANCE, with_bands
 from tidegauge.operators.points import unpivot_metrics
 from tidegauge.operators.timeline import Timeline
@@ -93,6 +94,22 @@ def company_board(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> Dat
     return summary.select(*company.BOARD_COLUMNS)
 
 
+def company_narratives(
+    spark: SparkSession, data_dir: str, k: float = BOARD_K, shown_periods: int | None = None
+) -> DataFrame:
+    """The company's board in plain sentences, one row per main metric."""
+    table = _metric_table(Tables(spark, data_dir))
+    told = narratives.with_narratives(company.summary(table, k=k, shown_periods=shown_periods))
+    return told.select("metric", "metric_name", "month", "value_text", *narratives.TEXT_COLUMNS)
+
+
+def company_rebased_bands(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
+    """The main metrics in bands that restart at each of the company's own rebase events."""
+    tables = Tables(spark, data_dir)
+    banded = company.rebased_bands(_metric_table(tables), tables["known_events"], k)
+    return banded.select("metric", "month", "epoch_start", "value", *BAND_COLUMNS)
+
+
 def company_board_detail(
     spark: SparkSession, data_dir: str, shown_periods: int = catalog.DEFAULT_CUSTOM_PERIODS
 ) -> DataFrame:
@@ -136,6 +153,15 @@ def segment_bands(
     return banded.select(*segment_by, "metric", "scenario", "month", "value", *BAND_COLUMNS, tone)
 
 
+def segment_boards(
+    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = SEGMENT_BY, k: float = BOARD_K
+) -> DataFrame:
+    """The summary board of every segment, to see where a company-wide signal comes from."""
+    table = materialize(_segment_table(Tables(spark, data_dir), segment_by), "segment-metrics")
+    summary = company.summary(table, segment_by, k, tolerance=TIE_TOLERANCE)
+    return summary.select(*segment_by, *company.BOARD_COLUMNS)
+
+
 def kpis_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, customers and churn per day, week, month and quarter."""
     return kpis.totals_by_frequency(Tables(spark, data_dir).subscriptions())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.folders import materialize
 from tidegauge.operators import accounts, estimates, retention
 from tidegauge.operators.lifecycle import lifecycle_ledger
 from tidegauge.sources.tables import Tables
@@ -43,7 +44,8 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_break_accounts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The accounts that lost most revenue in the months when revenue churn broke its band."""
     tables = Tables(spark, data_dir)
-    return accounts.largest_losses(lifecycle_ledger(tables.subscriptions(), tables.churn()), places)
+    ledger = materialize(lifecycle_ledger(tables.subscriptions(), tables.churn()), "ledger")
+    return accounts.largest_losses(ledger, places)
 
 
 def churn_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:

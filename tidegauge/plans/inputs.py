@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidegauge.operators.points import current_points, reading_points, series_settings
+from tidegauge.operators.scenarios import board_scenarios
 from tidegauge.sources.tables import Tables
 
 
@@ -17,6 +18,11 @@ class BoardTables(Tables):
         """Each series with the choices of its board."""
         return series_settings(self["metric_series"], self["boards"])
 
+    def scenarios(self) -> DataFrame:
+        """Each series with the scenarios of its board, so that points never shuffle by board."""
+        per_series = self["metric_series"].join(board_scenarios(self["boards"]), "board_id")
+        return per_series.select("series_id", "scenario_id", "k")
+
     def points(self, figures: DataFrame | None = None) -> DataFrame:
         """The figures as board points; pass ``figures`` that have gained further columns."""
         return reading_points(self.figures() if figures is None else figures, self.settings())

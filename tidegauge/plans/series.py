@@ -34,15 +34,9 @@ def scenario_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every point's bands under each scenario of its own board.
-
-    The scenarios travel with the series' settings, so the points are never shuffled by board.
-    """
+    """Write every point's bands under each scenario of its own board."""
     tables = BoardTables(spark, data_dir)
-    listed = F.collect_list(F.struct("scenario_id", "k")).alias("scenarios")
-    scenarios = board_scenarios(tables["boards"]).groupBy("board_id").agg(listed)
-    points = with_settings(tables.figures(), tables.settings().join(scenarios, "board_id"))
-    repeated = _centered(points).select("*", F.inline("scenarios"))
+    repeated = _centered(tables.points()).join(tables.scenarios(), "series_id")
     banded = bands.with_signal(repeated, F.col("k"))
     rows = banded.select(*_POINT, "scenario_id", "k", "value", *BAND_COLUMNS)
     return Output(spark, output_dir).publish("scenario_bands", rows)
@@ -135,9 +129,8 @@ def formatted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     named = tables.settings().withColumn("metric_name", F.coalesce("label", title_case("metric")))
     points = with_settings(tables.figures(), named).where("metric IS NOT NULL")
     previous = F.expr("lag(value) IGNORE NULLS").over(SERIES.ordered())
-    return (
-        board.with_yearly_bands(points.withColumn("change", F.col("value") - previous), SERIES)
-    ).select(
+    changed = points.withColumn("change", F.col("value") - previous)
+    return board.with_yearly_bands(changed, SERIES).select(
         *_POINT,
         "metric_name",
         format_value("value", "value_format").alias("value_text"),

@@ -1,4 +1,5 @@
 -- Takes to_band(line, period, value, size, k, tolerance); adds the bands and the signal.
+-- A value exactly on a band is inside it, whichever way the last bit of the deviation falls.
 WITH stats AS (
     SELECT *,
            count(value) OVER w >= greatest(3, size // 2) AS is_warm,
@@ -13,7 +14,7 @@ SELECT *,
        center_band - k * deviation AS lower_band,
        CASE WHEN NOT is_warm THEN 'warming_up'
             WHEN is_constant THEN 'normal'
-            WHEN value > upper_band + tolerance THEN 'above_band'
-            WHEN value < lower_band - tolerance THEN 'below_band'
+            WHEN value > upper_band + tolerance + 1e-12 * deviation THEN 'above_band'
+            WHEN value < lower_band - tolerance - 1e-12 * deviation THEN 'below_band'
             ELSE 'normal' END AS signal
 FROM stats

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.catalog import BOARD_K, DEFAULT_WINDOW, GROSS_MARGIN
-from tidegauge.jobs.upload_run import UploadRun
+from tidegauge.jobs import upload_run
 from tidegauge.sinks.outputs import Output
 from tidegauge.sources import uploads
 from tidegauge.sources.tables import Tables
@@ -43,7 +43,7 @@ def export_folder_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell which folders the metric job can run on, and quarantine the others with the reason."""
-    return UploadRun(_uploads(spark, data_dir), output_dir).validate()
+    return upload_run.validate_folders(_uploads(spark, data_dir), Output(spark, output_dir))
 
 
 def export_folder_metrics(
@@ -53,7 +53,8 @@ def export_folder_metrics(
     gross_margin: float = GROSS_MARGIN,
 ) -> DataFrame:
     """Write the monthly metric table of every sound folder."""
-    return UploadRun(_uploads(spark, data_dir), output_dir).metrics(gross_margin)
+    files, output = _uploads(spark, data_dir), Output(spark, output_dir)
+    return upload_run.publish_folder_metrics(files, output, gross_margin)
 
 
 def export_folder_boards(
@@ -65,7 +66,8 @@ def export_folder_boards(
     gross_margin: float = GROSS_MARGIN,
 ) -> DataFrame:
     """Write every sound folder's summary board of risks and opportunities."""
-    return UploadRun(_uploads(spark, data_dir), output_dir).boards(window, k, gross_margin)
+    files, output = _uploads(spark, data_dir), Output(spark, output_dir)
+    return upload_run.publish_folder_boards(files, output, window, k, gross_margin)
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:

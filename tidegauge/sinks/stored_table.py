@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.folders import Folder
-from tidegauge.operators.joins import keep_matching
+from tidegauge.operators.joins import join_nulls_equal
 
 _COMMIT_NAME = re.compile(r"(\d{12})-(changes|snapshot)-[0-9a-f]+")
 
@@ -122,7 +122,7 @@ class StoredTable:
             return spark.createDataFrame([], self._schema).limit(0)
         rows = spark.read.schema(self._schema).parquet(*(c.folder.literal for c in commits))
         if scope is not None:
-            rows = keep_matching(rows, scope)
+            rows = join_nulls_equal(rows, scope.distinct(), scope.columns, "left_semi")
         if len(commits) == 1 or not self.keys:
             return rows
         order = [self.sequence, "_version"] if self.sequence else ["_version"]

@@ -6,9 +6,10 @@ are ever taken apart, and a file's header is resolved once and not once per reco
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.folders import Folder
 from tidegauge.functions import csv_text
 from tidegauge.functions.columns import lookup, variants
 from tidegauge.functions.dates import read_leading_date
@@ -20,6 +21,17 @@ _ROLES = tuple(dict.fromkeys(role for roles in CANDIDATES.values() for role in r
 _IS_CANDIDATE = "contains(file_name, stem) AND endswith(file_name, '.csv')"
 
 
+def read_upload_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<folder>/<name>.csv`` as a table of uploads."""
+    files = spark.read.format("binaryFile").load(f"{Folder(spark, root).literal}/*/*.csv")
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "split_part(path, '/', -2) AS folder",
+        "split_part(path, '/', -1) AS file_name",
+        "make_valid_utf8(string(content)) AS content",
+    )
+
+
 def candidate_files(uploads: DataFrame, stems: Sequence[str] = STEMS) -> DataFrame:
     """One row per upload and stem that its name fits."""
     return _per_stem(uploads, stems).where(_IS_CANDIDATE)
@@ -57,8 +69,8 @@ def open_files(choices: DataFrame, uploads: DataFrame) -> DataFrame:
     ``<role>_at`` is the role's position among the headers, counted from 1, or null.
     """
     # Text packs so well that file sizes understate it: never let the texts be the broadcast side.
-    texts = uploads.select("file_id", "content")
-    files = texts.join(choices.hint("shuffle_hash"), "file_id")
+    texts = uploads.select("folder", "file_id", "content")
+    files = texts.join(choices.hint("shuffle_hash"), ["folder", "file_id"])
     headers = F.transform(csv_text.raw_fields(csv_text.first_record("content")), _header_name)
     return files.withColumn("headers", headers).withColumns(
         {f"{role}_at": _position(role) for role in _ROLES}
