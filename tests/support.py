@@ -3,7 +3,9 @@
 import datetime as dt
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.sources.tables import SCHEMAS
 
 
@@ -53,6 +56,24 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+class Stop(Exception):
+    """Stands in for a lost machine."""
+
+
+def stop_at(table_name: str, after_writing: bool = False) -> AbstractContextManager:
+    """Stop any job at its next write to the stored table of that name."""
+    upsert = StoredTable.upsert
+
+    def stopping(table, version, rows):
+        if not table.folder.path.endswith(f"/{table_name}"):
+            return upsert(table, version, rows)
+        if after_writing:
+            upsert(table, version, rows)
+        raise Stop
+
+    return mock.patch.object(StoredTable, "upsert", stopping)
+
+
 def column(rows: DataFrame, name: str, order_by: str | Sequence[str]) -> list:
     return [row[name] for row in rows.orderBy(order_by).collect()]
 

@@ -26,8 +26,8 @@ def improvement(change: ColumnOrName, direction: ColumnOrName) -> Column:
 
 def change_tone(change: ColumnOrName, direction: ColumnOrName) -> Column:
     """The tone of a change: normal for zero, null for null."""
-    sign = F.signum(improvement(change, direction))
-    return lookup(sign, {1: "opportunity", -1: "risk", 0: "normal"})
+    sign = F.signum(improvement(change, direction)).cast("int")
+    return F.get(F.expr("array('risk', 'normal', 'opportunity')"), sign + 1)
 
 
 def range_tone(signal: ColumnOrName, direction: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import variants
@@ -12,7 +12,7 @@ PRIORITIES = ("low", "medium", "high", "urgent")
 HISTORY_DAYS = 364
 HORIZON_DAYS = 28
 
-# A day that exceeds its expected count by more Poisson deviations than this is an incident.
+# A day that exceeds its weekday's nearby median by this many Poisson deviations is an incident.
 INCIDENT_DEVIATIONS = 3
 
 
@@ -21,8 +21,8 @@ def forecast_tickets(
 ) -> DataFrame:
     """Per priority and day from ``first_day`` on, the ``forecast`` and the ``actual`` count.
 
-    The model learns from the year before ``first_day`` alone. It is fitted twice, the second
-    time with incident days cut down, so that one outage does not raise a month of forecasts.
+    The model learns from the year before ``first_day`` alone. Incident days are cut down first,
+    so that one outage does not raise a month of forecasts.
     """
     offset = F.datediff("submitted_at", F.lit(first_day)).alias("offset")
     relevant = (
@@ -44,8 +44,11 @@ def forecast_tickets(
     all_days = Window.partitionBy()
     opening = F.expr("min(IF(total > 0, offset, NULL))").over(all_days)
     history = days.withColumn("seen", F.when(F.col("offset").between(opening, -1), F.col("total")))
-    usual = f"expected + {INCIDENT_DEVIATIONS} * sqrt(expected) + 1"
-    calmed = _with_expected(history).withColumn("seen", F.expr(f"IF(seen > {usual}, {usual}, seen)"))
+    nearby_weeks = _same_weekday().orderBy("offset").rowsBetween(-4, 4)
+    ceiling = f"usual + {INCIDENT_DEVIATIONS} * sqrt(usual + 1)"
+    calmed = history.withColumn("usual", F.percentile("seen", 0.5).over(nearby_weeks)).withColumn(
+        "seen", F.expr(f"IF(seen > {ceiling}, {ceiling}, seen)")
+    )
 
     def past(name: str) -> Column:
         return F.expr(f"sum(IF(offset < 0, {name}, 0))").over(all_days)
@@ -72,9 +75,13 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _same_weekday() -> WindowSpec:
+    return Window.partitionBy(F.expr("pmod(offset, 7)"))
+
+
 def _with_expected(days: DataFrame) -> DataFrame:
     """Add ``expected``: the trend line through ``seen``, times the weekday's factor."""
-    all_days, weekday = Window.partitionBy(), Window.partitionBy(F.expr("pmod(offset, 7)"))
+    all_days, weekday = Window.partitionBy(), _same_weekday()
     fit = {
         "level": F.avg("seen").over(all_days),
         "middle": F.regr_avgx("seen", "offset").over(all_days),

@@ -71,7 +71,7 @@ def open_files(choices: DataFrame, uploads: DataFrame) -> DataFrame:
     # Text packs so well that file sizes understate it: never let the texts be the broadcast side.
     texts = uploads.select("folder", "file_id", "content")
     files = texts.join(choices.hint("shuffle_hash"), ["folder", "file_id"])
-    headers = F.transform(csv_text.raw_fields(csv_text.first_record("content")), _header_name)
+    headers = F.transform(csv_text.fields(csv_text.first_record("content")), slug)
     return files.withColumn("headers", headers).withColumns(
         {f"{role}_at": _position(role) for role in _ROLES}
     )
@@ -122,13 +122,13 @@ def parse_files(files: DataFrame) -> DataFrame:
                 WHEN account_at IS NOT NULL THEN 'account'
                 ELSE 'none' END AS churn_key""",
     )
+    texts = [f"nullif(try_element_at(fields, {role}_at), '') AS {role}_text" for role in _ROLES]
     dates = {"start_date": "start_text", "end_date": "end_text", "churn_date": "date_text"}
     bad_date = " OR ".join(f"({text} IS NOT NULL AND {day} IS NULL)" for day, text in dates.items())
     return (
         judged.select("*", F.posexplode_outer(csv_text.records("content")).alias("line", "record"))
-        .withColumn("fields", F.when(F.col("line") > 0, csv_text.raw_fields("record")))
-        .selectExpr("*", *(f"try_element_at(fields, {role}_at) AS {role}_raw" for role in _ROLES))
-        .withColumns({f"{role}_text": csv_text.field_text(f"{role}_raw") for role in _ROLES})
+        .withColumn("fields", F.when(F.col("line") > 0, csv_text.fields("record")))
+        .selectExpr("*", *texts)
         .withColumns({day: read_leading_date(text) for day, text in dates.items()})
         .select(
             "folder",
@@ -151,14 +151,8 @@ def _per_stem(uploads: DataFrame, stems: Sequence[str]) -> DataFrame:
     return uploads.select("folder", stem, "file_id", "file_name")
 
 
-def _header_name(raw_field: Column) -> Column:
-    return F.coalesce(slug(csv_text.field_text(raw_field)), F.lit(""))
-
-
 def _position(role: str) -> Column:
-    def first_present(names: Sequence[str]) -> Column:
-        found = ", ".join(f"nullif(array_position(headers, '{name}'), 0)" for name in names)
-        return F.expr(f"CAST(coalesce({found}) AS int)")
-
     stems = [stem for stem in STEMS if role in CANDIDATES[stem]]
-    return lookup("stem", {stem: first_present(CANDIDATES[stem][role]) for stem in stems})
+    names = lookup("stem", {stem: F.lit(list(CANDIDATES[stem][role])) for stem in stems})
+    positions = F.transform(names, lambda name: F.array_position("headers", name))
+    return F.get(F.array_remove(positions, 0), 0).cast("int")
