@@ -13,13 +13,14 @@ from decimal import Decimal
 
 from tests.support import month
 
-_AMOUNTS = ["49", "49", "120.5", " 7.005 ", "-30", "+8", "0", "9000", "1e2", "$49", "1,200", "NaN", ""]
+_AMOUNTS = ["49", "49", "120.5", " 7.005 ", "-30", "+8", "0", "9000", "1e2"]
+_AMOUNTS += ["$49", "1,200", "NaN", ""]
 _TIERS = ["Basic", "Basic", "basic ", "Pro", " PRO", "Enterprise", "unknown", ""]
 _TEXTS = ["plain", " padded ", 'say "hi", twice', "two\nlines", "a\\b", "料金", "\u00a0\t", ""]
 _METRICS = ["mrr_growth_rate", "customer_churn_rate", "revenue_churn_rate", "NPS_score_30d"]
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int) -> dict[str, list]:
     maker = _Maker(seed)
     return maker.company() | maker.boards() | {"export_files": maker.uploads()}
 
@@ -245,10 +246,7 @@ class _Maker(random.Random):
             name = self.choice(["churn.csv"] * 9 + ["Churn.csv", "churn.csv.bak"])
             files.append((folder, name, self.csv_text(self.choice(churn_headers), 8)))
         self.shuffle(files)
-        return [
-            dict(zip(("folder", "file_name", "content"), file), file_id=n, uploaded_at=self.moment())
-            for n, file in enumerate(files)
-        ]
+        return [(file_id, *file, self.moment()) for file_id, file in enumerate(files)]
 
     def csv_text(self, headers, records):
         text = io.StringIO()

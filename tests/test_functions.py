@@ -64,7 +64,8 @@ def test_periods_floor_to_their_first_day(evaluate, frequency, expected):
 
 def test_leading_dates_must_be_real_and_complete(evaluate):
     texts = ["2024-02-29T09:30", "2023-02-29", "2024-2-9", " 2024-02-09", "2024", "0000-01-01"]
-    assert evaluate("string", texts, dates.read_leading_date("x")) == [day("2024-02-29")] + [None] * 5
+    read = evaluate("string", texts, dates.read_leading_date("x"))
+    assert read == [day("2024-02-29")] + [None] * 5
 
 
 def test_text_clean_up(evaluate):
@@ -99,17 +100,23 @@ def test_formats_follow_the_exact_binary_value(evaluate, value_format):
 
 
 def test_changes_carry_their_sign(evaluate):
-    texts = evaluate("double", [1234.5, -2.5, 0.0, None], formats.format_change("x", F.lit("currency")))
+    changes = [1234.5, -2.5, 0.0, None]
+    texts = evaluate("double", changes, formats.format_change("x", F.lit("currency")))
     assert texts == ["+$1,235", "-$3", "$0", "n/a"]
 
 
 @pytest.mark.parametrize(
     ("direction", "rise", "fall"),
-    [("higher", "opportunity", "risk"), (None, "opportunity", "risk"), ("lower", "risk", "opportunity")],
+    [
+        ("higher", "opportunity", "risk"),
+        (None, "opportunity", "risk"),
+        ("lower", "risk", "opportunity"),
+    ],
 )
 def test_tones_follow_the_direction(evaluate, direction, rise, fall):
     direction = F.lit(direction).cast("string")
     tones = evaluate("double", [1e-300, -2.0, -0.0, None], verdicts.change_tone("x", direction))
     assert tones == [rise, fall, "normal", None]
     signals = ["above_band", "below_band", "warming_up"]
-    assert evaluate("string", signals, verdicts.range_tone("x", direction)) == [rise, fall, "normal"]
+    tones = evaluate("string", signals, verdicts.range_tone("x", direction))
+    assert tones == [rise, fall, "normal"]

@@ -153,7 +153,8 @@ def test_metric_loads_restate_earlier_months_and_survive_a_stop(spark, tmp_path)
 
     untouched = ("s2", "b", "2024-02", None, 7), ("s3", None, "2024-03", None, 1)
     moved = ("s1", "c", "2024-03", "2024-05", 12)
-    first = subscriptions(("s1", "a", "2023-06", "2025-01", 10), *untouched), churn(("b", "2024-06"))
+    mistaken = ("s1", "a", "2023-06", "2025-01", 10)
+    first = subscriptions(mistaken, *untouched), churn(("b", "2024-06"))
     second = subscriptions(moved), churn(("b", "2024-06"), (None, "2024-04"))
 
     store = MetricStore(Folder(spark, str(tmp_path)))

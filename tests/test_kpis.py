@@ -22,7 +22,8 @@ def _churn(spark, key, *rows):
 
 
 def _metrics(subscriptions, churn=None, **options):
-    return kpis.monthly_metrics(subscriptions, churn, **options).orderBy("month").toArrow().to_pydict()
+    table = kpis.monthly_metrics(subscriptions, churn, **options)
+    return table.orderBy("month").toArrow().to_pydict()
 
 
 def test_overlaps_count_an_account_once_and_quiet_months_are_filled(spark):
@@ -47,7 +48,9 @@ def test_overlaps_count_an_account_once_and_quiet_months_are_filled(spark):
 
 
 def test_each_churn_of_an_account_pairs_with_each_of_its_subscriptions(spark):
-    subscriptions = _subscriptions(spark, ("a", "2024-01", "2024-02", 10), ("a", "2024-04", None, 1))
+    subscriptions = _subscriptions(
+        spark, ("a", "2024-01", "2024-02", 10), ("a", "2024-04", None, 1)
+    )
     churn = _churn(spark, "account_id", ("a", "2024-03"), ("a", "2024-05"), ("b", "2025-01"))
     paired = _metrics(subscriptions, churn)
     assert paired["mrr"] == [20, 20, 10, 11, 0]

@@ -91,7 +91,8 @@ def test_lifetime_value_is_the_same_by_joins_as_in_memory(spark, awkward_dir):
 
 
 def test_churn_prediction_ranks_held_out_churners_higher(spark, sample_data, tmp_path):
-    scored = predictions.churn_prediction(spark, str(sample_data / "sf0.1"), str(tmp_path)).toPandas()
+    data_dir = str(sample_data / "sf0.1")
+    scored = predictions.churn_prediction(spark, data_dir, str(tmp_path)).toPandas()
     gone, stayed = scored.churned.sum(), (~scored.churned).sum()
     ranks = scored.churn_probability.rank()[scored.churned]
     area = (ranks.sum() - gone * (gone + 1) / 2) / (gone * stayed)
@@ -122,7 +123,8 @@ def test_churn_prediction_sees_nothing_from_the_cutoff_on(spark, awkward_dir):
         full.feature_usage.where(F.col("usage_date") < cutoff),
     )
     scored = churn_risk.predict_churn(full, cutoff)
-    assert_same_table(scored.drop("churned"), churn_risk.predict_churn(known, cutoff).drop("churned"))
+    scored_blind = churn_risk.predict_churn(known, cutoff)
+    assert_same_table(scored.drop("churned"), scored_blind.drop("churned"))
     assert all(0 < row.churn_probability < 1 for row in scored.collect())
     customers_at_cutoff = """
         SELECT DISTINCT account_id, EXISTS (
@@ -152,7 +154,11 @@ def test_the_ticket_forecast_ignores_incidents_and_the_future(spark):
     counts = {offset: 0 if offset % 7 == 0 else 10 for offset in range(-140, 0)} | {-3: 500}
     midnight = dt.datetime.combine(first_day, dt.time())
     rows = [
-        {"ticket_id": f"{offset}/{n}", "submitted_at": midnight + dt.timedelta(offset), "priority": " LOW"}
+        {
+            "ticket_id": f"{offset}/{n}",
+            "submitted_at": midnight + dt.timedelta(offset),
+            "priority": " LOW",
+        }
         for offset, count in counts.items()
         for n in range(count)
     ]

@@ -42,13 +42,15 @@ def test_billions_of_pairs_are_counted_without_being_built(spark):
 
 def test_a_reseller_is_walked_once_for_all_its_days(spark):
     subscriptions = _subscriptions(spark, 200_000).withColumn("terms", F.col("subscription_id"))
-    days = spark.range(-1, 1300).selectExpr("'reseller' account_id", "DATE '2021-01-01' + int(id) day")
+    days = spark.range(-1, 1300).selectExpr(
+        "'reseller' AS account_id", "DATE '2021-01-01' + int(id) AS day"
+    )
     expected = [f"{199_000 + min(n, 999):09d}" if 0 <= n < 1199 else None for n in range(-1, 1300)]
     assert column(support.terms_in_force(days, subscriptions), "terms", "day") == expected
 
 
 def test_top_lists_are_exact_over_a_hot_group(spark):
-    rows = spark.range(60_000).selectExpr("id", "IF(id < 3, NULL, 'hot') AS board", "id % 7 AS risk")
+    rows = spark.range(60_000).selectExpr("id", "IF(id < 3, NULL, 'hot') board", "id % 7 risk")
     top = top_with_total(rows, ["board"], [F.desc("risk")], "id", places=4)
     assert [(row.id, row.place, row.total) for row in top.orderBy("board", "place").collect()] == [
         *[(2, 1, 3), (1, 2, 3), (0, 3, 3)],

@@ -43,8 +43,12 @@ def test_csv_text_takes_huge_fields_and_records(spark):
 
 def test_roles_go_by_candidate_order_not_column_order():
     names = roles.normalize_headers(["Price", "ID", " MRR ($) ", "tenant-id", "Created At"], "x")
-    found = roles.resolve_roles(names, "subscription")
-    assert found == {"subscription": "id", "account": "tenant_id", "start": "created_at", "amount": "mrr"}
+    assert roles.resolve_roles(names, "subscription") == {
+        "subscription": "id",
+        "account": "tenant_id",
+        "start": "created_at",
+        "amount": "mrr",
+    }
 
 
 def test_a_missing_role_names_the_candidates_tried():

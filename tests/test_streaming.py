@@ -32,7 +32,8 @@ CASES = [
 
 def _landing(source: str, target: Path, tables):
     """A copy of the data folder in which ``tables`` arrive shuffled, a delivery per call."""
-    shutil.copytree(source, target, ignore=shutil.ignore_patterns(*(f"{t}.parquet" for t in tables)))
+    not_yet = shutil.ignore_patterns(*(f"{name}.parquet" for name in tables))
+    shutil.copytree(source, target, ignore=not_yet)
 
     def deliver(number):
         for name in tables:
@@ -46,7 +47,9 @@ def _landing(source: str, target: Path, tables):
     return deliver
 
 
-@pytest.mark.parametrize(("query", "tables", "last_write"), CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize(
+    ("query", "tables", "last_write"), CASES, ids=[query.__name__ for query, *_ in CASES]
+)
 def test_a_stream_resumes_after_a_stop_in_mid_batch(
     spark, awkward_dir, tmp_path, query, tables, last_write
 ):
@@ -86,7 +89,8 @@ def test_a_running_stream_takes_files_as_they_land(spark, awkward_dir, tmp_path)
     finally:
         running.stop()
     assert job.days.versions() == [0, 1, 2]
-    assert_same_table(job.read(), run_sql(awkward_dir, sql.definition("stream_daily_feature_usage")))
+    expected = run_sql(awkward_dir, sql.definition("stream_daily_feature_usage"))
+    assert_same_table(job.read(), expected)
 
 
 def _readings(spark, *rows):

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.errors import InputError
+from tidegauge.session import is_local
 
 
 class Folder:
@@ -61,7 +62,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_local(spark):
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = posixpath.join(tempfile.gettempdir(), "tidegauge")
     return posixpath.join(root, f"{purpose}-{uuid.uuid4().hex}")

@@ -34,4 +34,9 @@ def variants(choices: Iterable[Mapping[str, object]]) -> Column:
 
 def sums(names: Iterable[str]) -> list[Column]:
     """One sum per column, each under the column's own name."""
-    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in quoted(names)]
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL text, whatever characters they hold."""
+    return ["`{}`".format(name.replace("`", "``")) for name in names]

@@ -1,5 +1,7 @@
 """Tables that are kept current load by load, at a cost that follows the size of the load."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,13 @@ class LedgerStore:
         both = earlier.selectExpr("*", "explode(array(-1, 1)) AS side").unionByName(
             added.selectExpr("*", "1 AS side")
         )
-        churned = ledger.apply_account_churn(ledger.add_up(both.repartition("account_id"), side), side)
-        flows = kpis.period_flows(ledger.account_levels(churned, side), side)
+        ledgers = ledger.add_up(both.repartition("account_id"), side)
+        levels = ledger.account_levels(ledger.apply_account_churn(ledgers, side), side)
+        flows = kpis.period_flows(levels, side)
         signed = (F.expr(f"sum(side * {name}) AS {name}") for name in kpis.FLOWS)
         self.flows.upsert(version, flows.groupBy("period").agg(*signed))
-        totals = self.flows.read(version).groupBy("period").agg(*sums(kpis.FLOWS))
+        # A row per month and load: too little to be worth a shuffle.
+        totals = self.flows.read(version).coalesce(1).groupBy("period").agg(*sums(kpis.FLOWS))
         return totals.where("started > 0 OR stopped > 0")
 
 
@@ -108,12 +112,13 @@ class MetricStore:
         spans = ledger.subscription_spans(delivered).unionByName(taken_back)
         churns = ledger.churn_entries(self.churn.upsert(load_id, churn))
         flows = self.ledger.add(load_id, ledger.span_entries(spans).unionByName(churns))
-        self.metrics.replace(load_id, kpis.metrics_from_flows(flows, gross_margin=self.gross_margin))
+        table = kpis.metrics_from_flows(flows, gross_margin=self.gross_margin)
+        self.metrics.replace(load_id, table)
 
     def read(self) -> DataFrame:
         """The metric table over all applied loads."""
         return self.metrics.read()
 
 
-def _bigints(names: tuple[str, ...]) -> str:
+def _bigints(names: Iterable[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)

@@ -146,7 +146,7 @@ def _churn_facts(churn_events: DataFrame, as_of: Column) -> DataFrame:
 def _ticket_facts(tickets: DataFrame, as_of: Column) -> DataFrame:
     """A ticket's score and escalation are known only once it is closed."""
     outcomes = ("closed_at", "satisfaction_score", "escalation_flag")
-    score = "IF(date(closed_at) < as_of AND satisfaction_score BETWEEN 1 AND 5, satisfaction_score, NULL)"
+    scored = "FILTER (WHERE date(closed_at) < as_of AND satisfaction_score BETWEEN 1 AND 5)"
     return (
         tickets.select("ticket_id", "account_id", "submitted_at", *outcomes)
         .distinct()
@@ -155,8 +155,8 @@ def _ticket_facts(tickets: DataFrame, as_of: Column) -> DataFrame:
         .groupBy("account_id", "as_of")
         .agg(
             F.expr("count(*) AS tickets"),
-            F.expr(f"count({score}) AS scores"),
-            F.expr(f"sum({score}) AS score_sum"),
+            F.expr(f"count(*) {scored} AS scores"),
+            F.expr(f"sum(satisfaction_score) {scored} AS score_sum"),
             F.expr("count_if(date(closed_at) < as_of AND escalation_flag) AS escalations"),
         )
     )

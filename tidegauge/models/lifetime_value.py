@@ -10,7 +10,7 @@ from tidegauge.folders import materialize
 from tidegauge.functions.columns import sums
 from tidegauge.functions.text import category
 from tidegauge.operators import ledger
-from tidegauge.operators.accounts import ACCOUNTS
+from tidegauge.operators.ledger import ACCOUNTS
 
 HORIZON_MONTHS = 60
 
@@ -36,6 +36,7 @@ def plan_moves(subscriptions: DataFrame) -> DataFrame:
     account = Window.partitionBy("account_id")
     changes = F.array_union(*(F.collect_set(edge).over(account) for edge in ("start", "stop")))
     ordered = ACCOUNTS.ordered()
+    ahead = {"until": F.lead("period").over(ordered), "later_plan": F.lead("plan").over(ordered)}
     stretches = (
         spans.withColumn("changes", changes)
         .selectExpr("*", "explode(changes) AS period")
@@ -45,13 +46,13 @@ def plan_moves(subscriptions: DataFrame) -> DataFrame:
             F.expr("sum(cents) FILTER (WHERE NOT period <=> stop) AS cents"),
             F.expr("min(top) FILTER (WHERE NOT period <=> stop)")["plan"].alias("plan"),
         )
-        .withColumns({"until": F.lead("period").over(ordered), "then": F.lead("plan").over(ordered)})
+        .withColumns(ahead)
         .where("plan IS NOT NULL")
         .withColumn("last_month", ledger.last_month(subscriptions))
     )
     stay_then_move = """inline(array(
         struct(plan AS next_plan, coalesce(until - 1, last_month) - period AS months),
-        struct(`then` AS next_plan, int(until IS NOT NULL) AS months)))"""
+        struct(later_plan AS next_plan, int(until IS NOT NULL) AS months)))"""
     return (
         stretches.selectExpr("plan", "cents", stay_then_move)
         .where("months > 0")

@@ -9,10 +9,9 @@ from tidegauge.functions.numbers import from_cents
 from tidegauge.functions.text import category
 from tidegauge.operators import kpis, ledger
 from tidegauge.operators.bands import BAND_COLUMNS, with_bands
+from tidegauge.operators.ledger import ACCOUNTS
 from tidegauge.operators.timeline import Timeline, fill_gaps
 
-ACCOUNTS = Timeline(("account_id",))
-
 # Far below a cent, and far above the float noise of any amount of money.
 MONEY_TOLERANCE = 1e-6
 

@@ -53,7 +53,9 @@ def latest_baseline() -> list[Column]:
 def with_shift(averages: DataFrame) -> DataFrame:
     """Compare the two averages, adding ``shift``, ``threshold`` and ``shifted``."""
     threshold = f"""IF(baseline_average IS NULL, NULL, greatest(
-        {SHIFT_DEVIATIONS} * baseline_deviation, {SHIFT_SHARE} * abs(baseline_average), {SHIFT_FLOOR}
+        {SHIFT_DEVIATIONS} * baseline_deviation,
+        {SHIFT_SHARE} * abs(baseline_average),
+        {SHIFT_FLOOR}
     ))"""
     shift = difference("recent_average", "baseline_average")
     return averages.withColumns({"shift": shift, "threshold": F.expr(threshold)}).selectExpr(

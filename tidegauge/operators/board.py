@@ -55,14 +55,15 @@ def latest_verdicts(
     the streak and the count of cautions see only what the board shows.
     """
     at_latest = (timeline.period, "value", "center_band", "spread", "caution", "visible")
+    previous, year_ago = "age = 2 AND visible", "age = periods_per_year + 1"
     cautioned = "FILTER (WHERE visible AND caution)"
     latest = (
         with_signal(history, k, tolerance)
         .groupBy(*dict.fromkeys([*timeline.keys, "metric", "direction"]))
         .agg(
             *(F.expr(f"max(`{name}`) FILTER (WHERE age = 1) AS `{name}`") for name in at_latest),
-            momentum.latest_change("age = 2 AND visible", tolerance).alias("previous_change"),
-            momentum.latest_change("age = periods_per_year + 1", tolerance).alias("seasonal_change"),
+            momentum.latest_change(previous, tolerance).alias("previous_change"),
+            momentum.latest_change(year_ago, tolerance).alias("seasonal_change"),
             latest_streak().alias("streak"),
             *baseline.latest_baseline(),
             F.expr(f"count(*) {cautioned} AS cautioned_periods"),

@@ -6,17 +6,17 @@ and takes one away where it turns inactive, and the running sum is the number of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.catalog import GROSS_MARGIN, PERIODS_PER_YEAR
-from tidegauge.functions.columns import lookup, sums, variants
-from tidegauge.functions.dates import month_date, period_date, period_number
+from tidegauge.catalog import GROSS_MARGIN
+from tidegauge.functions.columns import quoted
+from tidegauge.functions.dates import month_date
 from tidegauge.functions.numbers import MONEY, from_cents
 from tidegauge.functions.verdicts import thin_customer_base, thin_revenue_base
 from tidegauge.operators import ledger
 from tidegauge.operators.lifecycle import lifecycle_ledger
-from tidegauge.operators.timeline import Timeline, fill_gaps, running_totals
+from tidegauge.operators.timeline import Timeline, fill_gaps
 
 KPI_TYPES = {
     "month": "date",
@@ -49,7 +49,7 @@ SMOOTHING_MONTHS = 6
 MIN_SMOOTHING_MONTHS = 3
 
 # The null account brings revenue but is no customer.
-_FLOW = {
+FLOWS = {
     "started": "sum(started)",
     "stopped": "sum(stopped)",
     "active_change": "sum(active_change)",
@@ -59,14 +59,13 @@ _FLOW = {
     "new_customers": "count_if(account_id IS NOT NULL AND started > 0)",
     "churned_customers": "count_if(account_id IS NOT NULL AND stopped > 0)",
 }
-FLOWS = tuple(_FLOW)
 
-_ARPU = "cents / nullif(100 * active_customers, 0) AS arpu"
+ARPU = "cents / nullif(100 * active_customers, 0) AS arpu"
 
 
 def period_flows(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """What changes in each period over all accounts. Flows of separate accounts add up."""
-    totals = (F.expr(f"{total} AS {name}") for name, total in _FLOW.items())
+    totals = (F.expr(f"{total} AS {name}") for name, total in FLOWS.items())
     return levels.groupBy(*keys, "period").agg(*totals)
 
 
@@ -95,9 +94,11 @@ def period_totals(
         .selectExpr(
             "*",
             "new_customers - churned_customers AS net_customer_adds",
-            _ARPU,
+            ARPU,
             "churned_customers / nullif(starting_customers, 0) AS customer_churn_rate",
             "churned_cents / nullif(starting_cents, 0) AS revenue_churn_rate",
+            "cents / nullif(starting_cents, 0) - 1 AS mrr_growth_rate",
+            "active_customers / nullif(starting_customers, 0) - 1 AS active_customer_growth_rate",
         )
         .withColumns(
             {
@@ -135,15 +136,13 @@ def metrics_from_flows(
             {
                 "month": month_date("period"),
                 "arr": from_cents(F.expr("12 * cents")),
-                "mrr_growth_rate": _growth("cents", "starting_cents"),
-                "arpu_growth_rate": _growth("arpu", "previous_arpu"),
-                "active_customer_growth_rate": _growth("active_customers", "starting_customers"),
+                "arpu_growth_rate": F.expr("arpu / nullif(previous_arpu, 0) - 1"),
                 "ltv_raw": lifetime_value("customer_churn_rate"),
                 "ltv": lifetime_value(smoothed),
                 "ltv_caution": F.expr(f"customer_churn_caution OR {smoothed} IS NULL"),
             }
         )
-        .select(*keys, *METRIC_TYPES)
+        .selectExpr(*quoted(keys), *METRIC_TYPES)
     )
 
 
@@ -159,7 +158,7 @@ def monthly_kpis(
     subscriptions: DataFrame, churn: DataFrame | None = None, gross_margin: float = GROSS_MARGIN
 ) -> DataFrame:
     """The columns of ``monthly_metrics`` that describe a month by itself."""
-    return monthly_metrics(subscriptions, churn, gross_margin).select(*KPI_TYPES)
+    return monthly_metrics(subscriptions, churn, gross_margin).selectExpr(*KPI_TYPES)
 
 
 def segment_metrics(
@@ -177,95 +176,3 @@ def segment_metrics(
     levels = ledger.account_levels(lifecycle_ledger(subscriptions, churn))
     segmented = levels.join(accounts.select("account_id", *segment_by), "account_id", "left")
     return metrics_from_flows(period_flows(segmented, segment_by), segment_by, gross_margin)
-
-
-def totals_by_frequency(subscriptions: DataFrame) -> DataFrame:
-    """Revenue, customers and churn per day, week, month and quarter, from one daily ledger.
-
-    Daily flows add up to any longer period. Only the new and churned customers need care: an
-    account counts on the first day of the period on which it starts or stops something.
-    """
-    keys = ["frequency"]
-    counts = {"new_customers": "started", "churned_customers": "stopped"}
-    earlier = Timeline(("account_id",)).ordered().rowsBetween(Window.unboundedPreceding, -1)
-    daily = ledger.subscription_ledger(subscriptions, frequency="daily")
-    days = ledger.account_levels(daily).withColumn("day", period_date("period", "daily"))
-    days = days.withColumns(
-        {
-            f"last_{edge}": F.expr(f"max(IF({edge} > 0, day, NULL))").over(earlier)
-            for edge in counts.values()
-        }
-    )
-
-    def first_in_period(edge: str, frequency: str) -> Column:
-        is_repeat = period_number("day", frequency).eqNullSafe(period_number(f"last_{edge}", frequency))
-        return F.count_if(F.expr(f"account_id IS NOT NULL AND {edge} > 0") & ~is_repeat)
-
-    per_day = days.groupBy("day").agg(
-        *(F.expr(f"{total} AS {name}") for name, total in _FLOW.items() if name not in counts),
-        *(
-            first_in_period(edge, frequency).alias(f"{frequency}_{name}")
-            for frequency in PERIODS_PER_YEAR
-            for name, edge in counts.items()
-        ),
-    )
-    frequencies = variants(
-        {"frequency": frequency, "period": period_number("day", frequency)}
-        | {name: F.col(f"{frequency}_{name}") for name in counts}
-        for frequency in PERIODS_PER_YEAR
-    )
-    flows = per_day.select("*", frequencies).groupBy(*keys, "period").agg(*sums(FLOWS))
-    first_days = {name: period_date("period", name) for name in PERIODS_PER_YEAR}
-    return period_totals(flows, keys).select(
-        "frequency",
-        lookup("frequency", first_days).alias("period_start"),
-        "active_customers",
-        "starting_customers",
-        "churned_customers",
-        "mrr",
-        "starting_mrr",
-        "churned_mrr",
-        "customer_churn_rate",
-        "revenue_churn_rate",
-        _growth("cents", "starting_cents").alias("mrr_growth_rate"),
-    )
-
-
-def totals_by_plan(subscriptions: DataFrame) -> DataFrame:
-    """Monthly revenue and customers by plan tier, by billing frequency, by both and in total.
-
-    Customers do not add up across groups, so each grain has its own count of the accounts that
-    turn active. All four share the one shuffle by account.
-    """
-    columns = ("plan_tier", "billing_frequency")
-    grains = {"plan_billing": columns, "plan": columns[:1], "billing": columns[1:], "total": ()}
-    changes = ledger.subscription_ledger(subscriptions, columns).where("period IS NOT NULL")
-    for grain, used in grains.items():
-        active = F.sum("active_change").over(Timeline(("account_id", *used)).so_far())
-        turns = F.expr(f"IF(account_id IS NULL, 0, int({grain} > 0) - int({grain} > active_change))")
-        changes = changes.withColumn(grain, active).withColumn(grain, turns)
-    finest = changes.groupBy(*columns, "period").agg(*sums(["active_change", "cents_change", *grains]))
-    views = variants(
-        {"grain": grain, "active_customers": F.col(grain)}
-        | {name: F.expr(name if name in used else "string(NULL)") for name in columns}
-        for grain, used in grains.items()
-    )
-    totals = running_totals(
-        finest.select("period", "active_change", "cents_change", views),
-        Timeline(("grain", *columns)),
-        ["active_change", "active_customers", "cents_change"],
-        until=ledger.last_month(subscriptions),
-    ).withColumnsRenamed({"active_change": "active_subscriptions", "cents_change": "cents"})
-    return totals.where("active_subscriptions > 0").select(
-        month_date("period").alias("month"),
-        "grain",
-        *columns,
-        "active_subscriptions",
-        "active_customers",
-        from_cents("cents").alias("mrr"),
-        F.expr(_ARPU),
-    )
-
-
-def _growth(now: str, before: str) -> Column:
-    return F.expr(f"{now} / nullif({before}, 0) - 1")

@@ -17,11 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import sums
+from tidegauge.functions.columns import quoted, sums
 from tidegauge.functions.dates import month_number, period_number
 from tidegauge.functions.numbers import to_cents
 from tidegauge.operators.timeline import Timeline
 
+ACCOUNTS = Timeline(("account_id",))
+
 # What a span adds at its start (edge 1) and its stop (edge -1). A span that is never active
 # still counts as started and as stopped.
 _ENTRY = {
@@ -61,7 +63,7 @@ def span_entries(spans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "start IS NOT NULL AND (stop IS NULL OR start < stop) AS _is_ever_active",
         "explode(IF(stop IS NULL, array(1), array(1, -1))) AS _edge",
     ).selectExpr(
-        *_quoted(keys),
+        *quoted(keys),
         "account_id",
         "IF(_edge = 1, start, stop) AS period",
         *(f"{amount} AS {name}" for name, amount in _ENTRY.items()),
@@ -71,7 +73,7 @@ def span_entries(spans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def churn_entries(churn: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The entries of account-level churn events. An undated one goes under a null period."""
     return churn.withColumn("period", month_number("churn_date")).selectExpr(
-        *_quoted(keys),
+        *quoted(keys),
         "account_id",
         "period",
         *(f"{int(name == 'churn_events')}L AS {name}" for name in MEASURES),
@@ -97,7 +99,7 @@ def apply_account_churn(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFram
     The pairs are counted, never built: what starts now is active under each later churn, and
     each churn stops everything the account has and deactivates what had started before it.
     """
-    account = Timeline((*keys, "account_id"))
+    account = ACCOUNTS.split_by(*keys)
     whole, so_far = account.whole(), account.so_far()
 
     def dated(name: str) -> Column:
@@ -120,7 +122,7 @@ def apply_account_churn(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFram
         "dated_churns - churns_so_far AS later_churns",
     )
     restated = context.selectExpr(
-        *_quoted(keys),
+        *quoted(keys),
         "account_id",
         "period",
         "pairs * started AS started",
@@ -140,21 +142,16 @@ def apply_account_churn(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def account_levels(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The dated ledger rows, with what holds from each until the account's next row.
 
-    ``cents`` is the account's revenue and ``is_active`` tells whether any subscription runs;
-    ``was_active`` tells the same of the period before.
+    ``cents`` is the account's revenue, ``running`` the number of its active subscriptions and
+    ``is_active`` whether there is any; ``was_active`` tells that of the period before.
     """
-    so_far = Timeline((*keys, "account_id")).so_far()
+    so_far = ACCOUNTS.split_by(*keys).so_far()
     running = {
-        "_active": F.sum("active_change").over(so_far),
+        "running": F.sum("active_change").over(so_far),
         "cents": F.sum("cents_change").over(so_far),
     }
     return (
         ledger.withColumns(running)
         .where("period IS NOT NULL")
-        .selectExpr("*", "_active > 0 AS is_active", "_active > active_change AS was_active")
-        .drop("_active")
+        .selectExpr("*", "running > 0 AS is_active", "running > active_change AS was_active")
     )
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in names]

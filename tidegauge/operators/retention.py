@@ -10,7 +10,8 @@ from tidegauge.functions.dates import month_date, month_number, month_start
 from tidegauge.functions.numbers import MONEY, from_cents
 from tidegauge.functions.text import category
 from tidegauge.operators import ledger
-from tidegauge.operators.accounts import ACCOUNTS, customer_levels
+from tidegauge.operators.accounts import customer_levels
+from tidegauge.operators.ledger import ACCOUNTS
 from tidegauge.operators.timeline import Timeline, fill_gaps, running_totals
 
 # The part of an account's change in revenue that counts towards each kind of movement.

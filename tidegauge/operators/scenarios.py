@@ -29,7 +29,8 @@ def board_scenarios(boards: DataFrame) -> DataFrame:
             for scenario in STANDARD_SCENARIOS
         )
     )
-    wanted = f"greatest(1, least({MAX_SCENARIOS}, coalesce(nullif(scenario_count, 0), size(typed))))"
+    asked = "coalesce(nullif(scenario_count, 0), size(typed))"
+    wanted = f"greatest(1, least({MAX_SCENARIOS}, {asked}))"
     label = F.coalesce(typed_label("entry.label"), F.expr("concat('Scenario ', position + 1)"))
     k = F.coalesce(F.nullifzero(finite(read_number("entry.k", "double"))), F.lit(BOARD_K))
     name = F.coalesce(F.nullif(slug("label"), F.lit("")), F.lit("scenario"))
@@ -50,7 +51,8 @@ def calibrate(centered: DataFrame, timeline: Timeline, alert_percent: int = 5) -
     answer can be read off one row: the first one past the allowed number of breaks. ``k`` and
     ``breaks`` are null where even the widest multiplier breaks too often.
     """
-    calm_from = f"greatest({_FIRST_STEP}, ceil({_STEPS_PER_UNIT} * ({DISTANCE}) / nullif(spread, 0)))"
+    deviations = f"({DISTANCE}) / nullif(spread, 0)"
+    calm_from = f"greatest({_FIRST_STEP}, ceil({_STEPS_PER_UNIT} * {deviations}))"
     widest_first = Window.partitionBy(*timeline.keys).orderBy(F.desc("step"))
     everything = widest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -107,7 +107,8 @@ def latency_by_plan(tickets: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     The percentiles are exact: they are read from a count of tickets per response time.
     """
-    terms = F.struct(category("plan_tier").alias("plan_tier"), F.expr(_SEAT_BAND).alias("seat_band"))
+    seat_band = F.expr(_SEAT_BAND).alias("seat_band")
+    terms = F.struct(category("plan_tier").alias("plan_tier"), seat_band)
     hours = F.when(F.col("resolution_time_hours") >= 0, finite("resolution_time_hours"))
     opened = tickets.select(
         "ticket_id",

@@ -63,5 +63,5 @@ def _checks() -> Iterator[tuple[str, str, str]]:
         message = f"format_string('Record %d of the {stem} file has an unreadable date.', {record})"
         yield "bad_date", f"{record} IS NOT NULL", message
     yield "no_start", "count(start_date) = 0", "'No subscription has a start date.'"
-    yield "too_large", f"12 * sum(abs(mrr)) >= {MONEY_LIMIT}", "'The amounts are too large to total.'"
+    yield "too_large", f"12 * sum(abs(mrr)) >= {MONEY_LIMIT}", "'The amounts are too large to add.'"
     yield "ok", "true", "'Both files are usable.'"

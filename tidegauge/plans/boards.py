@@ -44,8 +44,9 @@ def scenario_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = BoardTables(spark, data_dir)
     history = board.with_history(tables.points(), SERIES).join(tables.scenarios(), "series_id")
     scenarios = SERIES.split_by("scenario_id", "k")
-    verdicts = board.latest_verdicts(history, scenarios, F.col("k"))
-    return verdicts.select(*scenarios.keys, "period_start", "value", "signal", "range_tone", "streak")
+    return board.latest_verdicts(history, scenarios, F.col("k")).select(
+        *scenarios.keys, "period_start", "value", "signal", "range_tone", "streak"
+    )
 
 
 def board_detail(

@@ -9,7 +9,7 @@ from tidegauge.catalog import BOARD_K, GROSS_MARGIN
 from tidegauge.folders import materialize
 from tidegauge.functions.columns import lookup
 from tidegauge.functions.verdicts import range_tone
-from tidegauge.operators import company, kpis, lifecycle, narratives
+from tidegauge.operators import breakdowns, company, kpis, lifecycle, narratives
 from tidegauge.operators.bands import BAND_COLUMNS, TIE_TOLERANCE, with_bands
 from tidegauge.operators.points import unpivot_metrics
 from tidegauge.operators.timeline import Timeline
@@ -164,7 +164,7 @@ def segment_boards(
 
 def kpis_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, customers and churn per day, week, month and quarter."""
-    return kpis.totals_by_frequency(Tables(spark, data_dir).subscriptions())
+    return breakdowns.totals_by_frequency(Tables(spark, data_dir).subscriptions())
 
 
 def kpi_bands_by_frequency(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
@@ -179,7 +179,7 @@ def kpi_bands_by_frequency(spark: SparkSession, data_dir: str, k: float = BOARD_
 def plan_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and exact customers by plan, by billing frequency, by both and in total."""
     subscriptions = Tables(spark, data_dir).subscriptions("plan_tier", "billing_frequency")
-    return kpis.totals_by_plan(subscriptions)
+    return breakdowns.totals_by_plan(subscriptions)
 
 
 def _metric_table(tables: Tables, gross_margin: float = GROSS_MARGIN) -> DataFrame:

@@ -13,7 +13,8 @@ WITH averaged AS (
     WINDOW history AS (PARTITION BY line ORDER BY period)
 )
 SELECT * EXCLUDE (last_15),
-       if(ordinal >= 15 AND list_unique(last_15) = 1, 0, recent_average - baseline_average) AS shift,
+       if(ordinal >= 15 AND list_unique(last_15) = 1, 0, recent_average - baseline_average)
+           AS shift,
        if(ordinal < 15, NULL, greatest(
            1.5 * list_stddev_samp(last_15[1:12]), 0.05 * abs(baseline_average), 0.0001
        )) AS threshold,

@@ -67,7 +67,8 @@ def stream_cancellation_match(
     """Cancellations matched to their subscriptions, whichever side arrives first."""
     tables = Tables(spark, data_dir)
     job = CancellationMatch(spark, state_dir)
-    return job.catch_up(job.arrivals(tables.stream("subscriptions"), tables.stream("cancellations")))
+    arrivals = job.arrivals(tables.stream("subscriptions"), tables.stream("cancellations"))
+    return job.catch_up(arrivals)
 
 
 def stream_daily_feature_usage(

@@ -26,7 +26,8 @@ def export_subscription_rows(
 ) -> DataFrame:
     """Write all companies' subscription records as one typed table."""
     files = uploads.chosen_files(_uploads(spark, data_dir), ["subscription"])
-    rows = uploads.typed_records(files).select(*_RECORD, "start_date", "end_date", "mrr", "bad_date")
+    records = uploads.typed_records(files)
+    rows = records.select(*_RECORD, "start_date", "end_date", "mrr", "bad_date")
     return Output(spark, output_dir).publish("subscription_rows", rows)
 
 

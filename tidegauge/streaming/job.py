@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder for their state, and the way they start and resume."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.folders import Folder, work_folder
+from tidegauge.session import is_local
 
 
 class StreamJob(ABC):
@@ -43,9 +46,28 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.apply_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _one_state_store_per_local_core(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Apply everything that has arrived, stop, and return the job's table."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
+
+
+@contextmanager
+def _one_state_store_per_local_core(spark: SparkSession) -> Iterator[None]:
+    """Spare a single machine Spark's default of 200 state stores, which are never coalesced.
+
+    A stream copies its settings as it starts, so the session is left as it was. A number that
+    the user has chosen is kept, and so is whatever applies on a cluster.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(partitions, None):
+        yield
+        return
+    spark.conf.set(partitions, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(partitions)

@@ -35,8 +35,10 @@ class _SeriesJob(StreamJob):
         """The result rows of whole series."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.points.apply_load(batch, batch_id).select("series_id")
-        self.results.replace(batch_id, self.evaluate(self.points.read(touched)), scope=touched)
+        delivered = self.points.apply_load(batch, batch_id)
+        touched = delivered.select("series_id")
+        points = self.points.read(touched) if batch_id else delivered
+        self.results.replace(batch_id, self.evaluate(points), scope=touched)
 
     def read(self) -> DataFrame:
         return self.results.read()

@@ -50,7 +50,9 @@ class ChurnedRevenue(StreamJob):
         changes = ledger.subscription_ledger(subscriptions).where("cents_change != 0")
         columns = F.col("account_id").alias("owner"), month_date("period").alias("since")
         self.revenue = materialize(changes.select(*columns, "cents_change"), "revenue-changes")
-        self.hits = StoredTable(self.folder / "hits", f"account_id string, month date, {self._TOTALS}")
+        self.hits = StoredTable(
+            self.folder / "hits", f"account_id string, month date, {self._TOTALS}"
+        )
         self.months = StoredTable(self.folder / "months", f"month date, {self._TOTALS}", ["month"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -117,10 +119,11 @@ class CancellationMatch(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.cancellations.read(batch_id - 1)
-        arrived = batch.where("cancellation_id IS NOT NULL").select(*earlier.columns).distinct()
+        is_cancellation = F.col("cancellation_id").isNotNull()
+        arrived = batch.where(is_cancellation).select(*earlier.columns).distinct()
         unseen = arrived.join(earlier.select("cancellation_id"), "cancellation_id", "left_anti")
         new_cancellations = self.cancellations.upsert(batch_id, unseen)
-        new_subscriptions = self.subscriptions.upsert(batch_id, batch.where("cancellation_id IS NULL"))
+        new_subscriptions = self.subscriptions.upsert(batch_id, batch.where(~is_cancellation))
         pairs = new_cancellations.join(self.subscriptions.read(batch_id), "subscription_id")
         pairs = pairs.unionByName(earlier.join(new_subscriptions, "subscription_id"))
         months = {
