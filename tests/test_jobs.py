@@ -44,6 +44,11 @@ def _csv_rows(folder):
     return list(csv.DictReader(part.read_text().splitlines()))
 
 
+def _json_rows(folder):
+    lines = (line for part in folder.glob("*.json") for line in part.read_text().splitlines())
+    return list(map(json.loads, lines))
+
+
 def test_report_writes_the_banded_table_and_counts_signals(run, exports, tmp_path, capsys):
     assert run("report", "--input-dir", exports, "--metric", "arr", "--window", 8) == 0
     rows = _csv_rows(tmp_path / "out" / "arr_signal_bands")
@@ -54,17 +59,23 @@ def test_report_writes_the_banded_table_and_counts_signals(run, exports, tmp_pat
 
 def test_dashboard_writes_a_folder_per_scenario_and_the_board(run, exports, tmp_path):
     scenarios = ["--scenario", "Very tight=0.5", "--scenario", "Loose=3"]
-    assert run("dashboard", "--input-dir", exports, *scenarios) == 0
+    (exports / "known_events.csv").write_text(
+        "Month,Label,Is rebase\n2022-06,Campaign,\n2022-06-20, Big deal ,yes\nsoon,Ignored,\n"
+    )
+    assert run("dashboard", "--input-dir", exports, "--periods", 1, *scenarios) == 0
     out = tmp_path / "out"
     assert list(_csv_rows(out / "monthly_metrics")[0]) == list(kpis.METRIC_TYPES)
     tight = _csv_rows(out / "monthly_metrics_with_bands" / "scenario=very_tight")
     assert (len(tight), tight[-1]["mrr_growth_rate_signal"]) == (20, "above_band")
     chart = out / "charts" / "scenario=loose" / "period_choice=last_12" / "metric=mrr_growth_rate"
     assert [row["month"] for row in _csv_rows(chart)] == [str(month(n)) for n in range(8, 20)]
-    (records,) = (out / "metric_records").glob("*.json")
-    first = json.loads(records.read_text().splitlines()[0])
+    first = _json_rows(out / "metric_records")[0]
     assert (first["month"], first["ltv"], first["span_end"]) == ("2021-01-01", None, "Aug 2022")
-    assert sum(len(part.read_text().splitlines()) for part in (out / "board").glob("*.json")) == 5
+    assert len(_json_rows(out / "board")) == 5
+    (growth,) = (r for r in _json_rows(out / "board_detail") if r["metric"] == "mrr_growth_rate")
+    assert (growth["event_label"], growth["explained"]) == ("Big deal", True)
+    rebased = [row for row in _json_rows(out / "rebased_bands") if row["epoch_start"]]
+    assert len(rebased) == 15 and {row["signal"] for row in rebased} == {"warming_up"}
 
 
 @pytest.mark.parametrize(

@@ -66,7 +66,7 @@ def test_replace_stores_only_what_differs_within_its_scope(stored, rows):
 def test_a_stopped_write_is_not_seen_and_a_repeated_one_counts_once(stored, rows, tmp_path):
     table = stored(keys=())
     table.upsert(0, rows(("a", 1, 1)))
-    unfinished = tmp_path / "000000000001-changes-ffff"
+    unfinished = tmp_path / f"{1:019d}-changes-ffff"
     unfinished.mkdir()
     # Deliberately corrupt, made up for the test: what a write that was cut off leaves behind.
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
@@ -76,6 +76,14 @@ def test_a_stopped_write_is_not_seen_and_a_repeated_one_counts_once(stored, rows
     assert _rows(table.read()) == [("a", 1, 1)] * 2
 
 
+def test_a_version_may_be_a_timestamp(stored, rows):
+    table = stored()
+    table.upsert(9, rows(("a", 1, 1)))
+    table.upsert(20251101093000123, rows(("a", 1, 2)))
+    assert table.versions() == [9, 20251101093000123]
+    assert _rows(table.read()) == [("a", 1, 2)]
+
+
 def test_a_removal_outlives_snapshots_and_beats_late_changes(stored, rows):
     table = stored(sequence="amount", snapshot_every=2)
     table.upsert(0, rows(("a", 1, 5)).selectExpr("*", "true AS _deleted"))

@@ -14,6 +14,7 @@ from tidegauge.jobs import csv_reports, upload_run
 from tidegauge.plans import all_queries
 from tidegauge.session import build_session
 from tidegauge.sinks.outputs import Output
+from tidegauge.sources.csv_folder import read_known_events
 from tidegauge.sources.roles import normalize_header
 from tidegauge.sources.tables import Tables
 from tidegauge.sources.uploads import read_upload_tree
@@ -55,11 +56,14 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     scenarios = args.scenario or catalog.STANDARD_SCENARIOS
     if len({scenario.name for scenario in scenarios}) < len(scenarios):
         raise InputError("Each scenario needs a label of its own.")
+    if args.periods is not None and args.periods < 1:
+        raise InputError("A board must show at least one period.")
+    events = read_known_events(spark, args.input_dir)
     dashboard = csv_reports.run_dashboard(
         spark, args.input_dir, args.output_dir, args.window, args.gross_margin, scenarios
     )
     board = csv_reports.publish_board(
-        dashboard.metrics, args.output_dir, args.window, scenarios, args.k, args.periods
+        dashboard.metrics, events, args.output_dir, args.window, scenarios, args.k, args.periods
     )
     for row in board.orderBy("metric").take(len(catalog.MAIN_METRICS)):
         print(row.range_text)

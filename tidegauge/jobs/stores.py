@@ -1,4 +1,4 @@
-"""Tables that are kept current load by load, at a cost that follows the size of the load."""
+"""Tables kept current load by load: a load recomputes and writes only what it touches."""
 
 from collections.abc import Iterable
 
@@ -10,6 +10,7 @@ from tidegauge.errors import InputError
 from tidegauge.folders import Folder
 from tidegauge.functions.columns import sums
 from tidegauge.operators import kpis, ledger
+from tidegauge.operators.lifecycle import churn_key
 from tidegauge.operators.points import current_points
 from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.sources.roles import SUBSCRIPTION_SCHEMA
@@ -95,6 +96,8 @@ class MetricStore:
 
         Load ids must rise. A load that is already applied is ignored.
         """
+        if churn_key(churn) != "account_id":
+            raise InputError("Loads take churn that is keyed by account.")
         applied = self.applied_loads()
         if load_id in applied:
             return

@@ -99,18 +99,30 @@ def with_epoch(points: DataFrame, series: DataFrame, events: DataFrame) -> DataF
 
 
 def chart_markers(visible_points: DataFrame, events: DataFrame) -> DataFrame:
-    """Per series the events whose month holds a visible point, numbered by ``place``."""
-    months = visible_points.groupBy(
-        "series_id", "board_id", month_start("period_start").alias("event_month")
-    ).agg(F.min("period_start").alias("marker_period"))
-    in_order = Window.partitionBy("series_id").orderBy("event_month", "event_id")
-    return months.join(stored_events(events), ["board_id", "event_month"]).select(
-        "series_id",
-        "event_id",
-        "event_month",
-        "label",
-        "marker_period",
-        F.row_number().over(in_order).alias("place"),
+    """Per series the events whose month holds a visible point, numbered by ``place``.
+
+    An event is ranked once, within its board and month. A series then only adds the number of
+    events in its earlier months, and never has to sort the events themselves.
+    """
+    month = ["board_id", "event_month"]
+    stored = stored_events(events.where("board_id IS NOT NULL"))
+    in_month = F.row_number().over(Window.partitionBy(*month).orderBy("event_id"))
+    so_far = F.sum("events").over(Timeline(SERIES.keys, "event_month").so_far())
+    return (
+        visible_points.withColumn("event_month", month_start("period_start"))
+        .groupBy("series_id", *month)
+        .agg(F.min("period_start").alias("marker_period"))
+        .join(stored.groupBy(*month).agg(F.count("*").alias("events")), month)
+        .withColumn("earlier_events", so_far - F.col("events"))
+        .join(stored.withColumn("in_month", in_month), month)
+        .selectExpr(
+            "series_id",
+            "event_id",
+            "event_month",
+            "label",
+            "marker_period",
+            "int(earlier_events + in_month) AS place",
+        )
     )
 
 

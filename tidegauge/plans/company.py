@@ -106,8 +106,7 @@ def company_narratives(
 def company_rebased_bands(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
     """The main metrics in bands that restart at each of the company's own rebase events."""
     tables = Tables(spark, data_dir)
-    banded = company.rebased_bands(_metric_table(tables), tables["known_events"], k)
-    return banded.select("metric", "month", "epoch_start", "value", *BAND_COLUMNS)
+    return company.rebased_bands(_metric_table(tables), tables["known_events"], k)
 
 
 def company_board_detail(
@@ -116,20 +115,7 @@ def company_board_detail(
     """The latest months of each main metric, with all signals and the latest known event."""
     tables = Tables(spark, data_dir)
     table, known_events = _metric_table(tables), tables["known_events"]
-    return company.detail(table, known_events, shown_periods=shown_periods).select(
-        "metric",
-        "month",
-        "value",
-        *BAND_COLUMNS,
-        "previous_change",
-        "seasonal_change",
-        "recent_average",
-        "baseline_average",
-        "event_id",
-        "event_label",
-        "explained",
-        "caution",
-    )
+    return company.detail(table, known_events, shown_periods=shown_periods)
 
 
 def segment_monthly_metrics(

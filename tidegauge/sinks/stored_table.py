@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.errors import InputError
 from tidegauge.folders import Folder
 from tidegauge.operators.joins import join_nulls_equal
 
-_COMMIT_NAME = re.compile(r"(\d{12})-(changes|snapshot)-[0-9a-f]+")
+_COMMIT_NAME = re.compile(r"(\d{19})-(changes|snapshot)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
@@ -57,7 +58,7 @@ class StoredTable:
         """The rows as of ``version``, by default the last.
 
         ``scope`` holds some of the key columns and keeps only the rows that match it. It is
-        applied before the changes are resolved, so that work grows with the scope alone.
+        applied as the files are scanned, so only those rows are sorted and resolved.
         """
         return _present(self._resolve(self._live_commits(version), scope))
 
@@ -66,6 +67,8 @@ class StoredTable:
 
         A row whose ``_deleted`` column is true removes its key and is not returned.
         """
+        if version < 0:
+            raise InputError(f"Versions count from 0, not from {version}.")
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
         written = self._write(rows.withColumn("_version", F.lit(version)), version, "changes")
@@ -93,7 +96,7 @@ class StoredTable:
         return self.upsert(version, changed.select("row.*", "_deleted"))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
-        target = self.folder / f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        target = self.folder / f"{version:019d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.select(*self._schema.fieldNames()).to(self._schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path)
         return _Commit(version, kind == "snapshot", target)
