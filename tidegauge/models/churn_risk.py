@@ -93,10 +93,10 @@ def predict_churn(history: History, cutoff: dt.date) -> DataFrame:
 def prediction_quality(scored: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, the churned share and the mean probability.
 
-    Accounts are counted per probability to five decimals, so no account is ever sorted. The area
+    Accounts are counted per probability to four decimals, so no account is ever sorted. The area
     is null unless both outcomes occur.
     """
-    bins = scored.groupBy(F.round("churn_probability", 5).alias("bin")).agg(
+    bins = scored.groupBy(F.round("churn_probability", 4).alias("bin")).agg(
         F.expr("double(count_if(churned)) AS gone"),
         F.expr("double(count_if(NOT churned)) AS stayed"),
         F.expr("sum(churn_probability) AS expected"),

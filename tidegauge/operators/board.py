@@ -11,6 +11,7 @@ from tidegauge.catalog import BOARD_K
 from tidegauge.functions.verdicts import range_tone
 from tidegauge.operators import baseline, momentum
 from tidegauge.operators.bands import with_bands, with_center, with_signal
+from tidegauge.operators.baseline import NEEDED_PERIODS
 from tidegauge.operators.persistence import latest_streak
 from tidegauge.operators.points import with_age, with_visibility
 from tidegauge.operators.timeline import Timeline
@@ -33,7 +34,7 @@ def detail(
     Momentum and baseline skip the points without a value. Those are set apart as a series of
     their own, where everything comes out null, which saves joining them back in.
     """
-    banded = with_yearly_bands(with_visibility(points, timeline), timeline, k, window)
+    banded = with_yearly_bands(_relevant(points, timeline, window), timeline, k, window)
     marked = banded.withColumn("has_value", F.col("value").isNotNull())
     observed = timeline.split_by("has_value")
     compared = baseline.with_baseline(momentum.with_momentum(marked, observed), observed)
@@ -42,8 +43,8 @@ def detail(
 
 def with_history(points: DataFrame, timeline: Timeline, window: int | None = None) -> DataFrame:
     """The part of ``latest_verdicts`` that needs windows; it is the same for every multiplier."""
-    aged = with_age(with_visibility(points, timeline), timeline)
-    return with_center(aged, timeline, _length(window)).where("value IS NOT NULL")
+    relevant = _relevant(points, timeline, window)
+    return with_center(relevant, timeline, _length(window)).where("value IS NOT NULL")
 
 
 def latest_verdicts(
@@ -81,5 +82,13 @@ def latest_verdicts(
     )
 
 
+def _relevant(points: DataFrame, timeline: Timeline, window: int | None) -> DataFrame:
+    """The points with ``visible`` and ``age``, less those that no visible point looks back to."""
+    in_a_window = F.col("recency") - F.col("shown_periods") < _length(window)
+    compared = F.expr(f"age - shown_periods <= greatest(periods_per_year, {NEEDED_PERIODS})")
+    aged = with_age(with_visibility(points, timeline), timeline)
+    return aged.where(F.col("visible") | in_a_window | compared)
+
+
 def _length(window: int | None) -> int | Column:
     return F.col("periods_per_year") if window is None else window

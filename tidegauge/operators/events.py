@@ -98,23 +98,24 @@ def with_epoch(points: DataFrame, series: DataFrame, events: DataFrame) -> DataF
     return asof_join(points, marks, SERIES, "epoch_start")
 
 
-def chart_markers(visible_points: DataFrame, events: DataFrame) -> DataFrame:
+def chart_markers(visible_points: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
     """Per series the events whose month holds a visible point, numbered by ``place``.
 
     An event is ranked once, within its board and month. A series then only adds the number of
     events in its earlier months, and never has to sort the events themselves.
     """
-    month = ["board_id", "event_month"]
-    stored = stored_events(events.where("board_id IS NOT NULL"))
-    in_month = F.row_number().over(Window.partitionBy(*month).orderBy("event_id"))
+    board_month, series_month = ["board_id", "event_month"], ["series_id", "event_month"]
+    stored = stored_events(events)
+    counts = stored.groupBy(*board_month).agg(F.count("*").alias("events"))
+    in_month = F.row_number().over(Window.partitionBy(*board_month).orderBy("event_id"))
     so_far = F.sum("events").over(Timeline(SERIES.keys, "event_month").so_far())
     return (
         visible_points.withColumn("event_month", month_start("period_start"))
-        .groupBy("series_id", *month)
+        .groupBy(*series_month)
         .agg(F.min("period_start").alias("marker_period"))
-        .join(stored.groupBy(*month).agg(F.count("*").alias("events")), month)
+        .join(_per_series(counts, series), series_month)
         .withColumn("earlier_events", so_far - F.col("events"))
-        .join(stored.withColumn("in_month", in_month), month)
+        .join(_per_series(stored.withColumn("in_month", in_month), series), series_month)
         .selectExpr(
             "series_id",
             "event_id",
@@ -175,5 +176,6 @@ def _monthly_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _per_series(monthly: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
-    return series.select("series_id", "board_id", *columns).join(monthly, "board_id")
+def _per_series(per_board: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
+    """Hand a board's rows to its series, so that the points need never be joined by board."""
+    return series.select("series_id", "board_id", *columns).join(per_board, "board_id")

@@ -52,7 +52,6 @@ MIN_SMOOTHING_MONTHS = 3
 FLOWS = {
     "started": "sum(started)",
     "stopped": "sum(stopped)",
-    "active_change": "sum(active_change)",
     "cents_change": "sum(cents_change)",
     "churned_cents": "sum(stopped_cents)",
     "customer_change": "sum(IF(account_id IS NULL, 0, int(is_active) - int(was_active)))",
@@ -69,22 +68,19 @@ def period_flows(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return levels.groupBy(*keys, "period").agg(*totals)
 
 
-def period_totals(
-    flows: DataFrame, keys: Sequence[str] = (), until: Column | None = None
-) -> DataFrame:
+def period_totals(flows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue, customers and churn for every period from the first start to the last change."""
     timeline = Timeline(keys)
     so_far = timeline.so_far()
     running = flows.withColumns(
         {
             "ever_started": F.sum("started").over(so_far),
-            "active_subscriptions": F.sum("active_change").over(so_far),
             "active_customers": F.sum("customer_change").over(so_far),
             "cents": F.sum("cents_change").over(so_far),
         }
     )
     return (
-        fill_gaps(running, timeline, zero=FLOWS, until=until)
+        fill_gaps(running, timeline, zero=list(FLOWS))
         .where("ever_started > 0")
         .selectExpr(
             "*",

@@ -17,15 +17,13 @@ from tidegauge.operators.timeline import Timeline
 LONGEST_SLIDING_FRAME = 16
 
 
-def with_rolling_stats(
-    points: DataFrame, timeline: Timeline, window: int | Column, value: str = "value"
-) -> DataFrame:
+def with_rolling_stats(points: DataFrame, timeline: Timeline, window: int | Column) -> DataFrame:
     """Add ``window_count``, ``window_mean`` and ``window_std`` of the window's non-null values.
 
-    Rows with a null value take a place in the window. A ``window`` column must be constant
+    Rows with a null ``value`` take a place in the window. A ``window`` column must be constant
     within each series. ``window_std`` is the sample deviation, exactly 0 for equal values.
     """
-    number = F.col(value).cast("double")
+    number = F.col("value").cast("double")
     if isinstance(window, int) and window <= LONGEST_SLIDING_FRAME:
         frame = timeline.trailing(window)
         return points.withColumns(

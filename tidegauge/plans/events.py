@@ -48,7 +48,7 @@ def visible_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to mark on each series' visible chart range, in order."""
     tables = BoardTables(spark, data_dir)
     visible = with_visibility(tables.points(), SERIES).where("visible")
-    return events.chart_markers(visible, tables["known_events"])
+    return events.chart_markers(visible, tables["metric_series"], tables["known_events"])
 
 
 def rebased_bands(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
