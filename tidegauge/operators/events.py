@@ -70,8 +70,12 @@ def with_company_event(table: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def with_latest_event(points: DataFrame, timeline: Timeline, monthly: DataFrame) -> DataFrame:
-    """Add ``event_id``, ``event_label``, ``event_month`` and ``months_since``, null without one."""
-    event = F.struct("event_id", F.col("label").alias("event_label"), "event_month")
+    """Add each point's latest event, all null if there is none.
+
+    The columns are ``event_id``, ``event_label``, ``event_month``, ``months_since`` and
+    ``events_in_month``, which counts the events that share its month.
+    """
+    event = F.struct("event_id", "event_label", "event_month", "events_in_month")
     marks = monthly.select(
         *timeline.keys, F.col("event_month").alias(timeline.period), event.alias("_event")
     )
@@ -101,28 +105,26 @@ def with_epoch(points: DataFrame, series: DataFrame, events: DataFrame) -> DataF
 def chart_markers(visible_points: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
     """Per series the events whose month holds a visible point, numbered by ``place``.
 
-    An event is ranked once, within its board and month. A series then only adds the number of
-    events in its earlier months, and never has to sort the events themselves.
+    The points must carry their latest event. An event is ranked once, within its board and month;
+    a series then only adds the number of events in its earlier months, and never sorts events.
     """
-    board_month, series_month = ["board_id", "event_month"], ["series_id", "event_month"]
-    stored = stored_events(events)
-    counts = stored.groupBy(*board_month).agg(F.count("*").alias("events"))
-    in_month = F.row_number().over(Window.partitionBy(*board_month).orderBy("event_id"))
-    so_far = F.sum("events").over(Timeline(SERIES.keys, "event_month").so_far())
+    key = ["series_id", "event_month"]
+    in_month = Window.partitionBy("board_id", "event_month").orderBy("event_id")
+    ranked = stored_events(events).withColumn("place_in_month", F.row_number().over(in_month))
+    so_far = F.sum("events_in_month").over(Timeline(SERIES.keys, "event_month").so_far())
     return (
-        visible_points.withColumn("event_month", month_start("period_start"))
-        .groupBy(*series_month)
+        visible_points.where("months_since = 0")
+        .groupBy(*key, "events_in_month")
         .agg(F.min("period_start").alias("marker_period"))
-        .join(_per_series(counts, series), series_month)
-        .withColumn("earlier_events", so_far - F.col("events"))
-        .join(_per_series(stored.withColumn("in_month", in_month), series), series_month)
+        .withColumn("earlier_events", so_far - F.col("events_in_month"))
+        .join(_per_series(ranked, series), key)
         .selectExpr(
             "series_id",
             "event_id",
             "event_month",
             "label",
             "marker_period",
-            "int(earlier_events + in_month) AS place",
+            "int(earlier_events + place_in_month) AS place",
         )
     )
 
@@ -172,7 +174,11 @@ def _monthly_events(events: DataFrame) -> DataFrame:
     return (
         stored_events(events)
         .groupBy("board_id", "event_month")
-        .agg(F.max("event_id").alias("event_id"), F.max_by("label", "event_id").alias("label"))
+        .agg(
+            F.max("event_id").alias("event_id"),
+            F.max_by("label", "event_id").alias("event_label"),
+            F.count("*").alias("events_in_month"),
+        )
     )
 
 

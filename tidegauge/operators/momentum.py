@@ -1,6 +1,6 @@
 """The momentum signal: is a metric improving on the last period, and on the year before?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import PERIODS_PER_YEAR
@@ -46,15 +46,17 @@ def with_momentum_tones(changes: DataFrame) -> DataFrame:
 def with_calendar_momentum(observed: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the change since exactly a year earlier, which a gap in the series cannot shift.
 
-    For a ``frequency`` of weekly a year is 52 weeks, so that weekdays line up.
+    For a ``frequency`` of weekly a year is 52 weeks, so that weekdays line up. Each point is filed
+    under its own date and asks under the date a year earlier, which takes a sort within the
+    series where a self-join would shuffle all points twice more.
     """
     period = F.col(timeline.period)
     year_ago = lookup("frequency", {"weekly": F.date_sub(period, 364)}, F.add_months(period, -12))
-    earlier = observed.select(
-        *timeline.keys, period.alias("year_ago_period"), F.col("value").alias("year_ago_value")
-    )
+    same_date = Window.partitionBy(*timeline.keys, "year_ago_period")
     return (
-        observed.withColumn("year_ago_period", year_ago)
-        .join(earlier, [*timeline.keys, "year_ago_period"], "left")
-        .withColumn("seasonal_change", F.expr("value - year_ago_value"))
+        observed.selectExpr("*", "explode(array(false, true)) AS _asks")
+        .withColumn("year_ago_period", F.when(F.col("_asks"), year_ago).otherwise(period))
+        .withColumn("year_ago_value", F.expr("max(IF(_asks, NULL, value))").over(same_date))
+        .where("_asks")
+        .selectExpr("* EXCEPT (_asks)", "value - year_ago_value AS seasonal_change")
     )

@@ -1,6 +1,6 @@
 """Signals in product usage: error bursts, and how features are taken up."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_start, period_date, period_number
@@ -13,21 +13,22 @@ def daily_usage(distinct_uses: DataFrame) -> DataFrame:
     return distinct_uses.groupBy("usage_date", "feature_name").agg(
         F.expr("count(*) AS event_count"),
         F.expr("count_if(is_beta_feature) AS beta_events"),
-        F.expr("sum(zeroifnull(usage_count)) AS uses"),
-        F.expr("sum(zeroifnull(usage_duration_secs)) AS duration_secs"),
-        F.expr("sum(zeroifnull(error_count)) AS errors"),
+        _total("usage_count").alias("uses"),
+        _total("usage_duration_secs").alias("duration_secs"),
+        _total("error_count").alias("errors"),
     )
 
 
 def error_bands(usage: DataFrame) -> DataFrame:
     """Each feature's daily errors within the bands of its last year; days without use count 0."""
     features = Timeline(("feature_name",))
-    uses = (
+    days = (
         usage.where("feature_name IS NOT NULL AND usage_date IS NOT NULL")
-        .drop("subscription_id")
+        .select("usage_id", "feature_name", "usage_date", "usage_count", "error_count")
         .distinct()
+        .groupBy("feature_name", period_number("usage_date", "daily").alias("period"))
+        .agg(_total("usage_count").alias("uses"), _total("error_count").alias("errors"))
     )
-    days = daily_usage(uses).withColumn("period", period_number("usage_date", "daily"))
     gapless = fill_gaps(days, features, zero=["uses", "errors"]).selectExpr("*", "errors AS value")
     return with_bands(gapless, features, window=365, tolerance=TIE_TOLERANCE).select(
         "feature_name",
@@ -85,3 +86,7 @@ def beta_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
             F.col("kept").alias("kept_accounts"),
         )
     )
+
+
+def _total(name: str) -> Column:
+    return F.sum(F.zeroifnull(name))

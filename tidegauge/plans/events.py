@@ -47,7 +47,7 @@ def explained_breaks(spark: SparkSession, data_dir: str, k: float = BOARD_K) ->
 def visible_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to mark on each series' visible chart range, in order."""
     tables = BoardTables(spark, data_dir)
-    visible = with_visibility(tables.points(), SERIES).where("visible")
+    visible = with_visibility(tables.points(_figures_with_event(tables)), SERIES).where("visible")
     return events.chart_markers(visible, tables["metric_series"], tables["known_events"])
 
 
