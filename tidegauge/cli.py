@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(SparkSession.getActiveSession() or _quiet_session(args.master), args)
     except InputError as error:
         print(f"tidegauge: {error}", file=sys.stderr)
         return 2
@@ -38,6 +38,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _quiet_session(master: str | None) -> SparkSession:
+    spark = build_session(master)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = csv_reports.run_metric_report(
         spark,
