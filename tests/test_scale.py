@@ -40,7 +40,7 @@ def test_billions_of_pairs_are_counted_without_being_built(spark):
     assert column(table, "mrr", "month")[-2:] == [200_000 * 100_000, 0]
 
 
-def test_a_reseller_is_walked_once_for_all_its_days(spark):
+def test_a_reseller_gets_one_subscription_in_force_per_day(spark):
     subscriptions = _subscriptions(spark, 200_000).withColumn("terms", F.col("subscription_id"))
     days = spark.range(-1, 1300).selectExpr(
         "'reseller' AS account_id", "DATE '2021-01-01' + int(id) AS day"

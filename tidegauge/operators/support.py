@@ -10,34 +10,14 @@ from tidegauge.functions.text import category
 from tidegauge.operators.bands import BAND_COLUMNS, TIE_TOLERANCE, with_bands
 from tidegauge.operators.timeline import Timeline, fill_gaps
 
+# A day number beyond every date.
+_NEVER = 2**31 - 1
+
 _SEAT_BAND = """
     CASE WHEN seats < 10 THEN 'small'
          WHEN seats < 50 THEN 'medium'
          WHEN seats >= 50 THEN 'large' END"""
 
-# Walks an account's starts and questions in date order. ``running`` holds the subscriptions that
-# can still be an answer: a start outranks all before it, so it evicts those that end no later.
-_ANSWER_QUESTIONS = """
-    aggregate(
-        steps,
-        named_struct('running', slice(steps, 1, 0), 'answers', slice(steps, 1, 0)),
-        (seen, step) -> IF(
-            step.is_question,
-            named_struct(
-                'running', seen.running,
-                'answers', array_append(seen.answers, named_struct(
-                    'day', step.day, 'is_question', true, 'id', step.id, 'until', step.until,
-                    'terms', try_element_at(filter(seen.running, s -> s.until > step.day), -1).terms
-                ))
-            ),
-            named_struct(
-                'running', array_append(filter(seen.running, s -> s.until > step.until), step),
-                'answers', seen.answers
-            )
-        ),
-        seen -> seen.answers
-    )"""
-
 
 def workload_bands(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each industry's weekly tickets within the bands of its last year."""
@@ -65,40 +45,47 @@ def terms_in_force(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per ``account_id`` and ``day``, the ``terms`` of its latest-started running subscription.
 
     Ties go to the highest subscription id. A range join would pair every day of a reseller with
-    every subscription it has. Instead each account is walked once, after it has been reduced to
-    what the calendar allows: its distinct days, and per start day only the subscriptions that
-    outlast all those with a higher id.
+    every subscription it has. Instead the answer's start day is found first, from one row per
+    start day, and only the subscriptions of that day are then consulted.
     """
-    same_start = Timeline(("account_id", "day"), "remaining")
-    starts = (
-        subscriptions.where("account_id IS NOT NULL")
-        .selectExpr(
-            "account_id",
-            "unix_date(start_date) AS day",
-            "coalesce(unix_date(end_date), 2147483647) AS until",
-            "subscription_id AS id",
-            "terms",
+    spans = subscriptions.where("account_id IS NOT NULL AND start_date IS NOT NULL").withColumn(
+        "until", F.coalesce(F.unix_date("end_date"), F.lit(_NEVER))
+    )
+    # Of one start day's subscriptions, the best of those that last at least until a given end is
+    # in force from the end before that one.
+    same_start = Timeline(("account_id", "start_date"), "until")
+    stretches = (
+        spans.groupBy(*same_start.keys, "until")
+        .agg(F.max(F.struct("subscription_id", "terms")).alias("best"))
+        .withColumns(
+            {
+                "best": F.max("best").over(same_start.from_here()),
+                "since": F.lag("until", 1, -_NEVER).over(same_start.ordered()),
+            }
         )
-        .where("day < until")
-        .groupBy("account_id", "day", "until")
-        .agg(F.max("id").alias("id"), F.max_by("terms", "id").alias("terms"))
-        .withColumn("remaining", -F.col("until"))
-        .withColumn("best_id", F.max("id").over(same_start.so_far()))
-        .where("id = best_id")
     )
-    questions = (
-        days.where("account_id IS NOT NULL")
-        .selectExpr("account_id", "unix_date(day) AS day")
-        .distinct()
+    return (
+        _latest_running_start(days, spans)
+        .join(stretches, list(same_start.keys))
+        .where("since <= unix_date(day) AND unix_date(day) < until")
+        .select("account_id", "day", "best.terms")
     )
-    step = F.expr("struct(day, until IS NULL AS is_question, id, until, terms)")
+
+
+def _latest_running_start(days: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per account and day the latest ``start_date`` that still has something running.
+
+    Each of an account's two lists holds a calendar day at most once.
+    """
+    starts = spans.groupBy("account_id", "start_date").agg(F.max("until").alias("until"))
+    running = "filter(starts, s -> s.start_date <= day AND unix_date(day) < s.until)"
+    answers = f"transform(days, day -> struct(day, array_max({running}).start_date))"
     return (
-        starts.unionByName(questions, allowMissingColumns=True)
-        .repartition("account_id")
+        starts.selectExpr("account_id", "struct(start_date, until) AS start")
+        .unionByName(days.select("account_id", "day"), allowMissingColumns=True)
         .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .selectExpr("account_id", f"inline({_ANSWER_QUESTIONS})")
-        .selectExpr("account_id", "date_from_unix_date(day) AS day", "terms")
+        .agg(F.collect_list("start").alias("starts"), F.collect_set("day").alias("days"))
+        .selectExpr("account_id", f"inline({answers}) AS (day, start_date)")
     )
 
 
