@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables
+from tests.support import write_tables
 from tidegauge.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,25 +34,21 @@ def sample_data() -> Path:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
-    from tests.awkward_data import awkward_tables
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
 @pytest.fixture
 def settings(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test; None unsets one."""
     earlier = {}
 
     def change(values):
         for name, value in values.items():
             earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    change(earlier)

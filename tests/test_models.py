@@ -58,6 +58,13 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
             assert (revenues[row.month] < estimate).mean() <= share + 0.005
 
 
+def _least_squares(series):
+    first = series.period_start.min()
+    years = np.array([(day - first).days for day in series.period_start]) / 365.25
+    design = np.c_[years**0, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    return design @ np.linalg.lstsq(design, series.value, rcond=1e-10)[0]
+
+
 def test_seasonal_fit_equals_least_squares(spark):
     chance = random.Random(11)
     offsets = {
@@ -75,11 +82,20 @@ def test_seasonal_fit_equals_least_squares(spark):
     points = frame(spark, "series_id string, period_start date, value double", rows)
     fitted = seasonality.with_seasonal_fit(points, SERIES).orderBy("period_start").toPandas()
     assert set(fitted.series_id) == {"weekly", "bunched", "leap years only"}
-    for name, series in fitted.groupby("series_id"):
-        years = np.array(offsets[name]) / 365.25
-        design = np.c_[years**0, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-        weights = np.linalg.lstsq(design, series.value, rcond=1e-10)[0]
-        assert list(series.expected_value) == pytest.approx(design @ weights, abs=1e-6)
+    for _, series in fitted.groupby("series_id"):
+        assert list(series.expected_value) == pytest.approx(_least_squares(series), abs=1e-6)
+
+
+def test_every_long_enough_series_is_fitted(spark, awkward_dir):
+    points = run_sql(awkward_dir, sql.definition("current_readings")).to_pandas()
+    expected = {}
+    for series_id, series in points.dropna(subset="value").groupby("series_id"):
+        days = series.period_start
+        if len(series) >= 12 and (days.max() - days.min()).days >= 365:
+            expected |= {(series_id, day): fit for day, fit in zip(days, _least_squares(series))}
+    rows = predictions.seasonal_trend_fit(spark, awkward_dir).collect()
+    fitted = {row[:2]: row.expected_value for row in rows}
+    assert fitted == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
 def test_lifetime_value_is_the_same_by_joins_as_in_memory(spark, awkward_dir):

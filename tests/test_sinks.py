@@ -1,11 +1,12 @@
 """Published outputs, stored tables and the shared work folder."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import frame
+from tests.support import Stop, frame
 from tidegauge.errors import InputError
 from tidegauge.folders import Folder, work_folder
 from tidegauge.sinks.outputs import Output
@@ -35,7 +36,7 @@ def test_a_rerun_replaces_its_own_table_and_destroys_nothing(spark, tmp_path, ro
     output.publish("t", rows(("a", 1, 1)), "csv", ["owner"])
     assert _rows(output.publish("t", rows(("b", 2, 2)), "csv", ["owner"])) == [("b", 2, 2)]
     assert (tmp_path / "notes.txt").exists()
-    assert len(list(tmp_path.glob("_previous/t-*/owner=a"))) == 1
+    assert len(list(tmp_path.glob("_previous/t.*/owner=a"))) == 1
 
 
 def test_a_failed_run_leaves_the_earlier_table(spark, tmp_path, rows):
@@ -46,6 +47,24 @@ def test_a_failed_run_leaves_the_earlier_table(spark, tmp_path, rows):
     assert _rows(spark.read.parquet(str(tmp_path / "t"))) == [("a", 1, 1)]
 
 
+def test_a_stop_in_mid_swap_loses_no_rows_of_other_parts(spark, tmp_path, rows):
+    def publish(*values):
+        part = rows(*values)
+        return Output(spark, str(tmp_path)).publish_part("t", part, part.select("owner"))
+
+    move_to = Folder.move_to
+
+    def move_away_only(folder, target):
+        if "_previous" not in target.path:
+            raise Stop
+        move_to(folder, target)
+
+    publish(("a", 1, 1), ("b", 1, 1))
+    with mock.patch.object(Folder, "move_to", move_away_only), pytest.raises(Stop):
+        publish(("b", 2, 2))
+    assert _rows(publish(("b", 2, 2))) == [("a", 1, 1), ("b", 2, 2)]
+
+
 def test_upserts_removals_and_earlier_versions(stored, rows):
     table = stored()
     assert _rows(table.read()) == []

@@ -82,6 +82,12 @@ def test_the_first_matching_file_is_read_whatever_its_name_and_headers(spark, tm
     ]
 
 
+def test_exports_may_use_another_separator(spark, tmp_path):
+    (tmp_path / "churn.csv").write_text('\nAccount;"Churn\ndate"\na,b;2024-01-02\n')
+    export = csv_folder.read_export(spark, str(tmp_path), "churn", {"sep": ";"})
+    assert [tuple(row) for row in roles.as_churn(export).collect()] == [("a,b", day("2024-01-02"))]
+
+
 def test_a_subscription_key_wins_over_an_account_key(spark):
     export = frame(spark, "customer_id string, sub_id string, date date", [("a", "s", None)])
     assert roles.as_churn(export).columns == ["subscription_id", "churn_date"]

@@ -93,6 +93,16 @@ def test_a_running_stream_takes_files_as_they_land(spark, awkward_dir, tmp_path)
     assert_same_table(job.read(), expected)
 
 
+def test_a_local_stream_sizes_its_state_and_leaves_the_session_alone(spark, awkward_dir, settings):
+    partitions = "spark.sql.shuffle.partitions"
+    settings({partitions: None})
+    job = DailyUsage(spark)
+    job.catch_up(Tables(spark, awkward_dir).stream("feature_usage"))
+    stores = list(Path(job.folder.path).glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(partitions, None) is None
+
+
 def _readings(spark, *rows):
     typed = [(reading_id, 1, month(period), value) for reading_id, period, value in rows]
     return frame(spark, SCHEMAS["metric_readings"], typed)

@@ -24,36 +24,8 @@ def forecast_tickets(
     The model learns from the year before ``first_day`` alone. Incident days are cut down first,
     so that one outage does not raise a month of forecasts.
     """
-    offset = F.datediff("submitted_at", F.lit(first_day)).alias("offset")
-    relevant = (
-        tickets.select("ticket_id", offset, category("priority").alias("priority"))
-        .where(F.col("offset").between(-HISTORY_DAYS, horizon - 1))
-        .where(F.col("priority").isin(*PRIORITIES))
-        .distinct()
-    )
-    calendar = tickets.sparkSession.range(-HISTORY_DAYS, horizon, numPartitions=1)
-    days = (
-        relevant.unionByName(calendar.selectExpr("int(id) AS offset"), allowMissingColumns=True)
-        .groupBy("offset")
-        .agg(
-            F.count("priority").alias("total"),
-            *(F.expr(f"count_if(priority = '{name}') AS {name}") for name in PRIORITIES),
-        )
-    )
-    # From here on there is one row per day of history and horizon, however many tickets came.
-    all_days = Window.partitionBy()
-    opening = F.expr("min(IF(total > 0, offset, NULL))").over(all_days)
-    history = days.withColumn("seen", F.when(F.col("offset").between(opening, -1), F.col("total")))
-    nearby_weeks = _same_weekday().orderBy("offset").rowsBetween(-4, 4)
-    ceiling = f"usual + {INCIDENT_DEVIATIONS} * sqrt(usual + 1)"
-    calmed = history.withColumn("usual", F.percentile("seen", 0.5).over(nearby_weeks)).withColumn(
-        "seen", F.expr(f"IF(seen > {ceiling}, {ceiling}, seen)")
-    )
-
-    def past(name: str) -> Column:
-        return F.expr(f"sum(IF(offset < 0, {name}, 0))").over(all_days)
-
-    shares = {f"{name}_share": past(name) / F.nullifzero(past("total")) for name in PRIORITIES}
+    days = _daily_counts(tickets, first_day, horizon)
+    shares = {name: _past(name) / F.nullifzero(_past("total")) for name in PRIORITIES}
     per_priority = variants(
         {
             "priority": name,
@@ -63,7 +35,12 @@ def forecast_tickets(
         }
         for name in PRIORITIES
     )
-    return _with_expected(calmed).withColumns(shares).where("offset >= 0").select(per_priority)
+    return (
+        _with_expected(_with_calm_history(days))
+        .withColumns({f"{name}_share": share for name, share in shares.items()})
+        .where("offset >= 0")
+        .select(per_priority)
+    )
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
@@ -75,6 +52,47 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _daily_counts(tickets: DataFrame, first_day: dt.date, horizon: int) -> DataFrame:
+    """One row per day of history and horizon, so the windows over all days below stay small."""
+    since, until = (first_day + dt.timedelta(days) for days in (-HISTORY_DAYS, horizon))
+    submitted = F.col("submitted_at")
+    relevant = (
+        tickets.where((submitted >= since) & (submitted < until))
+        .select(
+            "ticket_id",
+            F.datediff(submitted, F.lit(first_day)).alias("offset"),
+            category("priority").alias("priority"),
+        )
+        .where(F.col("priority").isin(*PRIORITIES))
+        .distinct()
+    )
+    calendar = tickets.sparkSession.range(-HISTORY_DAYS, horizon, numPartitions=1)
+    return (
+        relevant.unionByName(calendar.selectExpr("int(id) AS offset"), allowMissingColumns=True)
+        .groupBy("offset")
+        .agg(
+            F.count("priority").alias("total"),
+            *(F.expr(f"count_if(priority = '{name}') AS {name}") for name in PRIORITIES),
+        )
+    )
+
+
+def _with_calm_history(days: DataFrame) -> DataFrame:
+    """Add ``seen``: each past day's total since the first ticket, incidents cut down."""
+    opening = F.expr("min(IF(total > 0, offset, NULL))").over(Window.partitionBy())
+    nearby_weeks = _same_weekday().orderBy("offset").rowsBetween(-4, 4)
+    ceiling = f"usual + {INCIDENT_DEVIATIONS} * sqrt(usual + 1)"
+    return (
+        days.withColumn("seen", F.when(F.col("offset").between(opening, -1), F.col("total")))
+        .withColumn("usual", F.percentile("seen", 0.5).over(nearby_weeks))
+        .withColumn("seen", F.expr(f"IF(seen > {ceiling}, {ceiling}, seen)"))
+    )
+
+
+def _past(count: str) -> Column:
+    return F.expr(f"sum(IF(offset < 0, {count}, 0))").over(Window.partitionBy())
+
+
 def _same_weekday() -> WindowSpec:
     return Window.partitionBy(F.expr("pmod(offset, 7)"))
 

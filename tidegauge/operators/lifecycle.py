@@ -27,7 +27,11 @@ def latest_churn(churn: DataFrame) -> DataFrame:
 
 
 def lifecycle_rows(subscriptions: DataFrame, churn: DataFrame) -> DataFrame:
-    """The pairs themselves, one row each, for auditing. The metrics never need to build them."""
+    """The pairs themselves, one row each, for auditing. The metrics never need to build them.
+
+    Nothing is aggregated after the join, so adaptive execution is free to split the
+    subscriptions of a hot account over as many tasks as they need.
+    """
     key = churn_key(churn)
     if key:
         pairs = join_nulls_equal(subscriptions, churn, [key], "left")

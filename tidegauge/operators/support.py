@@ -44,9 +44,9 @@ def workload_bands(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
 def terms_in_force(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per ``account_id`` and ``day``, the ``terms`` of its latest-started running subscription.
 
-    Ties go to the highest subscription id. A range join would pair every day of a reseller with
-    every subscription it has. Instead the answer's start day is found first, from one row per
-    start day, and only the subscriptions of that day are then consulted.
+    Ties go to the highest subscription id; the terms are null if nothing runs. A range join would
+    pair every day of a reseller with every subscription it has. Instead the answer's start day is
+    found first, from one row per start day, and only that day's subscriptions are then consulted.
     """
     spans = subscriptions.where("account_id IS NOT NULL AND start_date IS NOT NULL").withColumn(
         "until", F.coalesce(F.unix_date("end_date"), F.lit(_NEVER))
@@ -64,16 +64,19 @@ def terms_in_force(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
             }
         )
     )
+    covers_day = F.expr(
+        """owner = account_id AND start_date = latest_start
+           AND since <= unix_date(day) AND unix_date(day) < until"""
+    )
     return (
         _latest_running_start(days, spans)
-        .join(stretches, list(same_start.keys))
-        .where("since <= unix_date(day) AND unix_date(day) < until")
+        .join(stretches.withColumnRenamed("account_id", "owner"), covers_day, "left")
         .select("account_id", "day", "best.terms")
     )
 
 
 def _latest_running_start(days: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per account and day the latest ``start_date`` that still has something running.
+    """Per account and day the ``latest_start`` day that still has something running.
 
     Each of an account's two lists holds a calendar day at most once.
     """
@@ -85,7 +88,7 @@ def _latest_running_start(days: DataFrame, spans: DataFrame) -> DataFrame:
         .unionByName(days.select("account_id", "day"), allowMissingColumns=True)
         .groupBy("account_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_set("day").alias("days"))
-        .selectExpr("account_id", f"inline({answers}) AS (day, start_date)")
+        .selectExpr("account_id", f"inline({answers}) AS (day, latest_start)")
     )
 
 

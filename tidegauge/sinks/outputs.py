@@ -41,7 +41,7 @@ class Output:
     ) -> DataFrame:
         """Make ``rows`` the table ``name`` and return that table as read from its files."""
         options = FORMAT_OPTIONS[file_format]
-        run = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        run = f"{name}.{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         staged, table = self.folder / "_staging" / run, self.folder / name
         rows.write.save(staged.path, file_format, partitionBy=list(partition_by), **options)
         if table.exists():
@@ -53,7 +53,16 @@ class Output:
     def publish_part(self, name: str, rows: DataFrame, scope: DataFrame) -> DataFrame:
         """Replace the rows of the Parquet table ``name`` that match ``scope``; keep the others."""
         table = self.folder / name
-        if table.exists():
+        if table.exists() or self._finish_swap(name):
             earlier = self.spark.read.schema(rows.schema).parquet(table.literal)
             rows = rows.unionByName(earlier.join(scope, scope.columns, "left_anti"))
         return self.publish(name, rows)
+
+    def _finish_swap(self, name: str) -> bool:
+        """Complete a run that stopped between moving the old table away and the new one in."""
+        staging, previous = self.folder / "_staging", self.folder / "_previous"
+        for run in sorted(set(staging.names()) & set(previous.names()), reverse=True):
+            if run.rpartition(".")[0] == name:
+                (staging / run).move_to(self.folder / name)
+                return True
+        return False

@@ -39,7 +39,7 @@ def candidate_files(uploads: DataFrame, stems: Sequence[str] = STEMS) -> DataFra
 
 def best_candidates(candidates: DataFrame) -> DataFrame:
     """Per folder and stem the first name, and of that name the latest upload."""
-    best = F.expr("min(struct(file_name, ~file_id AS latest_first, file_id)) AS best")
+    best = F.expr("min(struct(file_name, -file_id AS latest_first, file_id)) AS best")
     chosen = candidates.groupBy("folder", "stem").agg(best)
     return chosen.select("folder", "stem", "best.file_id", "best.file_name")
 
