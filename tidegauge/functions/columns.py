@@ -15,12 +15,8 @@ def as_column(column: ColumnOrName) -> Column:
 
 def lookup(key: ColumnOrName, values: Mapping[object, object], default: object = None) -> Column:
     """The entry of ``values`` that ``key`` equals, else ``default``. Entries may be columns."""
-    key = as_column(key)
-    (first_key, first_value), *others = values.items()
-    chosen = F.when(key == first_key, first_value)
-    for candidate, value in others:
-        chosen = chosen.when(key == candidate, value)
-    return chosen.otherwise(default)
+    pairs = (F.lit(part) for pair in values.items() for part in pair)
+    return F.call_function("decode", key, *pairs, F.lit(default))
 
 
 def variants(choices: Iterable[Mapping[str, object]]) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import ColumnOrName, as_column, lookup
 
+BREAKS = ("above_band", "below_band")
+
 # The smallest bases on which a churn rate is taken at face value.
 MIN_STARTING_CUSTOMERS = 20
 MIN_STARTING_MRR = 10_000
@@ -16,7 +18,7 @@ MIN_STARTING_MRR = 10_000
 
 def is_break(signal: ColumnOrName) -> Column:
     """Whether the signal lies outside the bands, on either side."""
-    return as_column(signal).isin("above_band", "below_band")
+    return as_column(signal).isin(*BREAKS)
 
 
 def improvement(change: ColumnOrName, direction: ColumnOrName) -> Column:

@@ -43,16 +43,15 @@ def with_center(
     """
     if isinstance(window, int):
         check_window(window)
-    is_warm = F.col("window_count") >= F.greatest(F.lit(MIN_WINDOW), F.floor(F.lit(window) / 2))
+    is_warm = f"window_count >= greatest({MIN_WINDOW}, _window DIV 2)"
     return (
         with_rolling_stats(points, timeline, window)
-        .withColumns(
-            {
-                "center_band": F.when(is_warm, F.col("window_mean")),
-                "spread": F.when(is_warm, F.col("window_std")),
-            }
+        .withColumn("_window", F.lit(window))
+        .selectExpr(
+            "* EXCEPT (_window, window_count, window_mean, window_std)",
+            f"IF({is_warm}, window_mean, NULL) AS center_band",
+            f"IF({is_warm}, window_std, NULL) AS spread",
         )
-        .drop("window_count", "window_mean", "window_std")
     )
 
 

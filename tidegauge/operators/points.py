@@ -65,7 +65,7 @@ def unpivot_metrics(table: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
     Unlike ``DataFrame.unpivot`` this keeps the partitioning, so windows can follow unshuffled.
     """
-    pairs = ({"metric": name, "value": F.col(name).cast("double")} for name in metrics)
+    pairs = ({"metric": name, "value": F.expr(f"double(`{name}`)")} for name in metrics)
     return table.select("*", variants(pairs))
 
 
@@ -95,4 +95,4 @@ def with_age(points: DataFrame, timeline: Timeline) -> DataFrame:
     Whatever concerns the latest value alone is then one aggregation, and no sliding window.
     """
     later_values = F.count("value").over(timeline.from_here())
-    return points.withColumn("age", F.when(F.col("value").isNotNull(), later_values))
+    return points.withColumn("age", F.when(F.isnotnull("value"), later_values))

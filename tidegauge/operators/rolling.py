@@ -23,7 +23,7 @@ def with_rolling_stats(points: DataFrame, timeline: Timeline, window: int | Colu
     Rows with a null ``value`` take a place in the window. A ``window`` column must be constant
     within each series. ``window_std`` is the sample deviation, exactly 0 for equal values.
     """
-    number = F.col("value").cast("double")
+    number = F.expr("double(value)")
     if isinstance(window, int) and window <= LONGEST_SLIDING_FRAME:
         frame = timeline.trailing(window)
         return points.withColumns(

@@ -112,7 +112,7 @@ def _resolve(export: DataFrame, stem: str) -> tuple[DataFrame, dict[str, str]]:
 def _date(export: DataFrame, name: str) -> Column:
     """The column as dates. Blank text is null; other text that is no date stops the job."""
     if not isinstance(export.schema[name].dataType, StringType):
-        return F.col(name).cast("date")
+        return F.to_date(name)
     text = F.trim(name)
     day = F.regexp_replace(text, _TIME_OF_DAY, "")
     attempts = [F.try_to_date(day, date_format) for date_format in _OTHER_DATE_FORMATS]
