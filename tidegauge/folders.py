@@ -41,6 +41,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at the path, which must not exist yet."""
+        system, path = self._open()
+        stream = system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist yet."""
         system, source = self._open()
