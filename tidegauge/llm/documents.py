@@ -7,7 +7,6 @@ from tidegauge.folders import Folder
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_TYPE = "struct<unnamed:boolean, doc_id:bigint, text_hash:bigint>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +14,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, data_dir) / "documents.parquet").literal)
 
 
-def whole_text() -> Column:
+def whole_text(name: str = "text") -> Column:
     """The text, with null as empty and each broken UTF-8 sequence as U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
+def digest(value: Column) -> Column:
+    """128 bits of the SHA-256 of a string, which stand for it in a shuffle."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
 def document_key() -> Column:

@@ -6,12 +6,35 @@ from pyspark.sql import functions as F
 from tidegauge.llm.documents import read_documents
 from tidegauge.llm.exact_copies import exact_copies
 from tidegauge.llm.language import identify_languages, train_languages
+from tidegauge.llm.licenses import scan_licenses
+from tidegauge.llm.line_runs import dedup_lines
 from tidegauge.llm.mixing import mix_plan
+from tidegauge.llm.near_copies import near_copy_classes
 from tidegauge.llm.pieces import round_trip
 from tidegauge.llm.repetition import repetition_report
+from tidegauge.llm.substrings import remove_repeated_substrings
+from tidegauge.llm.surrogates import replace_personal_data
 
 # Dealt out repeatedly to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+SECRET_SETTING = "spark.tidegauge.surrogates.secret"
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, keyed by the session's secret if it has one."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    return replace_personal_data(read_documents(spark, data_dir), secret)
+
+
+def repeated_substring_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text lies in repeated strings of 400 bytes, and a digest of the rest."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +52,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_plan(read_documents(spark, data_dir), SOURCE_WEIGHTS)
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or carries."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the later copies of repeated runs of lines."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return round_trip(read_documents(spark, data_dir)).select(
@@ -39,6 +72,11 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return near_copy_classes(read_documents(spark, data_dir))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one that stays."""
     return exact_copies(read_documents(spark, data_dir))

@@ -60,3 +60,13 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     heads = np.ones(len(starts), bool)
     heads[1:] = starts[1:] > reach[:-1]
     return starts[heads], reach[np.roll(heads, -1)]
+
+
+def range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The minimum of each non-empty range ``values[start:stop]``, from ranges of doubling width."""
+    minima, pending, width = np.zeros(len(starts), values.dtype), np.arange(len(starts)), 1
+    while len(pending):
+        minima[pending] = np.minimum(values[starts[pending]], values[stops[pending] - width])
+        pending = pending[stops[pending] - starts[pending] > 2 * width]
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima

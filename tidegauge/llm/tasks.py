@@ -49,7 +49,9 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def lengths(values: pa.Array) -> np.ndarray:
-    """The bytes of each text, or the items of each list; 0 for null."""
+    """The bytes of each text or the items of each list, 0 for null; a struct's first field counts."""
+    if pa.types.is_struct(values.type):
+        return lengths(values.field(0))
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
