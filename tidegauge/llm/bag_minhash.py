@@ -80,7 +80,7 @@ def signatures(bags: Bags, size: int, slack: float = 3.0) -> np.ndarray:
     """
     empty = np.iinfo(np.uint64).max
     deadline = size * (np.log(size) + slack) / bags.totals
-    registers = np.full(len(deadline) * size, empty)
+    registers = np.full(len(deadline) * size, empty, np.uint64)
     owner, seed, time = map(np.concatenate, zip(*_early_units(bags, deadline)))
     drawn = 2
     while len(owner):
