@@ -29,11 +29,11 @@ def count_uses(rows: DataFrame, key: str, *aggregates) -> DataFrame:
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` of one row per key, spreading the rows of hot keys.
+    """Join ``rows`` to a ``table`` of one row per key, spreading the rows of hot keys.
 
     The table's column ``uses`` says about how many rows have the key. A much used entry is repeated
     under several salts, and a row picks one by its columns ``spread_by``. Only the salt counts of
-    at most ``HOT_KEYS`` keys are broadcast.
+    at most ``HOT_KEYS`` keys are broadcast. The table is read twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("uses") / ROWS_PER_SALT), F.lit(4 * partitions))
@@ -79,8 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.least("node", F.min("other")).alias("least"),
             F.count_if(F.col("other") < F.col("node")).alias("n_smaller"),
         )
-        nodes = materialize(nodes, "nodes")
-        if nodes.where("n_smaller > 0 AND uses > 1").isEmpty():
+        if not nodes.where("n_smaller > 0 AND uses > 1").count():
             return down.withColumnRenamed("other", "root")
         moved = salted_join(up if large else down, nodes, "node", ["other"])
         mover = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))

@@ -73,8 +73,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
     worded = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     lines = docs.select(document_key().alias("key"), F.transform(worded, digest).alias("digests"))
     lines = materialize(lines, "lines").select("key", F.posexplode("digests").alias("line", "digest"))
-    ids = count_uses(lines, "digest").where("uses > 1")
-    ids = materialize(ids.withColumn("id", F.monotonically_increasing_id()), "line-ids")
+    ids = count_uses(lines, "digest").where("uses > 1").sortWithinPartitions("digest")
+    ids = ids.withColumn("id", F.monotonically_increasing_id())
     in_order = F.sort_array(F.collect_set(F.struct("line", "id")))
     return (
         salted_join(lines, ids, "digest", ["key", "line"])

@@ -66,7 +66,7 @@ def near_copy_classes(docs: DataFrame, settings: NearCopySettings = NearCopySett
     )
     nodes = materialize(nodes, "rooted-bags")
     classes = count_uses(nodes, "root", F.sum("n_rows").alias("size"), F.min("first").alias("keeper"))
-    nodes = salted_join(nodes, materialize(classes, "classes"), "root", ["bag"])
+    nodes = salted_join(nodes, classes, "root", ["bag"])
     nodes = materialize(nodes.select("bag", F.col("n_rows").alias("uses"), "size", "keeper"), "bags")
     return salted_join(sketches.select("bag", "place"), nodes, "bag", ["place"]).select(
         "place.key.doc_id",
@@ -97,19 +97,18 @@ def _classify(docs: DataFrame, settings: NearCopySettings) -> tuple[DataFrame, .
     place = F.struct("key", F.monotonically_increasing_id().alias("row"))
     sketches = texts.select("key", sketch("text").alias("sketch"))
     sketches = materialize(sketches.select(place.alias("place"), "sketch.*"), "sketches")
-    nodes = count_uses(sketches, "bag", F.min("place").alias("first")).orderBy("first")
+    shared = (F.first(name).alias(name) for name in ("weight", "buckets"))
+    nodes = count_uses(sketches, "bag", F.min("place").alias("first"), *shared).orderBy("first")
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "bag-nodes")
 
-    banded = sketches.join(nodes.select(F.col("first").alias("place"), "node"), "place")
-    banded = banded.select("node", F.explode("buckets").alias("bucket"))
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = count_uses(banded, "bucket", F.min("node").alias("leader")).where("uses > 1")
     members = salted_join(banded, materialize(buckets, "buckets"), "bucket", ["node"])
     members = materialize(members.where("node != leader"), "bucket-members")
 
     candidates = members.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    candidates = nodes.join(candidates, "node").select("node", "first.key")
-    weights = sketches.groupBy("place.key").agg(F.first("weight").alias("weight"))
-    texts = texts.dropDuplicates(["key"]).join(candidates.join(weights, "key"), "key")
+    candidates = nodes.join(candidates, "node").select("node", "weight", "first.key")
+    texts = texts.dropDuplicates(["key"]).join(candidates, "key")
     texts = materialize(texts.select("node", "weight", "text"), "candidate-texts")
     return sketches, nodes, bucket_components(members, texts, settings)
 
@@ -131,7 +130,7 @@ def bucket_components(members: DataFrame, texts: DataFrame, settings: NearCopySe
     # Buckets with the same members are one group, named by a hash of them.
     rest = members.where("uses > 2").select("bucket", "node")
     names = count_uses(rest, "bucket", F.bit_xor(F.xxhash64("node")).alias("group"))
-    rest = salted_join(rest, materialize(names, "bucket-names"), "bucket", ["node"])
+    rest = salted_join(rest, names, "bucket", ["node"])
     label = F.coalesce("root", "node")
     rest = rest.select("group", "node").distinct().join(roots, "node", "left")
     rest = rest.select("group", "node", label.alias("label"), label.alias("side"))
@@ -161,12 +160,11 @@ def _blocks(entries: DataFrame, texts: DataFrame, settings: NearCopySettings) ->
         F.ceil((F.sum("w") - F.max("w")) / settings.block_shingles).alias("n_probing"),
         F.ceil(F.max("w") / settings.block_shingles).alias("n_resting"),
     )
-    groups = materialize(groups.where("n_probing > 0"), "group-sizes")
     block = F.when(
         F.col("side") == F.col("heaviest"),
         F.col("n_probing") + F.pmod(F.xxhash64("node"), "n_resting"),
     ).otherwise(F.pmod(F.xxhash64("node"), "n_probing"))
-    blocks = salted_join(entries, groups, "group", ["node"]).select(
+    blocks = salted_join(entries, groups.where("n_probing > 0"), "group", ["node"]).select(
         *entries.columns,
         block.alias("block"),
         "n_probing",

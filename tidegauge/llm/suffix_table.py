@@ -45,7 +45,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
             return numbered(union_all(finished), ["path", *_POSITION], "suffix-array")
 
         ranks = count_uses(tied, "halves").orderBy("halves")
-        ranks = materialize(ranks.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+        ranks = ranks.withColumn("rank", F.monotonically_increasing_id())
         doubled = salted_join(tied, ranks, "halves", _POSITION).select(
             *_POSITION,
             "room",
