@@ -47,11 +47,16 @@ def test_a_failed_run_leaves_the_earlier_table(spark, tmp_path, rows):
     assert _rows(spark.read.parquet(str(tmp_path / "t"))) == [("a", 1, 1)]
 
 
-def test_a_stop_in_mid_swap_loses_no_rows_of_other_parts(spark, tmp_path, rows):
-    def publish(*values):
-        part = rows(*values)
-        return Output(spark, str(tmp_path)).publish_part("t", part, part.select("owner"))
+@pytest.fixture
+def publish_part(spark, tmp_path, rows):
+    def publish(*values, owners=None):
+        scope = rows(*(owners or values)).select("owner")
+        return Output(spark, str(tmp_path)).publish_part("t", rows(*values), scope)
+
+    return publish
 
+
+def _stop_after_moving_away():
     move_to = Folder.move_to
 
     def move_away_only(folder, target):
@@ -59,10 +64,57 @@ def test_a_stop_in_mid_swap_loses_no_rows_of_other_parts(spark, tmp_path, rows):
             raise Stop
         move_to(folder, target)
 
-    publish(("a", 1, 1), ("b", 1, 1))
-    with mock.patch.object(Folder, "move_to", move_away_only), pytest.raises(Stop):
-        publish(("b", 2, 2))
-    assert _rows(publish(("b", 2, 2))) == [("a", 1, 1), ("b", 2, 2)]
+    return mock.patch.object(Folder, "move_to", move_away_only)
+
+
+def test_a_stop_in_mid_swap_loses_no_rows_of_other_parts(spark, tmp_path, publish_part):
+    schema = publish_part(("a", 1, 1), ("b", 1, 1)).schema
+    with _stop_after_moving_away(), pytest.raises(Stop):
+        publish_part(("b", 2, 2))
+    assert _rows(Output(spark, str(tmp_path)).read("t", schema)) == [("a", 1, 1), ("b", 2, 2)]
+    assert _rows(publish_part(("b", 3, 3))) == [("b", 3, 3)]
+    assert _rows(Output(spark, str(tmp_path)).read("t", schema)) == [("a", 1, 1), ("b", 3, 3)]
+
+
+def test_a_whole_table_is_readable_after_a_stop_in_mid_swap(spark, tmp_path, rows):
+    output = Output(spark, str(tmp_path))
+    schema = output.publish("t", rows(("a", 1, 1))).schema
+    with _stop_after_moving_away(), pytest.raises(Stop):
+        output.publish("t", rows(("b", 2, 2)))
+    assert _rows(output.read("t", schema)) == [("b", 2, 2)]
+
+
+def test_a_rerun_of_one_part_rewrites_only_its_bucket(spark, tmp_path, publish_part):
+    def files():
+        return set((tmp_path / "t").glob("*/*.parquet"))
+
+    schema = publish_part(*((f"o{n}", 1, 1) for n in range(60))).schema
+    before = files()
+    assert _rows(publish_part(("o7", 2, 2))) == [("o7", 2, 2)]
+    assert len({path.parent for path in before ^ files()}) == 1 < len(before)
+    publish_part(owners=[(f"o{n}", 0, 0) for n in range(60) if n != 7])
+    assert _rows(Output(spark, str(tmp_path)).read("t", schema)) == [("o7", 2, 2)]
+
+
+def test_a_scoped_read_opens_only_its_own_bucket(stored, rows):
+    table = stored(bucket_by=["owner"])
+    table.upsert(0, rows((None, 1, 1), *((f"o{n}", 1, 1) for n in range(60))))
+    for owner in ("o7", None):
+        found = table.read(scope=rows((owner, 0, 0)).select("owner"))
+        assert _rows(found) == [(owner, 1, 1)]
+        assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
+def test_merging_leaves_other_buckets_alone_and_revives_nothing(stored, rows):
+    table = stored(bucket_by=["owner"], merge_every=2)
+    table.upsert(0, rows(*((f"o{n}", 1, 1) for n in range(60))))
+    before = set(table.read().inputFiles())
+    for version, change in enumerate([(2, 1), (3, 1), (4, 1), (1, 0), (2, 5)], start=1):
+        table.upsert(version, rows(("o7", *change)).selectExpr("*", "amount = 0 AS _deleted"))
+    after = set(table.read().inputFiles())
+    assert (len(before - after), len(after - before)) == (1, 2)
+    assert _rows(table.read().where("owner = 'o7'")) == [("o7", 2, 5), ("o7", 3, 1), ("o7", 4, 1)]
+    assert table.read(2).count() == 62
 
 
 def test_upserts_removals_and_earlier_versions(stored, rows):
@@ -85,8 +137,10 @@ def test_replace_stores_only_what_differs_within_its_scope(stored, rows):
 def test_a_stopped_write_is_not_seen_and_a_repeated_one_counts_once(stored, rows, tmp_path):
     table = stored(keys=())
     table.upsert(0, rows(("a", 1, 1)))
-    unfinished = tmp_path / f"{1:019d}-changes-ffff"
-    unfinished.mkdir()
+    with mock.patch.object(Folder, "move_to", side_effect=Stop), pytest.raises(Stop):
+        table.upsert(1, rows(("lost", 1, 1)))
+    unfinished = tmp_path / "ffff" / "bucket=0"
+    unfinished.mkdir(parents=True)
     # Deliberately corrupt, made up for the test: what a write that was cut off leaves behind.
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert table.versions() == [0]
@@ -104,13 +158,13 @@ def test_a_version_may_be_a_timestamp(stored, rows):
 
 
 def test_a_removal_outlives_snapshots_and_beats_late_changes(stored, rows):
-    table = stored(sequence="amount", snapshot_every=2)
+    table = stored(sequence="amount", merge_every=3)
     table.upsert(0, rows(("a", 1, 5)).selectExpr("*", "true AS _deleted"))
     table.upsert(1, rows(("b", 1, 7)))
     table.upsert(2, rows(("b", 1, 6)))
     table.upsert(3, rows(("a", 1, 4)))
     assert _rows(table.read()) == [("b", 1, 7)]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
 
 
 def test_work_folders_lie_under_the_checkpoint_folder(spark):
@@ -124,5 +178,6 @@ def test_a_cluster_must_name_a_shared_folder():
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert work_folder(session("local[2]"), "x")
+    assert work_folder(session("yarn"), "x", "hdfs:///out").startswith("hdfs:///out/work/x-")
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         work_folder(session("yarn"), "x")

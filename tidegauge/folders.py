@@ -41,6 +41,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at the path."""
+        system, path = self._open()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at the path, which must not exist yet."""
         system, path = self._open()
@@ -63,13 +72,15 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path of its own for one run, under ``spark.checkpoint.dir``.
+def work_folder(spark: SparkSession, purpose: str, work_dir: str | None = None) -> str:
+    """A path of its own for one run, under ``spark.checkpoint.dir``, else under ``work_dir``.
 
     Every executor must see this path and it must outlive any of them, so a machine-local
-    temporary folder stands in only when the session itself is local.
+    temporary folder stands in only when there is neither and the session itself is local.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and work_dir:
+        root = posixpath.join(work_dir, "work")
     if not root:
         if not is_local(spark):
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
@@ -77,8 +88,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder once, for results that several later steps read."""
-    folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, work_dir: str | None = None) -> DataFrame:
+    """Write ``rows`` to a ``work_folder`` once, for results that several later steps read."""
+    folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, purpose, work_dir))
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)

@@ -26,12 +26,13 @@ class PointStore:
             " starting_base bigint",
             keys=["series_id", "period_start"],
             sequence="reading_id",
+            bucket_by=["series_id"],
         )
 
     def apply_load(self, readings: DataFrame, version: int | None = None) -> DataFrame:
         """Merge readings, in any order and any number of times; return the load's own points."""
         if version is None:
-            version = max(self.table.versions(), default=-1) + 1
+            version = self.table.last_version() + 1
         return self.table.upsert(version, current_points(readings))
 
     def read(self, series: DataFrame | None = None) -> DataFrame:
@@ -44,7 +45,9 @@ class LedgerStore:
 
     def __init__(self, folder: Folder):
         self.ledger = StoredTable(
-            folder / "ledger", f"account_id string, period int, {_bigints(ledger.MEASURES)}"
+            folder / "ledger",
+            f"account_id string, period int, {_bigints(ledger.MEASURES)}",
+            bucket_by=["account_id"],
         )
         self.flows = StoredTable(folder / "flows", f"period int, {_bigints(kpis.FLOWS)}")
 
@@ -79,8 +82,9 @@ class MetricStore:
 
     def __init__(self, folder: Folder, gross_margin: float = GROSS_MARGIN):
         self.gross_margin = gross_margin
+        key = ["subscription_id"]
         self.subscriptions = StoredTable(
-            folder / "subscriptions", SUBSCRIPTION_SCHEMA, keys=["subscription_id"]
+            folder / "subscriptions", SUBSCRIPTION_SCHEMA, keys=key, bucket_by=key
         )
         self.churn = StoredTable(folder / "churn_events", "account_id string, churn_date date")
         self.ledger = LedgerStore(folder)
@@ -98,13 +102,12 @@ class MetricStore:
         """
         if churn_key(churn) != "account_id":
             raise InputError("Loads take churn that is keyed by account.")
-        applied = self.applied_loads()
-        if load_id in applied:
+        applied, begun = self.metrics.last_version(load_id), self.subscriptions.last_version()
+        if 0 <= applied == load_id:
             return
-        begun = max(self.subscriptions.versions(), default=load_id)
         if begun > load_id:
             raise InputError(f"Load {load_id} comes too late: load {begun} is already stored.")
-        if begun < load_id and begun not in applied:
+        if applied < begun < load_id:
             raise InputError(f"Load {begun} stopped midway; apply it again before load {load_id}.")
 
         delivered = self.subscriptions.upsert(load_id, subscriptions)

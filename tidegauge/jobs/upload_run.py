@@ -1,7 +1,8 @@
 """The metric job for every company that has uploaded its exports, all at once.
 
 A bad folder is quarantined and never stops the others. A run replaces the earlier rows of the
-folders that it is given, and keeps those of all other folders.
+folders that it is given. It computes nothing for other folders, and rewrites only those that share a
+bucket with its own.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tidegauge.sources.uploads import chosen_files, parse_files
 def validate_folders(uploads: DataFrame, output: Output) -> DataFrame:
     """Write ``quarantine`` and return every folder's status, without keeping any records."""
     status = folder_status(uploads, parse_files(chosen_files(uploads)))
-    status = materialize(status, "folder-status")
+    status = materialize(status, "folder-status", output.folder.path)
     _quarantine(status, uploads, output)
     return status
 
@@ -27,10 +28,7 @@ def publish_folder_metrics(
     uploads: DataFrame, output: Output, gross_margin: float = GROSS_MARGIN
 ) -> DataFrame:
     """Write ``quarantine``, and the monthly table of each sound folder to ``folder_metrics``."""
-    parsed = materialize(parse_files(chosen_files(uploads)), "parsed-uploads")
-    failed = _quarantine(folder_status(uploads, parsed), uploads, output)
-    table = folder_metrics(parsed, failed, gross_margin)
-    return output.publish_part("folder_metrics", table, _folders(uploads))
+    return output.read("folder_metrics", _deliver_metrics(uploads, output, gross_margin).schema)
 
 
 def publish_folder_boards(
@@ -40,11 +38,20 @@ def publish_folder_boards(
     k: float = BOARD_K,
     gross_margin: float = GROSS_MARGIN,
 ) -> DataFrame:
-    """Publish the metrics, then write the summary of each folder there to ``folder_boards``."""
+    """Publish the metrics, then write the summary of each given folder to ``folder_boards``."""
     check_window(window)
-    table = publish_folder_metrics(uploads, output, gross_margin)
+    table = _deliver_metrics(uploads, output, gross_margin)
     summary = company.summary(table, ["folder"], k, window, tolerance=TIE_TOLERANCE)
-    return output.publish("folder_boards", summary.select("folder", *company.BOARD_COLUMNS))
+    boards = summary.select("folder", *company.BOARD_COLUMNS)
+    output.publish_part("folder_boards", boards, _folders(uploads))
+    return output.read("folder_boards", boards.schema)
+
+
+def _deliver_metrics(uploads: DataFrame, output: Output, gross_margin: float) -> DataFrame:
+    parsed = materialize(parse_files(chosen_files(uploads)), "parsed-uploads", output.folder.path)
+    failed = _quarantine(folder_status(uploads, parsed), uploads, output)
+    table = folder_metrics(parsed, failed, gross_margin)
+    return output.publish_part("folder_metrics", table, _folders(uploads))
 
 
 def _quarantine(status: DataFrame, uploads: DataFrame, output: Output) -> DataFrame:

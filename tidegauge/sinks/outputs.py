@@ -2,11 +2,13 @@
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidegauge.folders import Folder, work_folder
+from tidegauge.sinks.buckets import BUCKET, new_bucket_count, touched_buckets, write_buckets
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -20,12 +22,17 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Marks a staged run as complete. Spark's readers skip names that start with an underscore.
+_READY = "_READY"
+_BUCKET_COUNT = "_BUCKETS"
+
 
 class Output:
     """A job's output folder. Without a path it is a fresh folder under the shared one.
 
     A table is written beside its final place and moved there when it is complete, so a failed
-    run leaves the earlier table as it was. A replaced table is kept under ``_previous``.
+    run leaves the earlier table as it was. A replaced table is kept under ``_previous``. If a
+    run stops while moving, the next ``read`` or run of that table finishes the move.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -40,29 +47,66 @@ class Output:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the table ``name`` and return that table as read from its files."""
+        staged = self._stage(name)
         options = FORMAT_OPTIONS[file_format]
-        run = f"{name}.{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        staged, table = self.folder / "_staging" / run, self.folder / name
         rows.write.save(staged.path, file_format, partitionBy=list(partition_by), **options)
-        if table.exists():
-            table.move_to(self.folder / "_previous" / run)
-        staged.move_to(table)
-        stored = self.spark.read.load(table.literal, file_format, rows.schema, **options)
-        return stored.select(*rows.columns) if partition_by else stored
+        (staged / _READY).write_bytes(b"")
+        return self.read(name, rows.schema, file_format)
 
     def publish_part(self, name: str, rows: DataFrame, scope: DataFrame) -> DataFrame:
-        """Replace the rows of the Parquet table ``name`` that match ``scope``; keep the others."""
-        table = self.folder / name
-        if table.exists() or self._finish_swap(name):
-            earlier = self.spark.read.schema(rows.schema).parquet(table.literal)
-            rows = rows.unionByName(earlier.join(scope, scope.columns, "left_anti"))
-        return self.publish(name, rows)
-
-    def _finish_swap(self, name: str) -> bool:
-        """Complete a run that stopped between moving the old table away and the new one in."""
-        staging, previous = self.folder / "_staging", self.folder / "_previous"
-        for run in sorted(set(staging.names()) & set(previous.names()), reverse=True):
-            if run.rpartition(".")[0] == name:
-                (staging / run).move_to(self.folder / name)
-                return True
-        return False
+        """Replace the rows of the Parquet table ``name`` that match ``scope``, and return the new.
+
+        The table lies in hash buckets of the scope's columns, and only the buckets that the scope
+        touches are read and rewritten.
+        """
+        table, staged, keys = self.folder / name, self._stage(name), scope.columns
+        self._finish_moves(name)
+        if not table.exists():
+            first = self._stage(name)
+            (first / _BUCKET_COUNT).write_bytes(b"%d" % new_bucket_count(self.spark))
+            first.move_to(table)
+        count = int((table / _BUCKET_COUNT).read_bytes())
+        present = set(table.names()) - {_BUCKET_COUNT}
+        touched = touched_buckets(scope, keys, count) if present else [f"{BUCKET}=0"]
+
+        def read(buckets: Iterable[str]) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(*((table / b).literal for b in buckets))
+
+        kept = present.intersection(touched)
+        both = rows.unionByName(read(kept).join(scope, keys, "left_anti")) if kept else rows
+        written = write_buckets(both, keys, count, staged)
+        for bucket in set(touched) - set(written):
+            rows.limit(0).write.parquet((staged / bucket).path)
+        (staged / _BUCKET_COUNT).write_bytes(b"%d" % count)
+        (staged / _READY).write_bytes(b"")
+        self._finish_moves(name)
+        fresh = read({*touched, *written})
+        return fresh.join(scope, keys, "left_semi").select(*rows.columns) if kept else fresh
+
+    def read(self, name: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+        """The table as its last complete run left it."""
+        self._finish_moves(name)
+        path, options = (self.folder / name).literal, FORMAT_OPTIONS[file_format]
+        return self.spark.read.load(path, file_format, schema, **options).select(*schema.names)
+
+    def _stage(self, name: str) -> Folder:
+        return self.folder / "_staging" / name / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def _finish_moves(self, name: str) -> None:
+        """Move every complete staged run, or its buckets, into place, oldest first."""
+        table, staging = self.folder / name, self.folder / "_staging" / name
+        for run in staging.names():
+            staged, previous = staging / run, self.folder / "_previous" / f"{name}.{run}"
+            entries = set(staged.names())
+            if {_READY, _BUCKET_COUNT} <= entries:
+                for bucket in (entry for entry in entries if entry.startswith(f"{BUCKET}=")):
+                    _swap(staged / bucket, table / bucket, previous / bucket)
+                staged.move_to(previous / "_run")
+            elif _READY in entries:
+                _swap(staged, table, previous)
+
+
+def _swap(new: Folder, place: Folder, previous: Folder) -> None:
+    if place.exists():
+        place.move_to(previous)
+    new.move_to(place)

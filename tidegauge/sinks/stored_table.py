@@ -1,10 +1,8 @@
 """A Parquet table that takes numbered batches of changes, each exactly once."""
 
-import math
-import re
+import json
 import uuid
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,23 +11,20 @@ from pyspark.sql.types import StructType
 from tidegauge.errors import InputError
 from tidegauge.folders import Folder
 from tidegauge.operators.joins import join_nulls_equal
+from tidegauge.sinks.buckets import new_bucket_count, touched_buckets, write_buckets
 
-_COMMIT_NAME = re.compile(r"(\d{19})-(changes|snapshot)-[0-9a-f]+")
-
-
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    folder: Folder
+# A version's digits name nested folders of the log, so no listing has more than 1,000 entries.
+_LOG_LEVELS = 7
 
 
 class StoredTable:
-    """Rows by key, kept as one folder of changed rows per version.
+    """Rows by key, in hash buckets of ``bucket_by``, kept as the changes that each version made.
 
-    A write costs as much as its changes, and a read takes each key's last change. A version
-    counts once Spark has marked its folder complete, so a stopped write is never seen and can
-    simply be repeated. Every ``snapshot_every`` versions the rows are gathered into one folder,
-    which bounds both the folders a read opens and the rows that any one key has in them.
+    A write costs as much as its changes, and a read takes each key's last change from the buckets
+    of its scope alone. A version counts once the log lists its folders, so a stopped write is never
+    seen and can simply be repeated. When a bucket has ``merge_every`` folders of one generation,
+    they become one of the next. Other buckets are left alone, and both the folders of a bucket and
+    the times that a row is rewritten grow with the logarithm of the number of versions.
 
     With ``sequence``, the change with the highest value of that column wins whenever it came.
     Without ``keys``, rows are only ever added. A table has one writer at a time.
@@ -41,26 +36,37 @@ class StoredTable:
         schema: str,
         keys: Sequence[str] = (),
         sequence: str | None = None,
-        snapshot_every: int = 16,
+        bucket_by: Sequence[str] = (),
+        merge_every: int = 8,
     ):
         self.folder = folder
         self.keys = list(keys)
         self.sequence = sequence
-        self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by)
+        self.merge_every = merge_every
         self._schema = StructType.fromDDL(f"{schema}, _deleted boolean, _version bigint")
         self.columns = self._schema.fieldNames()[:-2]
 
     def versions(self) -> list[int]:
-        """The versions that were written completely, in order."""
-        return sorted(commit.version for commit in self._commits())
+        """All the versions that were written completely, in order."""
+        return sorted({version for version, _ in self._log()})
+
+    def last_version(self, up_to: int | None = None) -> int:
+        """The newest complete version, or the newest that is not above ``up_to``; -1 if none."""
+        return next((version for version, _ in self._log(up_to)), -1)
 
     def read(self, version: int | None = None, scope: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last.
 
-        ``scope`` holds some of the key columns and keeps only the rows that match it. It is
-        applied as the files are scanned, so only those rows are sorted and resolved.
+        ``scope`` holds some of the key columns and keeps only the rows that match it. If it has
+        all of ``bucket_by``, only the files of its own buckets are opened.
         """
-        return _present(self._resolve(self._live_commits(version), scope))
+        count, buckets = self._layout(version)
+        names = list(buckets)
+        if buckets and count > 1 and scope is not None and {*self.bucket_by} <= {*scope.columns}:
+            names = touched_buckets(scope, self.bucket_by, count)
+        paths = [path for name in names for path, _ in buckets.get(name, [])]
+        return _present(self._resolve(paths, scope))
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows``, at most one per key, and return them as read from their files.
@@ -71,18 +77,17 @@ class StoredTable:
             raise InputError(f"Versions count from 0, not from {version}.")
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        written = self._write(rows.withColumn("_version", F.lit(version)), version, "changes")
-        live = self._live_commits(version)
-        if len(live) > self.snapshot_every:
-            current = self._resolve(live)
-            # Under a sequence, a removal must stay on record to beat older changes that come late.
-            kept = current if self.sequence else current.where("NOT _deleted")
-            self._write(kept.hint("rebalance"), version, "snapshot")
-        return _present(self._resolve([written]))
+        count, buckets = self._layout(version - 1)
+        written = self._write(rows.withColumn("_version", F.lit(version)), count)
+        for name, path in written.items():
+            buckets.setdefault(name, []).append([path, 0])
+        self._merge(buckets, count)
+        self._commit(version, [count, buckets])
+        return _present(self._resolve(list(written.values())))
 
     def replace(self, version: int, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole content of ``scope``; store and return only what differs."""
-        if not self._live_commits(version - 1):
+        if self.last_version(version - 1) < 0:
             return self.upsert(version, rows)
         key, row = F.struct(*self.keys).alias("key"), F.struct(*self.columns)
         before = self.read(version - 1, scope)
@@ -95,38 +100,63 @@ class StoredTable:
         )
         return self.upsert(version, changed.select("row.*", "_deleted"))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
-        target = self.folder / f"{version:019d}-{kind}-{uuid.uuid4().hex}"
-        writer = rows.select(*self._schema.fieldNames()).to(self._schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path)
-        return _Commit(version, kind == "snapshot", target)
-
-    def _commits(self, version: int | None = None) -> Iterator[_Commit]:
-        """One complete folder per version, from ``version`` backwards; a snapshot if it has one."""
-        newest = math.inf if version is None else version
-        for name in filter(None, map(_COMMIT_NAME.fullmatch, reversed(self.folder.names()))):
-            commit = _Commit(int(name[1]), name[2] == "snapshot", self.folder / name[0])
-            if commit.version <= newest and (commit.folder / "_SUCCESS").exists():
-                yield commit
-                newest = commit.version - 1
-
-    def _live_commits(self, version: int | None = None) -> list[_Commit]:
-        """The folders that make up ``version``: back to the latest snapshot."""
-        live = []
-        for commit in self._commits(version):
-            live.append(commit)
-            if commit.is_snapshot:
-                break
-        return live
-
-    def _resolve(self, commits: list[_Commit], scope: DataFrame | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, count: int) -> dict[str, str]:
+        """Write the rows to a new folder and return the path of each bucket in it."""
+        name = uuid.uuid4().hex
+        rows = rows.select(*self._schema.fieldNames()).to(self._schema)
+        buckets = write_buckets(rows, self.bucket_by, count, self.folder / name)
+        return {bucket: f"{name}/{bucket}" for bucket in buckets}
+
+    def _merge(self, buckets: dict[str, list], count: int, generation: int = 0) -> None:
+        run = slice(-self.merge_every, None)
+        full = [generation] * self.merge_every
+        due = {name: own for name, own in buckets.items() if [age for _, age in own[run]] == full}
+        if not due:
+            return
+        rows = self._resolve([path for own in due.values() for path, _ in own[run]])
+        # A removal stays on record while it hides older folders, or can beat a late change.
+        if not self.sequence and all(len(own) == self.merge_every for own in due.values()):
+            rows = rows.where("NOT _deleted")
+        merged = self._write(rows.hint("rebalance"), count)
+        for name, own in due.items():
+            own[run] = [[merged[name], generation + 1]] if name in merged else []
+        self._merge(buckets, count, generation + 1)
+
+    def _commit(self, version: int, layout: list) -> None:
+        digits = f"{version:0{4 * _LOG_LEVELS - 1},d}"
+        entries, draft = self.folder / f"log/{digits.replace(',', '/')}", f"log-{uuid.uuid4().hex}"
+        (self.folder / draft).write_bytes(json.dumps(layout).encode())
+        (self.folder / draft).move_to(entries / f"{len(entries.names()):06d}.json")
+
+    def _layout(self, version: int | None) -> tuple[int, dict[str, list]]:
+        """The number of buckets, and the path and generation of each one's folders, oldest first."""
+        for _, entry in self._log(version):
+            return json.loads(entry.read_bytes())
+        return new_bucket_count(self.folder.spark) if self.bucket_by else 1, {}
+
+    def _log(self, up_to: int | None = None) -> Iterator[tuple[int, Folder]]:
+        """The entries of the log from ``up_to`` backwards, a version's last attempt first."""
+
+        def walk(folder: Folder, levels: int, base: int) -> Iterator[tuple[int, Folder]]:
+            for name in reversed(folder.names()):
+                if not levels:
+                    yield base, folder / name
+                    continue
+                first = base + int(name) * 1000 ** (levels - 1)
+                if up_to is None or first <= up_to:
+                    yield from walk(folder / name, levels - 1, first)
+
+        return walk(self.folder / "log", _LOG_LEVELS, 0)
+
+    def _resolve(self, paths: list[str], scope: DataFrame | None = None) -> DataFrame:
         spark = self.folder.spark
-        if not commits:
+        if not paths:
             return spark.createDataFrame([], self._schema).limit(0)
-        rows = spark.read.schema(self._schema).parquet(*(c.folder.literal for c in commits))
+        folders = ((self.folder / path).literal for path in paths)
+        rows = spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
         if scope is not None:
             rows = join_nulls_equal(rows, scope.distinct(), scope.columns, "left_semi")
-        if len(commits) == 1 or not self.keys:
+        if not self.keys or len({path.partition("/")[2] for path in paths}) == len(paths):
             return rows
         order = [self.sequence, "_version"] if self.sequence else ["_version"]
         newer = F.lead("_version").over(Window.partitionBy(*self.keys).orderBy(*order))

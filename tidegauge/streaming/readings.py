@@ -28,7 +28,9 @@ class _SeriesJob(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
         self.points = PointStore(self.folder / "points")
-        self.results = StoredTable(self.folder / self.name, self.schema, self.keys)
+        self.results = StoredTable(
+            self.folder / self.name, self.schema, self.keys, bucket_by=["series_id"]
+        )
 
     @abstractmethod
     def evaluate(self, points: DataFrame) -> DataFrame:

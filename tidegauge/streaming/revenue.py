@@ -48,10 +48,16 @@ class ChurnedRevenue(StreamJob):
     def __init__(self, subscriptions: DataFrame, state_dir: str | None = None):
         super().__init__(subscriptions.sparkSession, state_dir)
         changes = ledger.subscription_ledger(subscriptions).where("cents_change != 0")
-        columns = F.col("account_id").alias("owner"), month_date("period").alias("since")
-        self.revenue = materialize(changes.select(*columns, "cents_change"), "revenue-changes")
+        self.revenue = StoredTable(
+            self.folder / "revenue",
+            "account_id string, since date, cents_change bigint",
+            bucket_by=["account_id"],
+        )
+        self.revenue.upsert(0, changes.withColumn("since", month_date("period")))
         self.hits = StoredTable(
-            self.folder / "hits", f"account_id string, month date, {self._TOTALS}"
+            self.folder / "hits",
+            f"account_id string, month date, {self._TOTALS}",
+            bucket_by=["account_id"],
         )
         self.months = StoredTable(self.folder / "months", f"month date, {self._TOTALS}", ["month"])
 
@@ -64,18 +70,19 @@ class ChurnedRevenue(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["account_id", "month"]
-        seen = self.hits.read(batch_id - 1).where("churned_accounts = 1")
+        counts = batch.groupBy("account_id", "month").agg(
+            F.expr("count(*) AS event_count"),
+            F.expr("sum(zeroifnull(refund_amount_usd)) AS refunds"),
+        )
+        counts = materialize(counts, "churn-batch", self.folder.path)
+        key, touched = ["account_id", "month"], counts.select("account_id")
+        seen = self.hits.read(batch_id - 1, touched).where("churned_accounts = 1")
+        revenue = self.revenue.read(scope=touched).withColumnRenamed("account_id", "owner")
         was_running = F.expr("owner = account_id AND since < month AND churned_accounts = 1")
         hits = (
-            batch.groupBy(*key)
-            .agg(
-                F.expr("count(*) AS event_count"),
-                F.expr("sum(zeroifnull(refund_amount_usd)) AS refunds"),
-            )
-            .join(seen.selectExpr(*key, "0L AS churned_accounts"), key, "left")
+            counts.join(seen.selectExpr(*key, "0L AS churned_accounts"), key, "left")
             .fillna({"churned_accounts": 1})
-            .join(self.revenue, was_running, "left")
+            .join(revenue, was_running, "left")
             .groupBy(*key, "event_count", "churned_accounts", "refunds")
             .agg(from_cents(F.expr("sum(zeroifnull(cents_change))")).alias("exposed_mrr"))
         )
@@ -98,10 +105,13 @@ class CancellationMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
-        self.subscriptions = StoredTable(self.folder / "subscriptions", SUBSCRIPTION_SCHEMA)
+        self.subscriptions = StoredTable(
+            self.folder / "subscriptions", SUBSCRIPTION_SCHEMA, bucket_by=["subscription_id"]
+        )
         self.cancellations = StoredTable(
             self.folder / "cancellations",
             "cancellation_id bigint, subscription_id string, churn_date date",
+            bucket_by=["subscription_id"],
         )
         self.matches = StoredTable(
             self.folder / "matches",
@@ -118,13 +128,14 @@ class CancellationMatch(StreamJob):
         return as_subscriptions(subscriptions).unionByName(keyed, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.cancellations.read(batch_id - 1)
+        earlier = self.cancellations.read(batch_id - 1, scope=batch.select("subscription_id"))
         is_cancellation = F.col("cancellation_id").isNotNull()
         arrived = batch.where(is_cancellation).select(*earlier.columns).distinct()
         unseen = arrived.join(earlier.select("cancellation_id"), "cancellation_id", "left_anti")
         new_cancellations = self.cancellations.upsert(batch_id, unseen)
         new_subscriptions = self.subscriptions.upsert(batch_id, batch.where(~is_cancellation))
-        pairs = new_cancellations.join(self.subscriptions.read(batch_id), "subscription_id")
+        cancelled = self.subscriptions.read(batch_id, new_cancellations.select("subscription_id"))
+        pairs = new_cancellations.join(cancelled, "subscription_id")
         pairs = pairs.unionByName(earlier.join(new_subscriptions, "subscription_id"))
         months = {
             "start_month": month_start("start_date"),

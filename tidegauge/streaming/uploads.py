@@ -23,6 +23,7 @@ class UploadIngest(StreamJob):
             self.folder / "choices",
             "folder string, stem string, file_id bigint, file_name string",
             keys=_FILE,
+            bucket_by=["folder"],
         )
         self.records = StoredTable(
             self.folder / "records",
@@ -30,6 +31,7 @@ class UploadIngest(StreamJob):
                 account_id string, start_date date, end_date date, churn_date date, mrr {MONEY},
                 bad_date boolean, churn_key string""",
             keys=[*_FILE, "record_no"],
+            bucket_by=["folder"],
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +44,6 @@ class UploadIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """Each chosen file with the number of its stored ``records``."""
-        version = max(self.records.versions(), default=-1)
+        version = self.records.last_version()
         counts = self.records.read(version).groupBy(*_FILE).agg(F.count("*").alias("records"))
         return self.choices.read(version).join(counts, _FILE, "left").fillna({"records": 0})
