@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, day, frame, run_sql
 from tidegauge.errors import InputError
+from tidegauge.folders import Folder
 from tidegauge.functions import csv_text
 from tidegauge.plans import sql
 from tidegauge.plans.uploads import export_folder_validation
 from tidegauge.sources import csv_folder, roles, uploads
+from tidegauge.sources.csv_records import read_records
 
 
 def _parsed(spark, texts):
@@ -84,10 +87,70 @@ def test_the_first_matching_file_is_read_whatever_its_name_and_headers(spark, tm
 
 def test_exports_may_use_another_separator(spark, tmp_path):
     (tmp_path / "churn.csv").write_text('\nAccount;"Churn\ndate"\na,b;2024-01-02\n')
-    export = csv_folder.read_export(spark, str(tmp_path), "churn", {"sep": ";"})
+    export = csv_folder.read_export(spark, str(tmp_path), "churn", csv_folder.Dialect(";"))
     assert [tuple(row) for row in roles.as_churn(export).collect()] == [("a,b", day("2024-01-02"))]
 
 
+def _read(spark, folder, stem="churn"):
+    return Counter(map(tuple, csv_folder.read_export(spark, str(folder), stem).collect()))
+
+
+@pytest.mark.parametrize("split_bytes", [700, 9_000])
+def test_one_file_is_read_in_splits_whatever_its_quotes_and_line_ends(
+    spark, settings, tmp_path, split_bytes
+):
+    chance = random.Random(split_bytes)
+    values = ["a", "", '5" disk', '"a,b"', '"x\ny"', '"\r\n\n"', '"""\n"",\n"', '"\n,"', '"é\n"z"']
+    lines = [f"{n}," + ",".join(chance.choices(values, k=2)) for n in range(900)]
+    lines[400] = '400,"' + "no,record,here\n" * 200 + '",over several borders'
+    lines += [f"{n},plain,lines" for n in range(1200)]
+    text = "id,a,b\r\n" + "".join(line + chance.choice(["\n", "\r\n", "\n\n"]) for line in lines)
+    text += 'last,"never\nclosed'
+    (tmp_path / "churn.csv").write_text(text, newline="")
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+
+    records = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+    padded = (tuple(value or None for value in [*record, ""][:3]) for record in records)
+    assert _read(spark, tmp_path) == Counter(padded)
+    _, body = read_records(Folder(spark, str(tmp_path / "churn.csv")))
+    assert body.select("place.split").distinct().count() >= 0.8 * len(text) // split_bytes
+
+
+def test_a_header_may_come_late_and_span_many_lines(spark, settings, tmp_path):
+    header = 'account,"churn' + "\n" * 300 + 'date"'
+    (tmp_path / "churn.csv").write_text("\n" * 500 + header + "\na,2024-01-02\n")
+    settings({"spark.sql.files.maxPartitionBytes": 128})
+    export = csv_folder.read_export(spark, str(tmp_path), "churn")
+    assert [row.asDict() for row in export.collect()] == [{"account": "a", "churn_date": "2024-01-02"}]
+
+
+def test_the_parts_of_an_export_must_agree_in_their_headers(spark, tmp_path):
+    parts = tmp_path / "churn.csv"
+    parts.mkdir()
+    (parts / "1.csv").write_text("account,date\na,2024-01-02\n")
+    (parts / "2.csv").write_text('"Account",Date\nb,2024-01-03\n')
+    (parts / "3.csv").write_text("")
+    assert _read(spark, tmp_path) == {("a", "2024-01-02"): 1, ("b", "2024-01-03"): 1}
+    (parts / "3.csv").write_text("date,account\n2024-01-04,c\n")
+    with pytest.raises(InputError, match="different headers: account, date and date, account"):
+        _read(spark, tmp_path)
+
+
+def test_missing_words_are_missing_dates_but_stay_ids(spark):
+    dates = dict.fromkeys(["N/A", "NULL", "NaN", " "])
+    dates |= dict.fromkeys(["15-Mar-2024", "20240315", "2024-3-15T08:00:00Z"], day("2024-03-15"))
+    export = frame(spark, "account string, date string", [(text, text) for text in dates])
+    assert dict(roles.as_churn(export).collect()) == dates
+
+
+@pytest.mark.parametrize("text", ["45366", "202403", "2024", "12024-03-15", "2024-02-30"])
+def test_a_bare_number_is_no_date(spark, tmp_path, text):
+    (tmp_path / "churn.csv").write_text(f"account,date\na,{text}\n")
+    churn = roles.as_churn(csv_folder.read_export(spark, str(tmp_path), "churn"))
+    with pytest.raises(InputError, match=f"Unreadable date '{text}'"), csv_folder.plain_date_errors():
+        churn.collect()
+
+
 def test_a_subscription_key_wins_over_an_account_key(spark):
     export = frame(spark, "customer_id string, sub_id string, date date", [("a", "s", None)])
     assert roles.as_churn(export).columns == ["subscription_id", "churn_date"]
@@ -106,7 +169,7 @@ def test_folder_status_matches_its_definition(spark, sample_data, awkward_dir, t
     for number, data_dir in enumerate([awkward_dir, str(sample_data / "sf0.01")]):
         status = export_folder_validation(spark, data_dir, str(tmp_path / str(number)))
         assert_same_table(status.drop("detail"), run_sql(data_dir, sql.definition("folder_status")))
-        quarantine = spark.read.parquet(str(tmp_path / str(number) / "quarantine"))
+        quarantine = spark.read.parquet(str(tmp_path / str(number) / "quarantine")).drop("bucket")
         assert_same_table(quarantine, status.where("status != 'ok'"))
         lacking = quarantine.where("status = 'missing_column'").collect()
         assert lacking and all("tried" in row.detail for row in lacking)

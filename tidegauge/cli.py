@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tidegauge import catalog
 from tidegauge.errors import InputError
 from tidegauge.jobs import csv_reports, upload_run
+from tidegauge.operators.views import check_views
 from tidegauge.plans import all_queries
 from tidegauge.session import build_session
 from tidegauge.sinks.outputs import Output
@@ -60,11 +61,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     scenarios = args.scenario or catalog.STANDARD_SCENARIOS
-    if len({scenario.name for scenario in scenarios}) < len(scenarios):
-        raise InputError("Each scenario needs a label of its own.")
-    if args.periods is not None and args.periods < 1:
-        raise InputError("A board must show at least one period.")
-    events = read_known_events(spark, args.input_dir)
+    check_views(scenarios, 1 if args.periods is None else args.periods)
+    events = read_known_events(spark, args.input_dir, work_dir=args.output_dir)
     dashboard = csv_reports.run_dashboard(
         spark, args.input_dir, args.output_dir, args.window, args.gross_margin, scenarios
     )
@@ -75,6 +73,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         print(row.range_text)
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    scenarios = args.scenario or catalog.STANDARD_SCENARIOS
+    csv_reports.run_board_views(
+        spark, args.input_dir, args.output_dir, scenarios, args.periods, args.gross_margin
+    )
+
+
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.input_dir:
         uploads = read_upload_tree(spark, args.input_dir)
@@ -109,12 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--output-dir", required=True, help="folder for the job's tables")
     writing.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    banding = argparse.ArgumentParser(add_help=False, parents=[writing])
-    banding.add_argument(
-        "--window", type=int, default=catalog.DEFAULT_WINDOW, help="months in the rolling window"
+    measuring = argparse.ArgumentParser(add_help=False, parents=[writing])
+    measuring.add_argument(
+        "--gross-margin", type=float, default=catalog.GROSS_MARGIN, help="for lifetime value"
     )
+    banding = argparse.ArgumentParser(add_help=False, parents=[measuring])
     banding.add_argument(
-        "--gross-margin", type=float, default=catalog.GROSS_MARGIN, help="for lifetime value"
+        "--window", type=int, default=catalog.DEFAULT_WINDOW, help="months in the rolling window"
     )
     judging = argparse.ArgumentParser(add_help=False, parents=[banding])
     judging.add_argument("--k", type=_positive, default=catalog.BOARD_K, help="board multiplier")
@@ -135,6 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     board.add_argument("--scenario", type=_scenario, action="append", metavar="LABEL=K")
     board.set_defaults(run=_dashboard)
 
+    views = commands.add_parser("views", parents=[measuring], help="summarise every view of a board")
+    views.add_argument("--input-dir", required=True, help=exports_help)
+    views.add_argument(
+        "--periods", type=int, default=catalog.DEFAULT_CUSTOM_PERIODS, help="months of a custom view"
+    )
+    views.add_argument("--scenario", type=_scenario, action="append", metavar="LABEL=K")
+    views.set_defaults(run=_views)
+
     uploads = commands.add_parser("uploads", parents=[judging], help="build many companies' boards")
     source = uploads.add_mutually_exclusive_group(required=True)
     source.add_argument("--input-dir", help="folder with one folder of CSV files per company")

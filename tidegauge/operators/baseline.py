@@ -88,24 +88,28 @@ def baseline_warmup(points: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def baseline_stretches(compared: DataFrame, timeline: Timeline) -> DataFrame:
-    """One row per two neighbouring points that both have a shift; zero is not favourable."""
-    ordered = timeline.ordered()
-    mean_of_pair = {
-        name: (F.col(name) + F.lag(name).over(ordered)) / 2
+def with_mean_shift(compared: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add ``mean_shift`` over each point and the one before, and ``favourable``; zero is not."""
+    recent, before = (
+        (F.col(name) + F.lag(name).over(timeline.ordered())) / 2
         for name in ("recent_average", "baseline_average")
-    }
+    )
+    shifts = compared.withColumn("mean_shift", difference(recent, before))
+    return shifts.withColumn("favourable", improvement("mean_shift", "direction") > 0)
+
+
+def baseline_stretches(compared: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row per two neighbouring points that both have a shift."""
     return (
-        compared.withColumns({"from_period": F.lag(timeline.period).over(ordered), **mean_of_pair})
-        .withColumn("mean_shift", difference("recent_average", "baseline_average"))
-        .where("mean_shift IS NOT NULL")
+        with_mean_shift(compared, timeline)
         .select(
             *timeline.keys,
-            "from_period",
+            F.lag(timeline.period).over(timeline.ordered()).alias("from_period"),
             F.col(timeline.period).alias("to_period"),
             "mean_shift",
-            (improvement("mean_shift", "direction") > 0).alias("favourable"),
+            "favourable",
         )
+        .where("mean_shift IS NOT NULL")
     )
 
 

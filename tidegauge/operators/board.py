@@ -27,14 +27,18 @@ def with_yearly_bands(
 
 
 def detail(
-    points: DataFrame, timeline: Timeline, k: float = BOARD_K, window: int | None = None
+    points: DataFrame,
+    timeline: Timeline,
+    k: float | Column = BOARD_K,
+    window: int | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Every visible point with its bands, momentum and baseline comparison.
 
     Momentum and baseline skip the points without a value. Those are set apart as a series of
     their own, where everything comes out null, which saves joining them back in.
     """
-    banded = with_yearly_bands(_relevant(points, timeline, window), timeline, k, window)
+    banded = with_bands(_relevant(points, timeline, window), timeline, _length(window), k, tolerance)
     marked = banded.withColumn("has_value", F.col("value").isNotNull())
     observed = timeline.split_by("has_value")
     compared = baseline.with_baseline(momentum.with_momentum(marked, observed), observed)
@@ -48,12 +52,17 @@ def with_history(points: DataFrame, timeline: Timeline, window: int | None = Non
 
 
 def latest_verdicts(
-    history: DataFrame, timeline: Timeline, k: float | Column = BOARD_K, tolerance: float = 0.0
+    history: DataFrame,
+    timeline: Timeline,
+    k: float | Column = BOARD_K,
+    tolerance: float = 0.0,
+    least_change: float = 0.0,
 ) -> DataFrame:
     """Each series' last visible point with a value, and the four signals' tones there.
 
     Bands, the seasonal change and the baseline draw on the whole history. The previous change,
-    the streak and the count of cautions see only what the board shows.
+    the streak and the count of cautions see only what the board shows. A break must exceed
+    ``tolerance``, and a change smaller than ``least_change`` counts as 0.
     """
     at_latest = (timeline.period, "value", "center_band", "spread", "caution", "visible")
     previous, year_ago = "age = 2 AND visible", "age = periods_per_year + 1"
@@ -63,8 +72,8 @@ def latest_verdicts(
         .groupBy(*dict.fromkeys([*timeline.keys, "metric", "direction"]))
         .agg(
             *(F.expr(f"max(`{name}`) FILTER (WHERE age = 1) AS `{name}`") for name in at_latest),
-            momentum.latest_change(previous, tolerance).alias("previous_change"),
-            momentum.latest_change(year_ago, tolerance).alias("seasonal_change"),
+            momentum.latest_change(previous, least_change).alias("previous_change"),
+            momentum.latest_change(year_ago, least_change).alias("seasonal_change"),
             latest_streak().alias("streak"),
             *baseline.latest_baseline(),
             F.expr(f"count(*) {cautioned} AS cautioned_periods"),

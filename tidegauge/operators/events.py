@@ -69,6 +69,13 @@ def with_company_event(table: DataFrame, events: DataFrame) -> DataFrame:
     return with_latest_event(table, Timeline(period="month"), monthly)
 
 
+def with_company_markers(table: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``marker_ids``: the month's events that belong to no board, ascending; null if none."""
+    ids = F.array_join(F.sort_array(F.collect_list("event_id")).cast("array<string>"), ",")
+    own = stored_events(events.where("board_id IS NULL")).withColumnRenamed("event_month", "month")
+    return table.join(own.groupBy("month").agg(ids.alias("marker_ids")), "month", "left")
+
+
 def with_latest_event(points: DataFrame, timeline: Timeline, monthly: DataFrame) -> DataFrame:
     """Add each point's latest event, all null if there is none.
 

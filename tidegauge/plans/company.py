@@ -9,7 +9,7 @@ from tidegauge.catalog import BOARD_K, GROSS_MARGIN
 from tidegauge.folders import materialize
 from tidegauge.functions.columns import lookup
 from tidegauge.functions.verdicts import range_tone
-from tidegauge.operators import breakdowns, company, kpis, lifecycle, narratives
+from tidegauge.operators import breakdowns, company, kpis, lifecycle, narratives, views
 from tidegauge.operators.bands import BAND_COLUMNS, TIE_TOLERANCE, with_bands
 from tidegauge.operators.points import unpivot_metrics
 from tidegauge.operators.timeline import Timeline
@@ -118,6 +118,19 @@ def company_board_detail(
     return company.detail(table, known_events, shown_periods=shown_periods)
 
 
+def company_chart_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scenarios: Sequence[catalog.Scenario] = catalog.STANDARD_SCENARIOS,
+    custom_periods: int = catalog.DEFAULT_CUSTOM_PERIODS,
+) -> DataFrame:
+    """Write all that the charts draw, under every scenario, frequency and period choice."""
+    tables = Tables(spark, data_dir)
+    rows = views.chart_views(_metric_table(tables), tables["known_events"], scenarios, custom_periods)
+    return Output(spark, output_dir).publish("chart_views", rows)
+
+
 def segment_monthly_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -45,8 +45,22 @@ SUBSCRIPTION_SCHEMA = (
 
 UNREADABLE_DATE = "Unreadable date"
 
+# What spreadsheets and data tools write for a missing value; compared in lower case.
+MISSING_WORDS = ("", "n/a", "#n/a", "na", "<na>", "nan", "nat", "none", "null")
+
+# A cast would also take a bare number, such as a spreadsheet's day serial, for a year.
+_ISO_DATE = r"\A\d{4}-\d\d?(?:-\d\d?(?:[ T].*)?)?\z"
 # Tried after ISO dates. A slashed date that begins with one or two digits has its month first.
-_OTHER_DATE_FORMATS = ("yyyy/M/d", "M/d/yyyy", "MMM d, yyyy", "MMMM d, yyyy", "d MMM yyyy")
+_OTHER_DATE_FORMATS = (
+    "yyyy/M/d",
+    "M/d/yyyy",
+    "yyyyMMdd",
+    "MMM d, yyyy",
+    "MMMM d, yyyy",
+    "d MMM yyyy",
+    "d MMMM yyyy",
+    "d-MMM-yyyy",
+)
 _TIME_OF_DAY = r"[ T]\d{1,2}:\d\d.*"
 
 
@@ -110,11 +124,12 @@ def _resolve(export: DataFrame, stem: str) -> tuple[DataFrame, dict[str, str]]:
 
 
 def _date(export: DataFrame, name: str) -> Column:
-    """The column as dates. Blank text is null; other text that is no date stops the job."""
+    """The column as dates. The ``MISSING_WORDS`` are null; other text must be a date."""
     if not isinstance(export.schema[name].dataType, StringType):
         return F.to_date(name)
     text = F.trim(name)
     day = F.regexp_replace(text, _TIME_OF_DAY, "")
     attempts = [F.try_to_date(day, date_format) for date_format in _OTHER_DATE_FORMATS]
     stop = F.raise_error(F.format_string(f"{UNREADABLE_DATE} '%s' in column {name}.", text))
-    return F.when(text != "", F.coalesce(text.try_cast("date"), *attempts, stop))
+    iso = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(~F.lower(text).isin(*MISSING_WORDS), F.coalesce(iso, *attempts, stop))
