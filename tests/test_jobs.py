@@ -117,13 +117,54 @@ def test_an_upload_run_replaces_only_the_folders_it_was_given(spark, tmp_path):
         return dict(table.groupBy("folder").count().collect()), dict(failed.collect())
 
     short = "id,account,start_date,price\ns,a,2024-01-01,1\n"
-    absurd = short + "s,a,2024-01-01,9999999999999999\n" * 20
-    first = publish(kept=SUBSCRIPTIONS, shrunk=SUBSCRIPTIONS, spoiled=short, mended=absurd)
-    assert first == ({"kept": 20, "shrunk": 20, "spoiled": 1}, {"mended": "too_large"})
+    undated = short.replace("2024-01-01", "soon")
+    first = publish(kept=SUBSCRIPTIONS, shrunk=SUBSCRIPTIONS, spoiled=short, mended=undated)
+    assert first == ({"kept": 20, "shrunk": 20, "spoiled": 1}, {"mended": "bad_date"})
     second = publish(shrunk=short, spoiled="", mended=short)
     assert second == ({"kept": 20, "shrunk": 1, "mended": 1}, {"spoiled": "missing_column"})
 
 
+def test_no_amount_drops_a_folder_or_harms_another(spark, tmp_path):
+    # The long numbers are made up for the test.
+    header = "id,account,start_date,price\n"
+    companies = {
+        "stray": ("s,a,2024-01-01,49\nt,a,,4111111111111111\n", "account,date\n"),
+        "fanned": ("s,a,2024-01-01,500000000000000\n", "account,date\n" + "a,2024-02-01\n" * 2),
+        "absurd": ("s,a,2024-01-01,9999999999999999\n" * 99, "sub_id,date\n" + "s,2024-02-01\n" * 99),
+    }
+    files = [(name, "subscriptions.csv", header + texts[0]) for name, texts in companies.items()]
+    files += [(name, "churn.csv", texts[1]) for name, texts in companies.items()]
+    uploads = frame(spark, SCHEMAS["export_files"], [(n, *f) for n, f in enumerate(files)])
+    table = publish_folder_metrics(uploads, Output(spark, str(tmp_path)))
+    figures = table.orderBy("folder", "month").select("folder", "mrr", "arr", "revenue_churn_rate")
+    assert list(map(tuple, figures.collect())) == [
+        ("absurd", None, None, None),
+        ("absurd", 0, 0, 1),
+        ("fanned", 10**15, None, None),
+        ("fanned", 0, 0, 1),
+        ("stray", 49, 588, None),
+    ]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).isEmpty()
+
+
+def test_views_follow_the_chosen_scenarios_and_periods(run, exports, tmp_path):
+    scenarios = ["--scenario", "Tight=0.1", "--scenario", "Loose=9"]
+    assert run("views", "--input-dir", exports, "--periods", 1, *scenarios) == 0
+    rows = _json_rows(tmp_path / "out" / "board_views")
+    growth = {
+        (row["scenario"], row["frequency"], row["period_choice"]): row
+        for row in rows
+        if row["metric"] == "mrr_growth_rate"
+    }
+    assert len(rows) == 2 * 4 * 3 * 5
+    assert growth["tight", "monthly", "all"]["signal"] == "above_band"
+    assert growth["loose", "monthly", "all"]["signal"] == "normal"
+    assert growth["tight", "weekly", "all"]["signal"] == "warming_up"
+    only_month = growth["tight", "monthly", "custom"]
+    assert (only_month["streak"], only_month["previous_change"]) == (1, None)
+    assert only_month["baseline_code"] == "higher" and "doing more" in only_month["baseline_text"]
+
+
 def test_segments_can_be_any_columns_of_the_accounts(spark, awkward_dir):
     table = company.segment_monthly_metrics(spark, awkward_dir, segment_by=["referral_source"])
     assert table.columns == ["referral_source", *kpis.METRIC_TYPES]

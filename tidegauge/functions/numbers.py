@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
-MONEY_LIMIT = 10**16
+
+# Types for whole cents. The wide one holds any amount times any number of rows that a file can have.
+CENTS = "bigint"
+WIDE_CENTS = "decimal(38,0)"
 
 # Relative error that a short average of doubles can carry: about nine units in the last place.
 FLOAT_NOISE = 2e-15
@@ -34,14 +37,14 @@ def read_amount(text: ColumnOrName) -> Column:
     return F.coalesce(read_number(text, MONEY), F.expr(f"CAST(0 AS {MONEY})"))
 
 
-def to_cents(amount: ColumnOrName) -> Column:
+def to_cents(amount: ColumnOrName, cents_type: str = CENTS) -> Column:
     """Money as whole cents, which add up as exactly as decimals and much faster."""
-    return (as_column(amount) * 100).cast("bigint")
+    return (as_column(amount) * 100).cast(cents_type)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
-    """Whole cents as money."""
-    return (as_column(cents) * F.expr("0.01BD")).cast(MONEY)
+    """Whole cents as money; null if that has too few digits for them."""
+    return (as_column(cents) * F.expr("0.01BD")).try_cast(MONEY)
 
 
 def difference(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -59,7 +59,7 @@ FLOWS = {
     "churned_customers": "count_if(account_id IS NOT NULL AND stopped > 0)",
 }
 
-ARPU = "cents / nullif(100 * active_customers, 0) AS arpu"
+ARPU = "double(cents) / nullif(100 * active_customers, 0) AS arpu"
 
 
 def period_flows(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -92,8 +92,8 @@ def period_totals(flows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             "new_customers - churned_customers AS net_customer_adds",
             ARPU,
             "churned_customers / nullif(starting_customers, 0) AS customer_churn_rate",
-            "churned_cents / nullif(starting_cents, 0) AS revenue_churn_rate",
-            "cents / nullif(starting_cents, 0) - 1 AS mrr_growth_rate",
+            "double(churned_cents) / nullif(starting_cents, 0) AS revenue_churn_rate",
+            "double(cents) / nullif(starting_cents, 0) - 1 AS mrr_growth_rate",
             "active_customers / nullif(starting_customers, 0) - 1 AS active_customer_growth_rate",
         )
         .withColumns(
@@ -114,6 +114,7 @@ def metrics_from_flows(
     recent = timeline.trailing(SMOOTHING_MONTHS)
     smoothed = "customer_churn_rate_smoothed_6p"
     enough_months = F.count("customer_churn_rate").over(recent) >= MIN_SMOOTHING_MONTHS
+    starting_mrr = F.col("starting_cents") / 100
 
     def lifetime_value(churn_rate: str) -> Column:
         return F.col("arpu") * gross_margin / F.nullifzero(churn_rate)
@@ -125,7 +126,7 @@ def metrics_from_flows(
                 "previous_arpu": F.lag("arpu").over(timeline.ordered()),
                 smoothed: F.when(enough_months, F.avg("customer_churn_rate").over(recent)),
                 "customer_churn_caution": thin_customer_base("starting_customers"),
-                "revenue_churn_caution": thin_revenue_base("starting_mrr", "revenue_churn_rate"),
+                "revenue_churn_caution": thin_revenue_base(starting_mrr, "revenue_churn_rate"),
             }
         )
         .withColumns(

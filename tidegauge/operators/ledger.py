@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import quoted, sums
 from tidegauge.functions.dates import month_number, period_number
-from tidegauge.functions.numbers import to_cents
+from tidegauge.functions.numbers import CENTS, to_cents
 from tidegauge.operators.timeline import Timeline
 
 ACCOUNTS = Timeline(("account_id",))
@@ -39,13 +39,15 @@ _ENTRY = {
 MEASURES = tuple(_ENTRY)
 
 
-def subscription_spans(subscriptions: DataFrame, frequency: str = "monthly") -> DataFrame:
+def subscription_spans(
+    subscriptions: DataFrame, frequency: str = "monthly", cents_type: str = CENTS
+) -> DataFrame:
     """Standard subscriptions as spans that run from their start date to their end date."""
     return subscriptions.withColumns(
         {
             "start": period_number("start_date", frequency),
             "stop": period_number("end_date", frequency),
-            "cents": to_cents("mrr"),
+            "cents": to_cents("mrr", cents_type),
             "copies": F.expr("1L"),
         }
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_number, month_start
+from tidegauge.functions.numbers import CENTS
 from tidegauge.operators import ledger
 from tidegauge.operators.joins import join_nulls_equal
 
@@ -62,9 +63,10 @@ def matched_ledger(
     by_subscription: DataFrame | None,
     by_account: DataFrame | None,
     keys: Sequence[str] = (),
+    cents_type: str = CENTS,
 ) -> DataFrame:
     """The monthly ledger of companies told apart by ``keys``, each with one kind of churn."""
-    spans = ledger.subscription_spans(subscriptions)
+    spans = ledger.subscription_spans(subscriptions, cents_type=cents_type)
     if by_subscription is not None:
         spans = _stop_at_cancellations(spans, by_subscription, [*keys, "subscription_id"])
     entries = ledger.span_entries(spans, keys)

@@ -1,4 +1,4 @@
-"""Top-k lists over groups of any size."""
+"""Top-k lists and full rankings over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 1024
+# Scores are counted in cells that are this many to a factor of e.
+CELLS = 1024
 
 
 def top_with_total(
@@ -38,3 +40,35 @@ def top_with_total(
         .where(F.col("place") <= places)
         .drop("_slice")
     )
+
+
+def with_places(rows: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
+    """Add the group's size as ``peers``, and ``place``: 1 plus the rows with a clearly higher ``score``.
+
+    No task sees a whole group. Each distinct score leaves its count at its own level and asks for the
+    count above its level plus ``tolerance``. Counts are summed within narrow cells of levels, and
+    only the cells' totals meet. Group columns and scores must not be null.
+    """
+    marks = (
+        rows.groupBy(*group, "score")
+        .count()
+        .withColumn("asks", F.explode(F.lit([False, True])))
+        .withColumn("level", F.col("score") + F.col("asks").cast("int") * tolerance)
+        .withColumn("count", F.expr("IF(asks, 0, count)"))
+        .withColumn("cell", F.expr(f"floor(signum(level) * log1p(abs(level) * 1e6) * {CELLS})"))
+    )
+    downwards = Window.partitionBy(*group).orderBy(F.desc("cell"))
+    cells = marks.groupBy(*group, "cell").agg(F.sum("count").alias("count"))
+    cells = cells.select(
+        *group,
+        "cell",
+        F.sum("count").over(Window.partitionBy(*group)).alias("peers"),
+        (F.sum("count").over(downwards) - F.col("count")).alias("above"),
+    )
+    in_cell = Window.partitionBy(*group, "cell").orderBy(F.desc("level"), F.desc("asks"))
+    places = (
+        marks.join(cells, [*group, "cell"])
+        .withColumn("place", 1 + F.col("above") + F.sum("count").over(in_cell))
+        .where("asks")
+    )
+    return rows.join(places.select(*group, "score", "peers", "place"), [*group, "score"])

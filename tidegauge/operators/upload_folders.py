@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import GROSS_MARGIN
-from tidegauge.functions.numbers import MONEY_LIMIT
+from tidegauge.functions.numbers import WIDE_CENTS
+from tidegauge.functions.verdicts import improvement
 from tidegauge.operators import kpis
+from tidegauge.operators.bands import TIE_TOLERANCE
 from tidegauge.operators.ledger import account_levels
 from tidegauge.operators.lifecycle import matched_ledger
+from tidegauge.operators.points import metric_points
+from tidegauge.operators.ranking import with_places
+from tidegauge.operators.timeline import Timeline
 from tidegauge.sources.roles import REQUIRED_ROLES, STEMS, missing_role_message
 
+_SIZE_BAND = "CASE WHEN size < 20 THEN 'small' WHEN size < 200 THEN 'medium' ELSE 'large' END"
+
 
 def folder_status(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per folder its ``status``, ok or the gravest fault, and a ``detail`` message.
@@ -34,7 +41,11 @@ def folder_status(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
 def folder_metrics(
     parsed: DataFrame, failed: DataFrame, gross_margin: float = GROSS_MARGIN
 ) -> DataFrame:
-    """The monthly metric table of every folder that is not among the ``failed`` ones."""
+    """The monthly metric table of every folder that is not among the ``failed`` ones.
+
+    No amount can overflow a sum and so stop the other folders. Only a money cell that is too large
+    for its column is null.
+    """
     keys = ["folder"]
     records = parsed.where("record_no > 0")
     ledger = matched_ledger(
@@ -42,11 +53,34 @@ def folder_metrics(
         by_subscription=records.where("churn_key = 'subscription'"),
         by_account=records.where("churn_key = 'account'"),
         keys=keys,
+        cents_type=WIDE_CENTS,
     )
     flows = kpis.period_flows(account_levels(ledger, keys), keys)
     return kpis.metrics_from_flows(flows, keys, gross_margin)
 
 
+def peer_ranks(table: DataFrame) -> DataFrame:
+    """Each folder's latest figure of each main metric, ranked among the folders of its size."""
+    size = F.last("starting_customers").over(Timeline(("folder",), "month").whole())
+    latest = (
+        metric_points(table.withColumn("size", size))
+        .where("value IS NOT NULL")
+        .groupBy("folder", "metric", "direction", F.expr(_SIZE_BAND).alias("size_band"))
+        .agg(F.max("month").alias("month"), F.max_by("value", "month").alias("value"))
+        .withColumn("score", improvement("value", "direction"))
+    )
+    return with_places(latest, ["metric", "size_band"], TIE_TOLERANCE).selectExpr(
+        "folder",
+        "metric",
+        "month",
+        "value",
+        "size_band",
+        "peers",
+        "place",
+        "try_divide(peers - place, peers - 1) AS percentile",
+    )
+
+
 def _checks() -> Iterator[tuple[str, str, str]]:
     """Status, test and message, the last two as SQL over a folder's rows; gravest first."""
     for stem in STEMS:
@@ -63,5 +97,4 @@ def _checks() -> Iterator[tuple[str, str, str]]:
         message = f"format_string('Record %d of the {stem} file has an unreadable date.', {record})"
         yield "bad_date", f"{record} IS NOT NULL", message
     yield "no_start", "count(start_date) = 0", "'No subscription has a start date.'"
-    yield "too_large", f"12 * sum(abs(mrr)) >= {MONEY_LIMIT}", "'The amounts are too large to add.'"
     yield "ok", "true", "'Both files are usable.'"

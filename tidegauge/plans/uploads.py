@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.catalog import BOARD_K, DEFAULT_WINDOW, GROSS_MARGIN
 from tidegauge.jobs import upload_run
+from tidegauge.operators.upload_folders import peer_ranks
 from tidegauge.sinks.outputs import Output
 from tidegauge.sources import uploads
 from tidegauge.sources.tables import Tables
@@ -71,5 +72,13 @@ def export_folder_boards(
     return upload_run.publish_folder_boards(files, output, window, k, gross_margin)
 
 
+def export_folder_peer_ranks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write how each company's latest growth and churn rank among the companies of its size."""
+    files, output = _uploads(spark, data_dir), Output(spark, output_dir)
+    return output.publish("peer_ranks", peer_ranks(upload_run.publish_folder_metrics(files, output)))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["export_files"]
