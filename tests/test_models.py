@@ -4,17 +4,19 @@ import datetime as dt
 import json
 import math
 import random
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import assert_same_table, frame, month, run_sql
 from tidegauge.models import churn_risk, lifetime_value, seasonality, workload
 from tidegauge.operators.narratives import TEXT_COLUMNS
 from tidegauge.operators.points import SERIES
 from tidegauge.plans import boards, company, customers, operations, predictions, sql
+from tidegauge.sources.roles import SUBSCRIPTION_SCHEMA
 from tidegauge.sources.tables import SCHEMAS, Tables
 
 
@@ -98,12 +100,26 @@ def test_every_long_enough_series_is_fitted(spark, awkward_dir):
     assert fitted == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
-def test_lifetime_value_is_the_same_by_joins_as_in_memory(spark, awkward_dir):
-    subscriptions = Tables(spark, awkward_dir).subscriptions("plan_tier")
-    assert_same_table(
-        lifetime_value.lifetime_value(subscriptions, horizon=6, max_local_moves=2),
-        lifetime_value.lifetime_value(subscriptions, horizon=6),
+def test_lifetime_value_of_a_chain_worked_by_hand(spark):
+    # Basic pays 10, stays with chance 1/2 and else turns Pro. Pro pays 50 and stays with chance 39/40.
+    subscriptions = frame(
+        spark,
+        f"{SUBSCRIPTION_SCHEMA}, plan_tier string",
+        [("s1", "a", month(0), month(2), 10, "Basic"), ("s2", "a", month(2), month(42), 50, "Pro")],
     )
+    basic_months, pro_months = ((1 - stay**60) / (1 - stay) for stay in (1 / 2, 39 / 40))
+    later_pro_months = (1 / 2) * (pro_months - basic_months) / (39 / 40 - 1 / 2)
+    values = dict(lifetime_value.lifetime_value(subscriptions).select("plan", "ltv").collect())
+    assert values == pytest.approx(
+        {"basic": 0.8 * (10 * basic_months + 50 * later_pro_months), "pro": 0.8 * 50 * pro_months}
+    )
+
+
+def test_the_number_of_training_snapshots_is_a_choice(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    history = churn_risk.History(*(tables[name] for name in churn_risk.History._fields))
+    snapshots = churn_risk.account_snapshots(history, dt.date(2025, 7, 1), earlier_days=3)
+    assert snapshots.select("as_of").distinct().count() == 4
 
 
 def test_churn_prediction_ranks_held_out_churners_higher(spark, sample_data, tmp_path):
@@ -186,6 +202,23 @@ def test_the_ticket_forecast_ignores_incidents_and_the_future(spark):
         assert row.actual == (row.priority == "urgent" and row.day == first_day)
 
 
+def test_the_ticket_forecast_counts_old_tickets_for_less(spark):
+    first_day = dt.datetime(2025, 10, 1)
+    rows = [
+        {
+            "ticket_id": str(age),
+            "submitted_at": first_day - dt.timedelta(age),
+            "priority": "high" if age > 480 else "low",
+        }
+        for age in range(1, 961)
+    ]
+    tickets = frame(spark, SCHEMAS["support_tickets"], rows)
+    forecasts = workload.forecast_tickets(tickets, first_day.date(), horizon=1)
+    # Four half-lives lie between the two halves of the history.
+    expected = {"low": 16 / 17, "medium": 0, "high": 1 / 17, "urgent": 0}
+    assert dict(forecasts.select("priority", "forecast").collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("query", [boards.board_narratives, company.company_narratives])
 def test_every_sentence_is_complete(spark, awkward_dir, query):
     for row in query(spark, awkward_dir).collect():
@@ -193,3 +226,4 @@ def test_every_sentence_is_complete(spark, awkward_dir, query):
         assert all(texts[:1] if row.value_text == "n/a" else texts[:4])
         for text in filter(None, texts):
             assert text.endswith(".") and not any(gap in text for gap in ("null", "n/a", "{", "$s"))
+            assert "chance" not in text and not re.search(r"\([+-]\$?[0.]+%?\)", text)

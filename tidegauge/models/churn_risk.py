@@ -13,13 +13,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.errors import InputError
 from tidegauge.folders import materialize
 from tidegauge.functions.columns import sums
 from tidegauge.functions.text import category
 from tidegauge.operators.timeline import Timeline
 
 HORIZON_MONTHS = 6
-TRAINING_DAYS = 2
+TRAINING_SNAPSHOTS = 2
 
 # Rates add a little to their divisor, which pulls accounts with a short history to the middle.
 _FEATURES = {
@@ -51,10 +52,10 @@ class History(NamedTuple):
     feature_usage: DataFrame
 
 
-def account_snapshots(history: History, cutoff: dt.date) -> DataFrame:
+def account_snapshots(history: History, cutoff: dt.date, earlier_days: int) -> DataFrame:
     """Per day ``as_of`` and account with a running subscription: its features and ``churned``."""
     days = F.array(
-        *(F.add_months(F.lit(cutoff), -HORIZON_MONTHS * n) for n in range(TRAINING_DAYS + 1))
+        *(F.add_months(F.lit(cutoff), -HORIZON_MONTHS * n) for n in range(earlier_days + 1))
     )
     as_of = F.explode(days).alias("as_of")
     key = ["account_id", "as_of"]
@@ -74,9 +75,21 @@ def account_snapshots(history: History, cutoff: dt.date) -> DataFrame:
     )
 
 
-def predict_churn(history: History, cutoff: dt.date) -> DataFrame:
-    """Each customer at ``cutoff`` with its ``churn_probability`` and whether it ``churned``."""
-    snapshots = materialize(account_snapshots(history, cutoff), "churn-snapshots")
+def predict_churn(
+    history: History,
+    cutoff: dt.date,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Each customer at ``cutoff`` with its ``churn_probability`` and whether it ``churned``.
+
+    ``training_snapshots`` bounds the labelled rows: they are all the customers on that many days,
+    six months apart, before the cutoff. Every snapshot's features draw on the whole history.
+    """
+    if training_snapshots < 1:
+        raise InputError("The model needs at least one training snapshot.")
+    snapshots = account_snapshots(history, cutoff, training_snapshots)
+    snapshots = materialize(snapshots, "churn-snapshots", work_dir)
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*_FEATURES, "hashed"], outputCol="features")
     rows = assembler.transform(hasher.transform(snapshots)).selectExpr("*", "double(churned) label")

@@ -1,7 +1,5 @@
 """Lifetime value per plan, as a Markov chain in which accounts move between plans or leave."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +11,7 @@ from tidegauge.operators import ledger
 from tidegauge.operators.ledger import ACCOUNTS
 
 HORIZON_MONTHS = 60
-
-# A chain with at most this many moves is stepped in memory; a larger one by joins.
-MAX_LOCAL_MOVES = 10_000
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 10
 
 
 def plan_moves(subscriptions: DataFrame) -> DataFrame:
@@ -66,7 +61,6 @@ def lifetime_value(
     subscriptions: DataFrame,
     gross_margin: float = GROSS_MARGIN,
     horizon: int = HORIZON_MONTHS,
-    max_local_moves: int = MAX_LOCAL_MOVES,
 ) -> DataFrame:
     """Per plan, the margin that an account on it brings over the next ``horizon`` months."""
     moves = materialize(plan_moves(subscriptions), "plan-moves")
@@ -75,37 +69,29 @@ def lifetime_value(
         F.expr("sum(cents) / sum(months) / 100 AS arpu"),
         F.expr("sum(IF(next_plan IS NULL, months, 0)) / sum(months) AS churn_rate"),
     )
-    few_moves = moves.limit(max_local_moves + 1).toArrow()
-    if len(few_moves) <= max_local_moves:
-        revenue = moves.sparkSession.createDataFrame(_step_locally(few_moves, horizon))
-    else:
-        revenue = _step_by_joins(moves, horizon)
     value = F.col("future_cents") * (gross_margin / 100)
+    revenue = _future_revenue(moves, horizon)
     return plans.join(revenue, "plan").select(*plans.columns, value.alias("ltv"))
 
 
-def _step_locally(moves: pa.Table, horizon: int) -> pa.Table:
-    plans = moves["plan"].unique()
-    place = {plan: number for number, plan in enumerate(plans.to_pylist())}
-    gone = len(plans)
-    origin, target = (
-        np.array([place.get(plan, gone) for plan in moves[name].to_pylist()], dtype=int)
-        for name in ("plan", "next_plan")
-    )
-    months, cents = moves["months"].to_numpy(), moves["cents"].to_numpy()
-    future = np.zeros(gone + 1)
-    for _ in range(horizon):
-        gained = np.bincount(origin, cents + months * future[target])
-        future[:gone] = gained / np.bincount(origin, months)
-    return pa.table({"plan": plans, "future_cents": future[:gone]})
-
+def _future_revenue(moves: DataFrame, horizon: int) -> DataFrame:
+    """Step the chain month by month. Each step is one join and one sum, linear in the moves.
 
-def _step_by_joins(moves: DataFrame, horizon: int) -> DataFrame:
+    Powers of the matrix would take fewer steps, but fill it when many rare plans share a common one.
+    """
+    # A move out of the chain is filed under its own plan with no weight, so no plan is ever lost.
+    moves = moves.selectExpr(
+        "plan",
+        "cents",
+        "months",
+        "coalesce(next_plan, plan) AS next_plan",
+        "IF(next_plan IS NULL, 0, months) AS staying",
+    )
     future = moves.selectExpr("plan", "0D AS future_cents").distinct()
-    gained = "sum(cents + months * zeroifnull(future_cents)) / sum(months) AS future_cents"
+    gained = F.expr("sum(cents + staying * future_cents) / sum(months) AS future_cents")
     for step in range(1, horizon + 1):
-        ahead = future.withColumnRenamed("plan", "next_plan")
-        future = moves.join(ahead, "next_plan", "left").groupBy("plan").agg(F.expr(gained))
+        future = moves.join(future.toDF("next_plan", "future_cents"), "next_plan")
+        future = future.groupBy("plan").agg(gained)
         if step % _STEPS_PER_WRITE == 0:
             future = materialize(future, "plan-values")
     return future

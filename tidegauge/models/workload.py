@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import variants
 from tidegauge.functions.text import category
+from tidegauge.operators.timeline import Timeline, fill_gaps
 
 PRIORITIES = ("low", "medium", "high", "urgent")
-HISTORY_DAYS = 364
+HALF_LIFE_DAYS = 120
+MIN_WEIGHT = 1e-30
 HORIZON_DAYS = 28
 
 # A day that exceeds its weekday's nearby median by this many Poisson deviations is an incident.
@@ -17,14 +19,19 @@ INCIDENT_DEVIATIONS = 3
 
 
 def forecast_tickets(
-    tickets: DataFrame, first_day: dt.date, horizon: int = HORIZON_DAYS
+    tickets: DataFrame,
+    first_day: dt.date,
+    horizon: int = HORIZON_DAYS,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Per priority and day from ``first_day`` on, the ``forecast`` and the ``actual`` count.
 
-    The model learns from the year before ``first_day`` alone. Incident days are cut down first,
-    so that one outage does not raise a month of forecasts.
+    The model learns from every day before ``first_day``; a day's weight halves with each
+    ``half_life`` days of its age, down to a floor. Incident days are cut down first, so that one
+    outage does not raise a month of forecasts.
     """
-    days = _daily_counts(tickets, first_day, horizon)
+    weight = F.greatest(F.pow(2, F.col("offset") / half_life), F.lit(MIN_WEIGHT))
+    days = _daily_counts(tickets, first_day, horizon).withColumn("weight", weight)
     shares = {name: _past(name) / F.nullifzero(_past("total")) for name in PRIORITIES}
     per_priority = variants(
         {
@@ -54,10 +61,8 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
 
 def _daily_counts(tickets: DataFrame, first_day: dt.date, horizon: int) -> DataFrame:
     """One row per day of history and horizon, so the windows over all days below stay small."""
-    since, until = (first_day + dt.timedelta(days) for days in (-HISTORY_DAYS, horizon))
-    submitted = F.col("submitted_at")
     relevant = (
-        tickets.where((submitted >= since) & (submitted < until))
+        tickets.where(F.col("submitted_at") < first_day + dt.timedelta(horizon))
         .select(
             "ticket_id",
             F.datediff(submitted, F.lit(first_day)).alias("offset"),
@@ -66,8 +71,8 @@ def _daily_counts(tickets: DataFrame, first_day: dt.date, horizon: int) -> DataF
         .where(F.col("priority").isin(*PRIORITIES))
         .distinct()
     )
-    calendar = tickets.sparkSession.range(-HISTORY_DAYS, horizon, numPartitions=1)
-    return (
+    calendar = tickets.sparkSession.range(0, horizon, numPartitions=1)
+    days = (
         relevant.unionByName(calendar.selectExpr("int(id) AS offset"), allowMissingColumns=True)
         .groupBy("offset")
         .agg(
@@ -75,6 +80,7 @@ def _daily_counts(tickets: DataFrame, first_day: dt.date, horizon: int) -> DataF
             *(F.expr(f"count_if(priority = '{name}') AS {name}") for name in PRIORITIES),
         )
     )
+    return fill_gaps(days, Timeline(period="offset"), zero=["total", *PRIORITIES])
 
 
 def _with_calm_history(days: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def _with_calm_history(days: DataFrame) -> DataFrame:
 
 
 def _past(count: str) -> Column:
-    return F.expr(f"sum(IF(offset < 0, {count}, 0))").over(Window.partitionBy())
+    return F.expr(f"sum(IF(offset < 0, weight * {count}, 0))").over(Window.partitionBy())
 
 
 def _same_weekday() -> WindowSpec:
@@ -98,16 +104,22 @@ def _same_weekday() -> WindowSpec:
 
 
 def _with_expected(days: DataFrame) -> DataFrame:
-    """Add ``expected``: the trend line through ``seen``, times the weekday's factor."""
-    all_days, weekday = Window.partitionBy(), _same_weekday()
-    fit = {
-        "level": F.avg("seen").over(all_days),
-        "middle": F.regr_avgx("seen", "offset").over(all_days),
-        "slope": F.regr_slope("seen", "offset").over(all_days),
+    """Add ``expected``: the weighted trend line through ``seen``, times the weekday's factor."""
+    all_days = Window.partitionBy()
+
+    def mean(value: str, days: WindowSpec = all_days) -> Column:
+        total, weight = (F.expr(f"sum(nvl2(seen, weight, 0) * {x})").over(days) for x in (value, 1))
+        return F.try_divide(total, weight)
+
+    centers = {
+        "level": mean("seen"),
+        "middle": mean("offset"),
         "days_seen": F.count("seen").over(all_days),
-        "weekday_level": F.avg("seen").over(weekday),
+        "weekday_level": mean("seen", _same_weekday()),
     }
+    slope = F.try_divide(mean("(offset - middle) * (seen - level)"), mean("pow(offset - middle, 2)"))
     # A slope from less history than twice the usual horizon is mostly noise.
     trend = f"level + IF(days_seen >= {2 * HORIZON_DAYS}, slope * (offset - middle), 0)"
     factor = "coalesce(weekday_level / nullif(level, 0), 1)"
-    return days.withColumns(fit).withColumn("expected", F.expr(f"greatest({trend}, 0) * {factor}"))
+    fitted = days.withColumns(centers).withColumn("slope", slope)
+    return fitted.withColumn("expected", F.expr(f"greatest({trend}, 0) * {factor}"))

@@ -28,11 +28,13 @@ def churn_prediction(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: dt.date = dt.date(2025, 7, 1),
+    training_snapshots: int = churn_risk.TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Write each customer's risk of churning within six months of the cutoff, and its quality."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     history = churn_risk.History(*(tables[name] for name in churn_risk.History._fields))
-    scored = output.publish("churn_prediction", churn_risk.predict_churn(history, cutoff))
+    scored = churn_risk.predict_churn(history, cutoff, training_snapshots, output_dir)
+    scored = output.publish("churn_prediction", scored)
     _report(output, "churn_prediction_quality", churn_risk.prediction_quality(scored))
     return scored
 
