@@ -8,11 +8,31 @@ from tidegauge.functions.dates import period_date, period_number
 from tidegauge.functions.numbers import finite
 from tidegauge.functions.text import category
 from tidegauge.operators.bands import BAND_COLUMNS, TIE_TOLERANCE, with_bands
+from tidegauge.operators.joins import asof_join
 from tidegauge.operators.timeline import Timeline, fill_gaps
 
 # A day number beyond every date.
 _NEVER = 2**31 - 1
 
+# Folds an account's start days, latest first, into the ``taken`` stretches. ``free`` lists the
+# stretches that no later start has taken; a start adds its own and takes those before its end.
+_STRETCHES = """
+    aggregate(
+        starts,
+        struct(
+            CAST(array() AS array<struct<since:int, until:int>>) AS free,
+            CAST(array() AS array<struct<since:int, until:int, start_date:date>>) AS taken),
+        (so_far, s) -> struct(
+            transform(
+                filter(array_prepend(so_far.free, s.own), f -> f.until > s.until),
+                f -> struct(greatest(f.since, s.until) AS since, f.until AS until)) AS free,
+            concat(so_far.taken, transform(
+                filter(array_prepend(so_far.free, s.own), f -> f.since < s.until),
+                f -> struct(
+                    f.since AS since, least(f.until, s.until) AS until, s.start_date AS start_date
+                ))) AS taken),
+        all_days -> all_days.taken)"""
+
 _SEAT_BAND = """
     CASE WHEN seats < 10 THEN 'small'
          WHEN seats < 50 THEN 'medium'
@@ -78,17 +98,27 @@ def terms_in_force(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def _latest_running_start(days: DataFrame, spans: DataFrame) -> DataFrame:
     """Per account and day the ``latest_start`` day that still has something running.
 
-    Each of an account's two lists holds a calendar day at most once.
+    An account's start days, each at most once, become disjoint stretches in which that answer is
+    constant. The days then find their stretch by an as-of join.
     """
-    starts = spans.groupBy("account_id", "start_date").agg(F.max("until").alias("until"))
-    running = "filter(starts, s -> s.start_date <= day AND unix_date(day) < s.until)"
-    answers = f"transform(days, day -> struct(day, array_max({running}).start_date))"
-    return (
-        starts.selectExpr("account_id", "struct(start_date, until) AS start")
-        .unionByName(days.select("account_id", "day"), allowMissingColumns=True)
+    by_start = Timeline(("account_id",), "start_date")
+    next_start = F.lead(F.unix_date("start_date"), 1, _NEVER).over(by_start.ordered())
+    own = F.struct(F.unix_date("start_date").alias("since"), next_start.alias("until"))
+    starts = F.sort_array(F.collect_list(F.struct("start_date", "until", "own")), asc=False)
+    stretches = (
+        spans.groupBy("account_id", "start_date")
+        .agg(F.max("until").alias("until"))
+        .withColumn("own", own)
         .groupBy("account_id")
-        .agg(F.collect_list("start").alias("starts"), F.collect_set("day").alias("days"))
-        .selectExpr("account_id", f"inline({answers}) AS (day, latest_start)")
+        .agg(starts.alias("starts"))
+        .selectExpr("account_id", f"explode({_STRETCHES}) AS stretch")
+        .withColumn("day", F.date_from_unix_date("stretch.since"))
+    )
+    days = days.select("account_id", "day").distinct()
+    return asof_join(days, stretches, Timeline(("account_id",), "day"), "stretch").selectExpr(
+        "account_id",
+        "day",
+        "IF(unix_date(day) < stretch.until, stretch.start_date, NULL) AS latest_start",
     )
 
 
