@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.folders import materialize
-from tidegauge.operators import accounts, estimates, retention
+from tidegauge.operators import accounts, drivers, estimates, retention
 from tidegauge.operators.lifecycle import lifecycle_ledger
 from tidegauge.sources.tables import Tables
 
@@ -18,6 +18,28 @@ def account_mrr_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.revenue_bands(Tables(spark, data_dir).subscriptions())
 
 
+def churn_drivers(
+    spark: SparkSession, data_dir: str, look_back_days: int = drivers.LOOK_BACK_DAYS
+) -> DataFrame:
+    """Monthly churn with and without recent plan changes, support trouble, errors or disuse."""
+    tables = Tables(spark, data_dir)
+    return drivers.churn_drivers(
+        tables.subscriptions("upgrade_flag", "downgrade_flag"),
+        tables.churn(),
+        tables["support_tickets"],
+        tables["feature_usage"],
+        look_back_days,
+    )
+
+
+def trial_conversion(
+    spark: SparkSession, data_dir: str, within_days: int = drivers.CONVERSION_DAYS
+) -> DataFrame:
+    """By month and referral channel, how many trials lead to a paid subscription, and how soon."""
+    tables = Tables(spark, data_dir)
+    return drivers.trial_conversion(tables.subscriptions("is_trial"), tables["accounts"], within_days)
+
+
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's growth as new, reactivated, expanded, contracted and lost revenue."""
     return retention.mrr_movements(Tables(spark, data_dir).subscriptions())

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import BOARD_K
-from tidegauge.functions.formats import format_change, format_signal, format_value
-from tidegauge.functions.text import title_case
-from tidegauge.operators import bands, baseline, board, momentum, persistence, restatements
+from tidegauge.functions.formats import format_change, format_signal, format_value, metric_name
+from tidegauge.operators import (
+    backtest,
+    bands,
+    baseline,
+    board,
+    momentum,
+    persistence,
+    restatements,
+)
 from tidegauge.operators.bands import BAND_COLUMNS
 from tidegauge.operators.points import SERIES, with_settings, with_visibility
 from tidegauge.operators.scenarios import board_scenarios, calibrate
@@ -126,7 +133,7 @@ def automatic_rebase_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display texts for every point of a known series: name, value, change and signal."""
     tables = BoardTables(spark, data_dir)
-    named = tables.settings().withColumn("metric_name", F.coalesce("label", title_case("metric")))
+    named = tables.settings().withColumn("metric_name", F.coalesce("label", metric_name("metric")))
     points = with_settings(tables.figures(), named).where("metric IS NOT NULL")
     previous = F.expr("lag(value) IGNORE NULLS").over(SERIES.ordered())
     changed = points.withColumn("change", F.col("value") - previous)
@@ -139,6 +146,19 @@ def formatted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each series lacks by its board's frequency; a gap shifts every window."""
+    return backtest.series_gaps(BoardTables(spark, data_dir).points())
+
+
+def warning_backtest(
+    spark: SparkSession, data_dir: str, look_ahead: int = backtest.LOOK_AHEAD
+) -> DataFrame:
+    """How well each kind of warning has announced a coming unfavourable baseline shift."""
+    known = BoardTables(spark, data_dir).points().where("metric IS NOT NULL")
+    return backtest.warning_backtest(known, look_ahead)
+
+
 def _observed(points: DataFrame) -> DataFrame:
     return points.where("value IS NOT NULL")
 

@@ -21,7 +21,12 @@ WITH changed AS (
     FROM scaled
 )
 SELECT series_id, period_start,
-       coalesce(label, array_to_string([
+       coalesce(label, MAP {
+           'mrr': 'MRR', 'arr': 'ARR', 'arpu': 'ARPU', 'ltv': 'LTV', 'churned_mrr': 'Churned MRR',
+           'mrr_growth_rate': 'MRR Growth', 'arpu_growth_rate': 'ARPU Growth',
+           'active_customer_growth_rate': 'Customer Growth',
+           'customer_churn_rate': 'Customer Churn', 'revenue_churn_rate': 'Revenue Churn'
+       }[metric], array_to_string([
            upper(run[1]) || lower(run[2:])
            FOR run IN regexp_extract_all(replace(metric, '_', ' '), '\pL+|\PL+')
        ], '')) AS metric_name,
