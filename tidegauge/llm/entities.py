@@ -48,7 +48,6 @@ ALPHABETS = (
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET = r"[A-Za-z0-9_/+-]{12,}+"
 
 # The patterns hold no capturing group. Where two match at one place, the first counts.
 FORMATS = {
@@ -64,14 +63,18 @@ FORMATS = {
 }
 # A secret has no format of its own. It is known by the assignment before it.
 ASSIGNED_SECRET = (
-    rf"""(?={_SECRET})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)(?=[^\s\d]*+\d){_SECRET}"""
+    r"(?=[\w/+-]{12})"
+    r"""(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
+    r"[A-Za-z_/+-]*+\d[\w/+-]*+"
 )
 FORMATTED = "|".join((*FORMATS.values(), ASSIGNED_SECRET))
 
 NAME_WORD = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
 _GIVEN = "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names.split())
-# A title or a known given name, perhaps further given names, and a surname that is another word.
+_TITLE = rf"(?:{'|'.join(TITLES)}){WORD_END}\.?"
+# A title or a known given name, perhaps more of them or initials, and a surname that is another word.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<lead>(?:{'|'.join(TITLES)})\.?|{_GIVEN})"
-    rf"(?! \k<lead>{WORD_END})(?: (?:{_GIVEN}|\p{{Lu}}\.)){{0,2}} (?:O')?{NAME_WORD}(?:-{NAME_WORD})?"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<lead>{_TITLE}|{_GIVEN})(?! \k<lead>{WORD_END})"
+    rf"(?: (?:{_TITLE}|{_GIVEN}|\p{{Lu}}\.)){{0,3}}"
+    rf" (?!{_TITLE})(?:O')?{NAME_WORD}(?:-{NAME_WORD})?"
 )

@@ -28,6 +28,7 @@ MAX_DRAWS = 40
 
 _ANY = f"{entities.WORD_START}(?:{entities.FORMATTED}|{entities.PERSON}){entities.WORD_END}"
 _DIGITS_ONLY = ("card", "phone", "ssn")
+_HEXADECIMAL = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
 _SPANS = "array<struct<start:bigint, stop:bigint, kind:string>>"
 
 
@@ -68,8 +69,10 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct(span, "new"))).alias("edits"))
     )
     pieces = F.zip_with("gaps", "edits.new", lambda gap, new: F.concat_ws("", gap, new))
-    changed = rows.join(edits, "row").select("doc_id", F.array_join(pieces, ""), "edits.span")
-    unchanged = docs.where(~personal).select("doc_id", "text", F.array().cast(_SPANS).alias("spans"))
+    no_spans = F.array().cast(_SPANS)
+    changed = rows.join(edits, "row", "left")
+    changed = changed.select("doc_id", F.array_join(pieces, ""), F.coalesce("edits.span", no_spans))
+    unchanged = docs.where(~personal).select("doc_id", "text", no_spans.alias("spans"))
     return unchanged.union(changed).select(
         "doc_id",
         "text",
@@ -162,37 +165,34 @@ def _candidate(draw: int) -> Column:
     """A surrogate of the entity's kind and format, from the random ``seed``."""
     value, extra = F.col("value"), max(0, draw + 1 - EXACT_FORMAT_DRAWS)
     longer = F.concat(F.repeat(F.substring(value, 1, 2), extra), value)
-    card = _redrawn(F.left(value, F.length(value) - 1), head=r"\d")
+    card = _redrawn(F.left(value, F.length(value) - 1), head=r"\d", alphabets=_HEXADECIMAL)
     candidates = {
         "email": _redrawn(longer, tail=r"\.\p{L}+"),
         "ip": _address(any_width=extra > 0),
         "card": F.concat(card, _luhn_digit(card)),
-        "phone": _redrawn(value, head=r"[17]|\d\d"),
+        "phone": _redrawn(value, head=r"[17]|\d\d", alphabets=_HEXADECIMAL),
         "access_key": _redrawn(value, head="akia"),
         "surname": _redrawn(longer, tail=f"(?<=..)(?:{entities.GENDERED_ENDINGS})"),
     }
-    return lookup("kind", candidates, _redrawn(value))
+    secret = F.when(value.rlike("^[0-9a-f]+$"), _redrawn(value, alphabets=_HEXADECIMAL))
+    return lookup("kind", candidates, secret.otherwise(_redrawn(value)))
 
 
 def _random(place: Column, count: Column) -> Column:
     return F.pmod(F.xxhash64("seed", place), count).cast("int")
 
 
-def _redrawn(value: Column, head: str = "", tail: str = "") -> Column:
-    """Each letter and digit replaced by one of its sort, but for a ``head`` and ``tail`` pattern."""
-    first = F.length(F.regexp_extract(value, f"^(?:{head})", 0))
-    stop = F.length(value) - F.length(F.regexp_extract(value, f"(?:{tail})$", 0))
-    hexadecimal = (F.col("kind") == "secret") & value.rlike("^[0-9a-f]{1,256}$")
+def _redrawn(value: Column, head: str = "", tail: str = "", alphabets=entities.ALPHABETS) -> Column:
+    """Each letter and digit replaced by one of its sort, but for the patterns at head and tail."""
 
     def replace(char: Column, place: Column) -> Column:
-        alphabet = _first_of(
-            [((place < first) | (place >= stop), char)]
-            + [(char.rlike("[a-f]") & hexadecimal, "abcdef")]
-            + [(char.rlike(sort), letters) for sort, letters in entities.ALPHABETS]
-        ).otherwise(char)
+        alphabet = _first_of([(char.rlike(sort), letters) for sort, letters in alphabets])
+        alphabet = alphabet.otherwise(char)
         return F.substring(alphabet, _random(place, F.length(alphabet)) + 1, 1)
 
-    return F.array_join(F.transform(F.split(value, ""), replace), "")
+    parts = f"^({head})(.+?)({tail}|)$"
+    before, middle, after = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
+    return F.concat(before, F.array_join(F.transform(F.split(middle, ""), replace), ""), after)
 
 
 def _address(any_width: bool) -> Column:
