@@ -9,11 +9,14 @@ import pytest
 from tests.llm.corpora import bag, documents, odd_rows, prose, words
 from tidegauge.llm.repetition import RepetitionRules, drop_repetitive, repetition_report
 
+SHORT_REPEATS = RepetitionRules(min_repeat_words=5)
+
 
 def covered(items: list[str], size: int) -> set[int]:
     windows = [tuple(items[start : start + size]) for start in range(len(items) - size + 1)]
     counts = Counter(windows)
-    return {n for at, window in enumerate(windows) if counts[window] > 1 for n in range(at, at + size)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    return {n for start in starts for n in range(start, start + size)}
 
 
 def measures(text: str | None) -> tuple:
@@ -35,13 +38,13 @@ def test_measures_match_brute_force(spark):
         (n, " ".join(chance.choices(alphabet[: chance.randint(1, 33)], k=chance.randrange(130))))
         for n in range(300)
     ]
-    report = repetition_report(documents(spark, rows)).drop("repeat_spans")
+    report = repetition_report(documents(spark, rows), SHORT_REPEATS).drop("repeat_spans")
     assert bag(report, "*") == Counter((doc_id, *measures(text)) for doc_id, text in rows)
 
 
 def test_spans_unite_overlapping_repeats(spark):
     text = "x a b c d e y a b c d e a b c d e z"
-    row = repetition_report(documents(spark, [(1, text)])).first()
+    row = repetition_report(documents(spark, [(1, text)]), SHORT_REPEATS).first()
     assert [tuple(span) for span in row.repeat_spans] == [(1, 6), (7, 17)]
     assert (row.longest_repeat, row.covered_fraction) == (5, pytest.approx(15 / 18))
 
@@ -65,6 +68,12 @@ def test_each_limit_rejects_on_its_own(spark):
     assert set(bag(drop_repetitive(docs, lenient), "doc_id")) == {(1,), (3,), (4,)}
 
 
+def test_a_short_page_with_the_same_header_and_footer_is_kept(spark):
+    chance = random.Random(3)
+    line = prose(chance, 12)
+    assert drop_repetitive(documents(spark, [(1, f"{line}\n{prose(chance, 30)}\n{line}")])).count()
+
+
 def test_a_long_text_of_one_word(spark):
     row = repetition_report(documents(spark, [(1, "la " * 200_000)])).first()
     assert (row.n_repeat_words, row.longest_repeat, row.kept) == (200_000, 199_999, False)

@@ -43,12 +43,13 @@ class RepetitionRules:
     Base rules: at least ``min_words`` words, and at most ``max_window_percent`` of them in
     three-word windows that occur twice. Repeat rules: repeats of ``min_repeat_words`` words or more
     cover at most ``max_covered_fraction`` of the characters in words, and none is longer than
-    ``max_repeat_words``.
+    ``max_repeat_words``. By default a repeat must be longer than a sentence, because a sound short
+    page often has the same line above and below its text.
     """
 
     min_words: int = 50
     max_window_percent: int = 50
-    min_repeat_words: int = 5
+    min_repeat_words: int = 20
     max_covered_fraction: float = 0.3
     max_repeat_words: int = 250
 
