@@ -93,4 +93,5 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 800)), (7, 7), (1, 2), (2, 1)]
     roots = connected_components(frame(spark, "a bigint, b bigint", links)).collect()
     expected = {2: 1, 999: 500} | dict.fromkeys(range(101, 120), 100)
-    assert sorted(map(tuple, roots)) == sorted((expected | dict.fromkeys(range(501, 800), 500)).items())
+    expected |= dict.fromkeys(range(501, 800), 500)
+    assert sorted(map(tuple, roots)) == sorted(expected.items())

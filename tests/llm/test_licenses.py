@@ -29,7 +29,7 @@ NOTICES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 OTHER_TEXTS = [
-    TEXTS["MIT"].replace("without restriction", "with restriction"),
+    TEXTS["MIT"].replace("hereby granted", "hereby refused"),
     TEXTS["MIT"] + " The Software shall not be used for profit.",
     "This is not released under the MIT License.",
     "Copyright 2020 Example Ltd",

@@ -44,8 +44,8 @@ def test_a_menu_goes_and_a_short_line_stays(spark):
     menu = "Home\nProducts\n\nAbout us\nHelp"
     rows = [(2, f"second\n{menu}\nmore\nHelp"), (1, f"{menu}\nfirst"), (None, menu), *odd_rows()]
     unchanged = Counter((doc_id, text, (), 0) for doc_id, text in [rows[1], *odd_rows()])
-    changed = Counter([(2, "second\nmore\nHelp", (1, 2, 3, 4, 5), 4), (None, "", (0, 1, 2, 3, 4), 4)])
-    assert bag(dedup_lines(documents(spark, rows)), "*") == unchanged + changed
+    changed = [(2, "second\nmore\nHelp", (1, 2, 3, 4, 5), 4), (None, "", (0, 1, 2, 3, 4), 4)]
+    assert bag(dedup_lines(documents(spark, rows)), "*") == unchanged + Counter(changed)
 
 
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):

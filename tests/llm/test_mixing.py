@@ -27,7 +27,7 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     # In code point order the weights are B 5, a 2, é 1, null 5. B is capped first, and a next.
     sizes = {"B": 10, "a": 70, "é": 500, None: 420}
     rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
-    targets = {row.source: row.target for row in mix_plan(sourced(spark, rows), (5, 2, 1)).collect()}
+    targets = dict(mix_plan(sourced(spark, rows), (5, 2, 1)).select("source", "target").collect())
     assert targets == pytest.approx({"B": 30, "a": 210, "é": 760 / 6, None: 5 * 760 / 6})
 
 
@@ -48,7 +48,8 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     rows += [(1, "not wanted", "unweighted")]
     docs, weights = sourced(spark, rows), {"a": 1, None: 1}
     plan = mix_plan(docs, weights).collect()
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words(r[1]))) for r in rows)
+    sizes = Counter((doc_id, len(words(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert {row.copies for row in plan if row.source == "a" and row.size} == {3}
     assert {row.copies for row in plan if row.source == "unweighted" or not row.size} == {0}
     mixed = mix(docs, weights)

@@ -9,9 +9,13 @@ import pytest
 
 from tests.llm.corpora import bag, documents, id_order, odd_rows, prose, words
 from tests.support import frame
-from tidegauge.llm import near_copies
 from tidegauge.llm.bag_minhash import Bags, signatures
-from tidegauge.llm.near_copies import NearCopySettings, drop_near_copies, near_copy_classes
+from tidegauge.llm.near_copies import (
+    NearCopySettings,
+    bucket_components,
+    drop_near_copies,
+    near_copy_classes,
+)
 
 
 def shingles(text: str | None) -> Counter:
@@ -40,7 +44,8 @@ def edited(chance: random.Random, text: str, changes: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("left", "right"), [([1, 1, 1], [1, 2, 3]), ([3, 20, 7], [30, 7, 7]), ([1000, 5, 1], [777, 6, 90])]
+    ("left", "right"),
+    [([1, 1, 1], [1, 2, 3]), ([3, 20, 7], [30, 7, 7]), ([1000, 5, 1], [777, 6, 90])],
 )
 def test_registers_agree_as_often_as_the_weighted_jaccard_says(left, right):
     elements = np.random.default_rng(1).integers(0, 1 << 63, (150, 3)).astype(np.uint64)
@@ -79,7 +84,7 @@ def test_a_link_is_found_behind_an_unrelated_first_node(spark, block_shingles):
     )
     nodes = [(node, 96, text) for node, text in enumerate(texts)]
     nodes = frame(spark, "node bigint, weight bigint, text string", nodes)
-    roots = near_copies.bucket_components(members, nodes, NearCopySettings(block_shingles=block_shingles))
+    roots = bucket_components(members, nodes, NearCopySettings(block_shingles=block_shingles))
     assert bag(roots, "*") == {(8, 3): 1, (9, 6): 1}
 
 

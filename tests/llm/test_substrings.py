@@ -61,7 +61,7 @@ def test_removal_matches_brute_force_in_small_and_large_buckets(spark, task_buck
     for _ in range(60):
         start = chance.randrange(len(passage))
         part = passage[start : start + chance.randint(300, 900)]
-        texts.append(prose(chance, chance.randrange(60)) + part + prose(chance, chance.randrange(60)))
+        texts.append(part.join(prose(chance, chance.randrange(60)) for _ in range(2)))
     rows = odd_rows() + list(enumerate(texts))
     result = remove_repeated_substrings(documents(spark, rows), 400, task_bucket_bytes)
     assert bag(result, "*") == expected(rows, 400)

@@ -50,7 +50,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
-    """Hash every run of ``shingle_words`` words. A shorter text, even an empty one, is one shingle."""
+    """Hash every run of ``shingle_words`` words. A shorter or empty text is one shingle."""
     owner, code, distinct = split_words(texts)
     words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)

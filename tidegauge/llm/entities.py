@@ -72,7 +72,7 @@ FORMATTED = "|".join((*FORMATS.values(), ASSIGNED_SECRET))
 NAME_WORD = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
 _GIVEN = "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names.split())
 _TITLE = rf"(?:{'|'.join(TITLES)}){WORD_END}\.?"
-# A title or a known given name, perhaps more of them or initials, and a surname that is another word.
+# A title or a known given name, perhaps more of them or initials, and a different word as surname.
 PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<lead>{_TITLE}|{_GIVEN})(?! \k<lead>{WORD_END})"
     rf"(?: (?:{_TITLE}|{_GIVEN}|\p{{Lu}}\.)){{0,3}}"

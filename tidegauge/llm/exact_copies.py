@@ -3,7 +3,8 @@
 A text is cut into blocks of a fixed size. The distinct blocks are sorted and get integer names.
 Then neighbouring names are paired, and the distinct pairs are sorted and named in turn, until a
 text is a single name. Two texts end with the same name at the same level exactly if they are equal;
-no hash has to be trusted. Only distinct blocks are shuffled as bytes, and each level halves the rest.
+no hash has to be trusted. Only distinct blocks are shuffled as bytes, and each level halves the
+rest.
 """
 
 import itertools

@@ -35,57 +35,61 @@ EQUIVALENT_SPELLINGS = (
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and
-the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
+1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution."""
 _BSD_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
+3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written
+permission."""
 _BSD_DISCLAIMER = """
 This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and
 fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
-contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential
-damages (including, but not limited to, procurement of substitute goods or services; loss of use,
-data, or profits; or business interruption) however caused and on any theory of liability, whether in
-contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the
-use of this software, even if advised of the possibility of such damage."""
+contributors be liable for any direct, indirect, incidental, special, exemplary, or
+consequential damages (including, but not limited to, procurement of substitute goods or
+services; loss of use, data, or profits; or business interruption) however caused and on any
+theory of liability, whether in contract, strict liability, or tort (including negligence or
+otherwise) arising in any way out of the use of this software, even if advised of the
+possibility of such damage."""
 _ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted"""
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+fee is hereby granted"""
 _ISC_CONDITION = """,
 provided that the above copyright notice and this permission notice appear in all copies."""
 _ISC_DISCLAIMER = """
-The software is provided "as is" and the author disclaims all warranties with regard to this software
-including all implied warranties of merchantability and fitness. In no event shall the author be
-liable for any special, direct, indirect, or consequential damages or any damages whatsoever
-resulting from loss of use, data or profits, whether in an action of contract, negligence or other
-tortious action, arising out of or in connection with the use or performance of this software."""
+The software is provided "as is" and the author disclaims all warranties with regard to this
+software including all implied warranties of merchantability and fitness. In no event shall the
+author be liable for any special, direct, indirect, or consequential damages or any damages
+whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+negligence or other tortious action, arising out of or in connection with the use or performance
+of this software."""
 _MIT = """
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
-The Software is provided "as is", without warranty of any kind, express or implied, including but not
-limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.
-In no event shall the authors or copyright holders be liable for any claim, damages or other
-liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection
-with the Software or the use or other dealings in the Software."""
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+The Software is provided "as is", without warranty of any kind, express or implied, including
+but not limited to the warranties of merchantability, fitness for a particular purpose and
+noninfringement. In no event shall the authors or copyright holders be liable for any claim,
+damages or other liability, whether in an action of contract, tort or otherwise, arising from,
+out of or in connection with the Software or the use or other dealings in the Software."""
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at"""
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at"""
 _GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{kind} Public License as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version."""
+This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {kind} Public License as published by the Free Software Foundation, either version {version}
+of the License, or (at your option) any later version."""
 _MPL_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
 
 # The whole texts of short licences, and the opening paragraphs of the file headers of long ones.
 TEXTS = {

@@ -2,8 +2,8 @@
 
 A text is brought to a canonical form: lower case, standard spellings, no copyright lines, no list
 numbers, and nothing but letters and digits. The SHA-256 of the entire text is then hash-joined to
-the digests of the known licences. So is that of each entire paragraph and line, which finds a header
-or a notice in a longer document. A licence with one word changed does not match, by design.
+the digests of the known licences. So is that of each entire paragraph and line, which finds a
+header or a notice in a longer document. A licence with one word changed does not match, by design.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +28,8 @@ _IGNORED = rf"(?md)^{_MARKS}*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``canonical_sha256``, ``text_license`` and ``licenses``.
 
-    ``text_license`` is the licence that the entire text is, or null. ``licenses`` is the sorted list
-    of those that the text, or any paragraph or line of it, is. ``catalogue`` has the columns
+    ``text_license`` is the licence that the entire text is, or null. ``licenses`` is the sorted
+    list of those that the text, or any paragraph or line of it, is. ``catalogue`` has the columns
     ``license`` and ``text``; of licences with one canonical text the first by name counts. A null
     text is empty, and an empty canonical form matches nothing. Ids may be null or repeated.
     """

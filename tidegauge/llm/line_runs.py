@@ -27,10 +27,11 @@ _EDIT = pa.struct(
 def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
     """One row per input row: ``doc_id``, the new ``text``, ``removed_lines`` and ``longest_run``.
 
-    A maximal run of lines is deleted if it also starts earlier, in the same text or one of a smaller
-    id, and has at least ``min_lines`` lines and ``min_chars`` characters. So a menu of short lines
-    goes, and a lone "Yes." stays. Lines end at line feeds, count from 0 and must be identical. Lines
-    without a word neither count nor break a run, and are deleted with the line before them.
+    A maximal run of lines is deleted if it also starts earlier, in the same text or one of a
+    smaller id, and has at least ``min_lines`` lines and ``min_chars`` characters. So a menu of
+    short lines goes, and a lone "Yes." stays. Lines end at line feeds, count from 0 and must be
+    identical. Lines without a word neither count nor break a run, and are deleted with the line
+    before them.
 
     A null text stays null. Null ids come last, and texts that share an id are ordered by a hash.
     Rows that are equal in id and text are one document and get the same result.
@@ -62,7 +63,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     distinct = materialize(distinct, "distinct-stretches")
 
     firsts = previous_factors(distinct).join(distinct.select("sequence", "first"), "sequence")
-    firsts = firsts.select("first.key", (F.col("first.line") + F.col("offset")).alias("line"), "length")
+    firsts = firsts.selectExpr("first.key", "first.line + offset AS line", "length")
     copies = salted_join(stretches, distinct.select("digest", "uses", "first"), "digest", ["key"])
     copies = copies.where(F.struct("key", "line") != F.col("first"))
     return firsts.union(copies.select("key", "line", "length"))
@@ -72,7 +73,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
     """The maximal stretches of lines that each occur more than once, as lists of line ids."""
     worded = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     lines = docs.select(document_key().alias("key"), F.transform(worded, digest).alias("digests"))
-    lines = materialize(lines, "lines").select("key", F.posexplode("digests").alias("line", "digest"))
+    lines = materialize(lines, "lines")
+    lines = lines.select("key", F.posexplode("digests").alias("line", "digest"))
     ids = count_uses(lines, "digest").where("uses > 1").sortWithinPartitions("digest")
     ids = ids.withColumn("id", F.monotonically_increasing_id())
     in_order = F.sort_array(F.collect_set(F.struct("line", "id")))
@@ -107,7 +109,8 @@ def _edited(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     # Marked so that a later filter is not pushed below the edit, which would then run twice.
     edit = delete.asNondeterministic()(F.struct(affected.alias("text"), "runs"))
     edited = keyed_rows(docs).join(runs, "key", "left").select("row", edit.alias("edit"))
-    return edited.withColumn("row", F.col("row").withField("text", F.coalesce("edit.text", "row.text")))
+    text = F.coalesce("edit.text", "row.text")
+    return edited.withColumn("row", F.col("row").withField("text", text))
 
 
 def _edit_texts(rows: pa.Array, min_lines: int, min_chars: int) -> pa.Array:

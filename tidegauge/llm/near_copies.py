@@ -53,21 +53,23 @@ class NearCopySettings:
             raise InputError("The threshold must lie in (0, 1], and every size be at least 1.")
 
 
-def near_copy_classes(docs: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
+def near_copy_classes(
+    docs: DataFrame, settings: NearCopySettings = NearCopySettings()
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
     A class is a connected component of the links, named by its smallest id; null ids come last.
-    Exactly one row of a class is kept, also among repeated rows. Words count as written. A text with
-    fewer words than a shingle is one shingle, so null, empty and blank texts form one class.
+    Exactly one row of a class is kept, also among repeated rows. Words count as written. A text
+    with fewer words than a shingle is one shingle, so null, empty and blank texts form one class.
     """
     sketches, nodes, roots = _classify(docs, settings)
     nodes = nodes.join(roots, "node", "left").select(
         "bag", F.col("uses").alias("n_rows"), "first", F.coalesce("root", "node").alias("root")
     )
     nodes = materialize(nodes, "rooted-bags")
-    classes = count_uses(nodes, "root", F.sum("n_rows").alias("size"), F.min("first").alias("keeper"))
-    nodes = salted_join(nodes, classes, "root", ["bag"])
-    nodes = materialize(nodes.select("bag", F.col("n_rows").alias("uses"), "size", "keeper"), "bags")
+    size, keeper = F.sum("n_rows").alias("size"), F.min("first").alias("keeper")
+    nodes = salted_join(nodes, count_uses(nodes, "root", size, keeper), "root", ["bag"])
+    nodes = materialize(nodes.selectExpr("bag", "n_rows AS uses", "size", "keeper"), "bags")
     return salted_join(sketches.select("bag", "place"), nodes, "bag", ["place"]).select(
         "place.key.doc_id",
         F.col("keeper.key.doc_id").alias("class_id"),
@@ -113,7 +115,9 @@ def _classify(docs: DataFrame, settings: NearCopySettings) -> tuple[DataFrame, .
     return sketches, nodes, bucket_components(members, texts, settings)
 
 
-def bucket_components(members: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
+def bucket_components(
+    members: DataFrame, texts: DataFrame, settings: NearCopySettings
+) -> DataFrame:
     """``node`` and ``root`` under all the links between nodes that share a bucket.
 
     ``members`` lists each ``node`` of a ``bucket`` of ``uses`` nodes but its first, the ``leader``.
@@ -153,7 +157,9 @@ def _blocks(entries: DataFrame, texts: DataFrame, settings: NearCopySettings) ->
     of the group's ``n_blocks``.
     """
     entries = materialize(entries.join(texts.select("node", "weight"), "node"), "group-nodes")
-    sides = entries.groupBy("group", "side").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+    sides = entries.groupBy("group", "side").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w")
+    )
     groups = sides.groupBy("group").agg(
         F.sum("n").alias("uses"),
         F.max(F.struct("w", "side"))["side"].alias("heaviest"),

@@ -21,7 +21,7 @@ SECRET_SETTING = "spark.tidegauge.surrogates.secret"
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with surrogates for its personal data, keyed by the session's secret if it has one."""
+    """Each text with surrogates for its personal data, keyed by the session's secret, if any."""
     secret = spark.conf.get(SECRET_SETTING, None)
     return replace_personal_data(read_documents(spark, data_dir), secret)
 

@@ -46,9 +46,9 @@ def remove_repeated_substrings(
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in the same text or another; all occurrences go, and they may overlap. The spans
-    are the maximal removed ranges ``[start, stop)``; they may cut a character. A null text is empty.
-    Repeated rows repeat each other, and ids may be null or shared. ``task_bucket_bytes`` bounds the
-    memory of a task and does not change the result.
+    are the maximal removed ranges ``[start, stop)``; they may cut a character. A null text is
+    empty. Repeated rows repeat each other, and ids may be null or shared. ``task_bucket_bytes``
+    bounds the memory of a task and does not change the result.
     """
     if min_bytes < SHORTEST_WINDOW:
         raise InputError(f"min_bytes must be at least {SHORTEST_WINDOW}.")

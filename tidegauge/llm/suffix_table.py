@@ -71,7 +71,8 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     pairs = (
         suffixes.join(before, "index", "left")
         .withColumn("levels", levels)
-        .select("index", *_POSITION, "other_sequence", "other_offset", "levels", known.alias("shared"))
+        .withColumn("shared", known)
+        .select("index", *_POSITION, "other_sequence", "other_offset", "levels", "shared")
     )
     pairs = materialize(pairs, "neighbours")
 
@@ -135,4 +136,5 @@ def _walk_intervals(block: pa.Table) -> pa.Table:
         if not is_open[row - 1]:
             shared[row] = min(shared[row], shared[row - 1])
     changed = {"shared": shared, "length": length, "open": is_open}
-    return pa.table({name: changed.get(name, block[name]) for name in block.column_names}, block.schema)
+    columns = {name: changed.get(name, block[name]) for name in block.column_names}
+    return pa.table(columns, block.schema)

@@ -46,8 +46,8 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     personal = whole_text().rlike(_ANY)
     rows = materialize(_split_at_mentions(docs.where(personal)), "mentions")
     if secret is None:
-        parts = (F.sum(F.xxhash64(F.lit(n), "mentions", "gaps").cast("decimal(38)")) for n in (0, 1))
-        secret = rows.agg(F.concat_ws(":", *parts)).first()[0]
+        hashes = (F.xxhash64(F.lit(n), "mentions", "gaps").cast("decimal(38)") for n in (0, 1))
+        secret = rows.agg(F.concat_ws(":", *map(F.sum, hashes))).first()[0]
 
     mentions = rows.select(
         "row",
@@ -209,7 +209,7 @@ def _luhn_digit(digits: Column) -> Column:
     terms = F.transform(
         F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (2 - place % 2)
     )
-    total = F.aggregate(terms, F.lit(0), lambda so_far, n: so_far + F.when(n > 9, n - 9).otherwise(n))
+    total = F.aggregate(terms, F.lit(0), lambda rest, n: rest + F.when(n > 9, n - 9).otherwise(n))
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
