@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_same_table, run_sql, write_tables
+from tidegauge.operators import kpis, views
 from tidegauge.plans import all_queries, sql
+from tidegauge.sources.tables import Tables
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if sql.has_definition(name)]
@@ -41,12 +43,21 @@ def test_query_matches_its_definition(results, folders, name, data):
     assert_same_table(results[name, data].result(), expected)
 
 
+def test_board_views_match_their_definition(spark, folders):
+    tables = Tables(spark, folders["sample"])
+    summaries = views.board_views(kpis.monthly_metrics(tables.subscriptions(), tables.churn()))
+    expected = run_sql(folders["sample"], sql.definition("view_summaries"))
+    assert_same_table(summaries.drop("baseline_text"), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
         ("monthly_metrics", 0),
         ("company_board", 5),
         ("export_folder_boards", 0),
+        ("export_folder_peer_ranks", 0),
+        ("churn_drivers", 0),
         ("approx_active_customers", 0),
         ("plan_lifetime_value", 0),
         ("churn_prediction", 0),

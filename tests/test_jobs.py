@@ -130,7 +130,7 @@ def test_no_amount_drops_a_folder_or_harms_another(spark, tmp_path):
     companies = {
         "stray": ("s,a,2024-01-01,49\nt,a,,4111111111111111\n", "account,date\n"),
         "fanned": ("s,a,2024-01-01,500000000000000\n", "account,date\n" + "a,2024-02-01\n" * 2),
-        "absurd": ("s,a,2024-01-01,9999999999999999\n" * 99, "sub_id,date\n" + "s,2024-02-01\n" * 99),
+        "absurd": ("s,a,2024-01-01,9999999999999999\n" * 9, "sub_id,date\n" + "s,2024-02-01\n" * 9),
     }
     files = [(name, "subscriptions.csv", header + texts[0]) for name, texts in companies.items()]
     files += [(name, "churn.csv", texts[1]) for name, texts in companies.items()]

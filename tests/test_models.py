@@ -101,7 +101,7 @@ def test_every_long_enough_series_is_fitted(spark, awkward_dir):
 
 
 def test_lifetime_value_of_a_chain_worked_by_hand(spark):
-    # Basic pays 10, stays with chance 1/2 and else turns Pro. Pro pays 50 and stays with chance 39/40.
+    # Basic pays 10 and turns Pro with chance 1/2. Pro pays 50 and leaves with chance 1/40.
     subscriptions = frame(
         spark,
         f"{SUBSCRIPTION_SCHEMA}, plan_tier string",

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column
+from tests.support import column, frame
 from tidegauge.operators import kpis, lifecycle, support, validation
-from tidegauge.operators.ranking import top_with_total
+from tidegauge.operators.events import with_series_event
+from tidegauge.operators.points import series_settings
+from tidegauge.operators.ranking import top_with_total, with_places
 from tidegauge.plans import boards, company, customers, events, series
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,7 +60,14 @@ def test_top_lists_are_exact_over_a_hot_group(spark):
     ]
 
 
-def test_row_level_lookups_split_a_hot_account(spark, settings, plan):
+def test_places_are_shared_only_within_the_tolerance(spark):
+    scores = [3.0, 1.2e-9, 0.6e-9, 0.0, -0.0, -2.0]
+    rows = frame(spark, "band string, score double", [("a", score) for score in scores * 2])
+    ranked = with_places(rows, ["band"], 1e-9).orderBy(F.desc("score")).collect()
+    assert [(row.place, row.peers) for row in ranked[::2]] == [(n, 12) for n in (1, 3, 3, 5, 5, 11)]
+
+
+def test_row_level_lookups_split_a_hot_account_subscription_or_board(spark, settings, plan):
     settings(
         NO_BROADCASTS
         | {
@@ -70,7 +79,19 @@ def test_row_level_lookups_split_a_hot_account(spark, settings, plan):
     subscriptions = _subscriptions(spark, 90_000, account="string(IF(id % 3 = 0, 0, id))")
     accounts = spark.range(500).selectExpr("string(id) account_id", "DATE '2022-01-01' signup_date")
     churn = accounts.toDF("account_id", "churn_date")
+    usage = subscriptions.selectExpr("subscription_id AS usage_id", "account_id AS subscription_id")
+    followed = subscriptions.selectExpr("subscription_id series_id", "account_id board_id")
+    choices = accounts.selectExpr(
+        "account_id board_id", "'weekly' frequency", "'all' period_choice", "1 custom_periods"
+    )
+    known_events = accounts.selectExpr(
+        "1 event_id", "account_id board_id", "signup_date event_month", "'' label", "true is_rebase"
+    )
+    points = followed.selectExpr("series_id", "DATE '2023-01-01' AS period_start")
     for rows in (
+        validation.check_feature_usage(usage, accounts.selectExpr("account_id subscription_id")),
+        series_settings(followed, choices),
+        with_series_event(points, followed, known_events),
         lifecycle.lifecycle_rows(subscriptions, churn),
         validation.check_subscriptions(subscriptions, accounts),
     ):

@@ -94,6 +94,8 @@ def summary(spark):
         *_series("one shown", STEADY + [0.04, 0.01, -0.03], shown=1),
         *_series("stopped", STEADY + [None, None], shown=2),
         *_series("flat", [0.1] * 20),
+        *_series("halved", STEADY + [0.04] * 3),
+        *_series("barely", [0.1, 0.1001]),
         *_series("churn", STEADY + [0.3], "customer_churn_rate", shown=12, cautioned=(0, 1, 2)),
     ]
     points = frame(spark, POINTS, rows)
@@ -114,6 +116,23 @@ def test_a_falling_growth_rate_trips_all_four_signals(summary):
     assert codes == ("contracting", "both_worse", "persistent_risk", "lower")
 
 
+def test_growth_of_4_percent_against_a_usual_8_plus_or_minus_2(spark, summary):
+    year = [0.10, 0.10, 0.10, 0.10, 0.06, 0.06, 0.09, 0.07, 0.09, 0.08, 0.07, 0.04]
+    points = frame(spark, POINTS, _series("s", [0.09, *year]))
+    row = board.detail(points, SERIES).orderBy(F.desc("period_start")).first()
+    assert (row.center_band, row.upper_band, row.lower_band) == pytest.approx((0.08, 0.105, 0.055))
+    assert (row.previous_change, row.seasonal_change) == pytest.approx((-0.03, -0.05))
+    assert row.signal == "below_band"
+    halved = summary["halved"]
+    assert (halved.streak, halved.shift, halved.baseline_tone) == (3, pytest.approx(-0.04), "risk")
+
+
+def test_sentences_claim_no_more_than_the_figures_show(summary):
+    assert summary["barely"].momentum_text == "Better than the month before (by less than 0.1%)."
+    assert summary["halved"].persistence_text.endswith("3 months running, now on the bad side.")
+    assert summary["halved"].baseline_text.endswith("doing less to offset what is lost.")
+
+
 def test_a_baseline_needs_fifteen_values(summary):
     row = summary["fourteen"]
     assert (row.shift, row.state, row.range_code) == (None, "not_enough_history", "slower_growth")

@@ -121,7 +121,7 @@ def test_a_header_may_come_late_and_span_many_lines(spark, settings, tmp_path):
     (tmp_path / "churn.csv").write_text("\n" * 500 + header + "\na,2024-01-02\n")
     settings({"spark.sql.files.maxPartitionBytes": 128})
     export = csv_folder.read_export(spark, str(tmp_path), "churn")
-    assert [row.asDict() for row in export.collect()] == [{"account": "a", "churn_date": "2024-01-02"}]
+    assert [(row.account, row.churn_date) for row in export.collect()] == [("a", "2024-01-02")]
 
 
 def test_the_parts_of_an_export_must_agree_in_their_headers(spark, tmp_path):
@@ -147,7 +147,8 @@ def test_missing_words_are_missing_dates_but_stay_ids(spark):
 def test_a_bare_number_is_no_date(spark, tmp_path, text):
     (tmp_path / "churn.csv").write_text(f"account,date\na,{text}\n")
     churn = roles.as_churn(csv_folder.read_export(spark, str(tmp_path), "churn"))
-    with pytest.raises(InputError, match=f"Unreadable date '{text}'"), csv_folder.plain_date_errors():
+    message = f"Unreadable date '{text}'"
+    with pytest.raises(InputError, match=message), csv_folder.plain_date_errors():
         churn.collect()
 
 

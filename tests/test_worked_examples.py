@@ -130,7 +130,8 @@ def test_calibration(spark, quarterly):
 
 
 def test_scenario_reads(spark, quarterly):
-    assert _rows(boards.scenario_reads(spark, quarterly), "k", "signal", "range_tone", "streak") == [
+    reads = boards.scenario_reads(spark, quarterly)
+    assert _rows(reads, "k", "signal", "range_tone", "streak") == [
         (1.1, "above_band", "risk", 2),
         (1.5, "normal", "normal", 0),
     ]

@@ -141,10 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     board.add_argument("--scenario", type=_scenario, action="append", metavar="LABEL=K")
     board.set_defaults(run=_dashboard)
 
-    views = commands.add_parser("views", parents=[measuring], help="summarise every view of a board")
+    views = commands.add_parser("views", parents=[measuring], help="summarise every board view")
     views.add_argument("--input-dir", required=True, help=exports_help)
     views.add_argument(
-        "--periods", type=int, default=catalog.DEFAULT_CUSTOM_PERIODS, help="months of a custom view"
+        "--periods", type=int, default=catalog.DEFAULT_CUSTOM_PERIODS, help="months in custom view"
     )
     views.add_argument("--scenario", type=_scenario, action="append", metavar="LABEL=K")
     views.set_defaults(run=_views)

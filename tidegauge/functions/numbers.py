@@ -11,7 +11,7 @@ from tidegauge.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
 
-# Types for whole cents. The wide one holds any amount times any number of rows that a file can have.
+# Types for whole cents. The wide one holds any amount times as many rows as a file can have.
 CENTS = "bigint"
 WIDE_CENTS = "decimal(38,0)"
 

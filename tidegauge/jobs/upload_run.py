@@ -1,8 +1,8 @@
 """The metric job for every company that has uploaded its exports, all at once.
 
 A bad folder is quarantined and never stops the others. A run replaces the earlier rows of the
-folders that it is given. It computes nothing for other folders, and rewrites only those that share a
-bucket with its own.
+folders that it is given. It computes nothing for other folders, and rewrites only those that share
+a bucket with its own.
 """
 
 from pyspark.sql import DataFrame

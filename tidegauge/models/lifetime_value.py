@@ -77,7 +77,8 @@ def lifetime_value(
 def _future_revenue(moves: DataFrame, horizon: int) -> DataFrame:
     """Step the chain month by month. Each step is one join and one sum, linear in the moves.
 
-    Powers of the matrix would take fewer steps, but fill it when many rare plans share a common one.
+    Powers of the matrix would take fewer steps, but fill it when many rare plans share a common
+    one.
     """
     # A move out of the chain is filed under its own plan with no weight, so no plan is ever lost.
     moves = moves.selectExpr(

@@ -117,7 +117,8 @@ def _with_expected(days: DataFrame) -> DataFrame:
         "days_seen": F.count("seen").over(all_days),
         "weekday_level": mean("seen", _same_weekday()),
     }
-    slope = F.try_divide(mean("(offset - middle) * (seen - level)"), mean("pow(offset - middle, 2)"))
+    covariance = mean("(offset - middle) * (seen - level)")
+    slope = F.try_divide(covariance, mean("pow(offset - middle, 2)"))
     # A slope from less history than twice the usual horizon is mostly noise.
     trend = f"level + IF(days_seen >= {2 * HORIZON_DAYS}, slope * (offset - middle), 0)"
     factor = "coalesce(weekday_level / nullif(level, 0), 1)"

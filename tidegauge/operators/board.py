@@ -38,7 +38,8 @@ def detail(
     Momentum and baseline skip the points without a value. Those are set apart as a series of
     their own, where everything comes out null, which saves joining them back in.
     """
-    banded = with_bands(_relevant(points, timeline, window), timeline, _length(window), k, tolerance)
+    relevant = _relevant(points, timeline, window)
+    banded = with_bands(relevant, timeline, _length(window), k, tolerance)
     marked = banded.withColumn("has_value", F.col("value").isNotNull())
     observed = timeline.split_by("has_value")
     compared = baseline.with_baseline(momentum.with_momentum(marked, observed), observed)

@@ -43,11 +43,11 @@ def top_with_total(
 
 
 def with_places(rows: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
-    """Add the group's size as ``peers``, and ``place``: 1 plus the rows with a clearly higher ``score``.
+    """Add ``peers``, the group's size, and ``place``: 1 plus those of clearly higher ``score``.
 
-    No task sees a whole group. Each distinct score leaves its count at its own level and asks for the
-    count above its level plus ``tolerance``. Counts are summed within narrow cells of levels, and
-    only the cells' totals meet. Group columns and scores must not be null.
+    No task sees a whole group. Each distinct score leaves its count at its own level and asks for
+    the count above its level plus ``tolerance``. Counts are summed within narrow cells of levels,
+    and only the cells' totals meet. Group columns and scores must not be null.
     """
     marks = (
         rows.groupBy(*group, "score")

@@ -127,7 +127,8 @@ def company_chart_views(
 ) -> DataFrame:
     """Write all that the charts draw, under every scenario, frequency and period choice."""
     tables = Tables(spark, data_dir)
-    rows = views.chart_views(_metric_table(tables), tables["known_events"], scenarios, custom_periods)
+    table, known_events = _metric_table(tables), tables["known_events"]
+    rows = views.chart_views(table, known_events, scenarios, custom_periods)
     return Output(spark, output_dir).publish("chart_views", rows)
 
 

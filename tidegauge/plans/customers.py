@@ -37,7 +37,8 @@ def trial_conversion(
 ) -> DataFrame:
     """By month and referral channel, how many trials lead to a paid subscription, and how soon."""
     tables = Tables(spark, data_dir)
-    return drivers.trial_conversion(tables.subscriptions("is_trial"), tables["accounts"], within_days)
+    subscriptions = tables.subscriptions("is_trial")
+    return drivers.trial_conversion(subscriptions, tables["accounts"], within_days)
 
 
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:

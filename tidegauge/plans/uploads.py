@@ -77,7 +77,8 @@ def export_folder_peer_ranks(
 ) -> DataFrame:
     """Write how each company's latest growth and churn rank among the companies of its size."""
     files, output = _uploads(spark, data_dir), Output(spark, output_dir)
-    return output.publish("peer_ranks", peer_ranks(upload_run.publish_folder_metrics(files, output)))
+    table = upload_run.publish_folder_metrics(files, output)
+    return output.publish("peer_ranks", peer_ranks(table))
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:

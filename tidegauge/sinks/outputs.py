@@ -70,7 +70,8 @@ class Output:
         touched = touched_buckets(scope, keys, count) if present else [f"{BUCKET}=0"]
 
         def read(buckets: Iterable[str]) -> DataFrame:
-            return self.spark.read.schema(rows.schema).parquet(*((table / b).literal for b in buckets))
+            paths = ((table / bucket).literal for bucket in buckets)
+            return self.spark.read.schema(rows.schema).parquet(*paths)
 
         kept = present.intersection(touched)
         both = rows.unionByName(read(kept).join(scope, keys, "left_anti")) if kept else rows

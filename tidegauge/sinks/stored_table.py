@@ -129,7 +129,7 @@ class StoredTable:
         (self.folder / draft).move_to(entries / f"{len(entries.names()):06d}.json")
 
     def _layout(self, version: int | None) -> tuple[int, dict[str, list]]:
-        """The number of buckets, and the path and generation of each one's folders, oldest first."""
+        """The number of buckets, and each one's folders with their generations, oldest first."""
         for _, entry in self._log(version):
             return json.loads(entry.read_bytes())
         return new_bucket_count(self.folder.spark) if self.bucket_by else 1, {}
