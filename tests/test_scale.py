@@ -79,8 +79,9 @@ def test_row_level_lookups_split_a_hot_account_subscription_or_board(spark, sett
     subscriptions = _subscriptions(spark, 90_000, account="string(IF(id % 3 = 0, 0, id))")
     accounts = spark.range(500).selectExpr("string(id) account_id", "DATE '2022-01-01' signup_date")
     churn = accounts.toDF("account_id", "churn_date")
-    usage = subscriptions.selectExpr("subscription_id AS usage_id", "account_id AS subscription_id")
-    followed = subscriptions.selectExpr("subscription_id series_id", "account_id board_id")
+    children = subscriptions.select(F.md5("subscription_id"), "account_id")
+    usage = children.toDF("usage_id", "subscription_id")
+    followed = children.toDF("series_id", "board_id")
     choices = accounts.selectExpr(
         "account_id board_id", "'weekly' frequency", "'all' period_choice", "1 custom_periods"
     )
