@@ -67,6 +67,7 @@ class Output:
             first.move_to(table)
         count = int((table / _BUCKET_COUNT).read_bytes())
         present = set(table.names()) - {_BUCKET_COUNT}
+        # A new table gets at least one file, so that it can be read even if it has no rows.
         touched = touched_buckets(scope, keys, count) if present else [f"{BUCKET}=0"]
 
         def read(buckets: Iterable[str]) -> DataFrame:
