@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.errors import InputError
@@ -160,11 +160,16 @@ def _blocks(entries: DataFrame, texts: DataFrame, settings: NearCopySettings) ->
     sides = entries.groupBy("group", "side").agg(
         F.count("*").alias("n"), F.sum("weight").alias("w")
     )
+    heaviest = F.max(F.struct("w", "side", "n"))
+
+    def blocks_for(weight: Column, n_nodes: Column) -> Column:
+        return F.least(F.ceil(weight / settings.block_shingles), n_nodes)
+
     groups = sides.groupBy("group").agg(
         F.sum("n").alias("uses"),
-        F.max(F.struct("w", "side"))["side"].alias("heaviest"),
-        F.ceil((F.sum("w") - F.max("w")) / settings.block_shingles).alias("n_probing"),
-        F.ceil(F.max("w") / settings.block_shingles).alias("n_resting"),
+        heaviest["side"].alias("heaviest"),
+        blocks_for(F.sum("w") - heaviest["w"], F.sum("n") - heaviest["n"]).alias("n_probing"),
+        blocks_for(heaviest["w"], heaviest["n"]).alias("n_resting"),
     )
     block = F.when(
         F.col("side") == F.col("heaviest"),
