@@ -65,7 +65,7 @@ def _daily_counts(tickets: DataFrame, first_day: dt.date, horizon: int) -> DataF
         tickets.where(F.col("submitted_at") < first_day + dt.timedelta(horizon))
         .select(
             "ticket_id",
-            F.datediff(submitted, F.lit(first_day)).alias("offset"),
+            F.datediff("submitted_at", F.lit(first_day)).alias("offset"),
             category("priority").alias("priority"),
         )
         .where(F.col("priority").isin(*PRIORITIES))
