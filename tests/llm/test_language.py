@@ -7,13 +7,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import bag, documents, odd_rows
 from tidegauge.errors import InputError
 from tidegauge.llm import language
 from tidegauge.llm.language import Lattice, identify_languages, train_languages
-from tidegauge.llm.vocabulary import read_model, text_pieces
+from tidegauge.llm.vocabulary import load_vocabulary, read_model
 
 # Made-up languages. The first two have the same letters and differ only in their order.
 SYLLABLES = {"xa": ["the", "ing", "or"], "xb": ["het", "gin", "ro"], "xc": ["при", "вет", "да"]}
@@ -32,7 +31,7 @@ def segmentations(text: str, ids: dict[str, int]) -> list[list[int]]:
 
 def test_the_lattice_sums_over_every_segmentation():
     model = read_model()
-    ids = text_pieces(SentencePieceProcessor(model_proto=model))
+    ids = load_vocabulary(model).ids
     log_probs = -np.random.default_rng(1).uniform(1, 9, (32_000, 2))
     sample = ["therein", "a", "überall", "an\U00010400d"]
     lattice = Lattice(pa.array(sample), model)
@@ -82,7 +81,8 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, [(1, "some words", None)], ", lang string")
-    assert bag(identify_languages(docs, train_languages(docs)), "lang_pred", "score") == {("und", 0): 1}
+    found = identify_languages(docs, train_languages(docs))
+    assert bag(found, "lang_pred", "score") == {("und", 0): 1}
 
 
 def test_too_many_labels_stop_before_anything_is_collected(spark, monkeypatch):

@@ -1,7 +1,6 @@
 """The backtracking encoder against the sentencepiece library."""
 
 import random
-from array import array
 from collections import Counter
 
 import pytest
@@ -21,31 +20,32 @@ def encoder():
     return pieces.BacktrackingEncoder(read_model())
 
 
-def assert_as_library(encoder, text):
-    assert list(array("i", encoder.encode(text))) == encoder.processor.encode(text), repr(text)
+def assert_as_library(encoder, *texts):
+    for text, ids in zip(texts, encoder.encode(texts).to_pylist(), strict=True):
+        assert ids == encoder.processor.encode(text), repr(text)
 
 
 @trials(deadline=None, database=None, max_examples=300)
-@given(text=st.text() | st.text(" ▁\n\r\tab=-.*"))
-def test_any_text_is_encoded_as_the_library_does(encoder, text):
-    assert_as_library(encoder, text)
+@given(texts=st.lists(st.text() | st.text(" ▁\n\r\tab=-.*"), min_size=1))
+def test_any_texts_are_encoded_as_the_library_does(encoder, texts):
+    assert_as_library(encoder, *texts)
 
 
 def test_joined_pieces_force_backtracking(encoder):
-    chance, vocabulary = random.Random(1), list(encoder.ids)
-    for _ in range(3000):
-        assert_as_library(encoder, "".join(chance.choices(vocabulary, k=5)).replace("▁", ""))
+    chance, vocabulary = random.Random(1), list(encoder.vocabulary.ids)
+    texts = ("".join(chance.choices(vocabulary, k=5)).replace("▁", "") for _ in range(3000))
+    assert_as_library(encoder, *texts)
 
 
 def test_runs_of_one_character_break_ties_as_the_library_does(encoder):
     for character in " -=.a\r":
-        for size in (*range(70), 5000):
-            assert_as_library(encoder, character * size)
-            assert_as_library(encoder, f"x{character * size}the")
+        runs = [character * size for size in (*range(70), 5000)]
+        assert_as_library(encoder, *runs, *(f"x{run}the" for run in runs))
 
 
-def test_a_full_cache_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 2)
+def test_a_full_cache_changes_nothing(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 3)
+    encoder = pieces.BacktrackingEncoder(read_model())
     assert_as_library(encoder, "unseen words outnumber unseen cache slots " * 3)
 
 

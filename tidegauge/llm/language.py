@@ -10,22 +10,21 @@ over its words, and a task scores each distinct word once. Only letters count, i
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from tidegauge.errors import InputError
 from tidegauge.folders import materialize
 from tidegauge.llm.documents import whole_text
 from tidegauge.llm.tasks import (
     Words,
+    joined,
     lengths,
     offsets,
     run_heads,
@@ -35,14 +34,17 @@ from tidegauge.llm.tasks import (
     struct_array,
     supply_library,
 )
-from tidegauge.llm.vocabulary import SPACE, read_model, text_pieces
+from tidegauge.llm.vocabulary import SPACE, load_vocabulary, read_model
 
 UNDETERMINED = "und"
 # A model has one number per piece and language. This bounds what is collected and broadcast.
 MAX_MODEL_CELLS = 16_000_000
+# A longer run without white space counts as several words of this length; none of it is left out.
+WORD_CHARS = 256
 
-_TEXT_BYTES = 6 << 20
-_LATTICE_CELLS = 200_000
+_TEXT_BYTES = 12 << 20
+_LATTICE_CHARS = 200_000
+_LATTICE_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,10 @@ def train_languages(
     spark = labelled.sparkSession
     supply_library(spark)
     vocabulary = read_model(vocabulary_path)
-    n_pieces = len(_matcher(vocabulary)[1])
+    pieces = load_vocabulary(vocabulary)
+    if pieces.joins_words:
+        raise InputError("No piece of the vocabulary may reach from one word into the next.")
+    n_pieces = len(pieces.sizes)
     words = (
         labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where(F.col("lang").isNotNull())
@@ -120,66 +125,49 @@ class Lattice:
     """All segmentations of some words: a node between characters, and an edge for each piece."""
 
     def __init__(self, words: pa.Array, vocabulary: bytes):
-        automaton, piece_sizes, unknown = _matcher(vocabulary)
+        pieces = load_vocabulary(vocabulary)
         sizes = pc.utf8_length(words).to_numpy() + 1
-        text = SPACE + SPACE.join(words.to_pylist())
-        matches = np.fromiter(itertools.chain.from_iterable(automaton.iter(text)), np.int64)
-        last, piece = matches[0::2], matches[1::2]
-        strange = np.ones(len(text), bool)
-        strange[last[piece_sizes[piece] == 1]] = False
-        last = np.concatenate((last, np.flatnonzero(strange)))
-
-        self.piece = np.pad(piece, (0, len(last) - len(piece)), constant_values=unknown)
-        self.word = np.repeat(np.arange(len(words)), sizes)[last]
-        self._target = last + self.word + 1
-        self._source = self._target - piece_sizes[self.piece]
+        start, self.piece = pieces.matches(SPACE + joined(words, SPACE))
+        self.word = np.repeat(np.arange(len(words)), sizes)[start]
+        self._source = start + self.word
+        self._target = self._source + pieces.sizes[self.piece]
         bounds = offsets(sizes + 1)
         self._first, self._last = bounds[:-1], bounds[1:] - 1
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """For each word and language, the log of the sum over all segmentations."""
-        return self._sweep(self._source, self._target, self._first, log_probs[self.piece])[
-            self._last
-        ]
+        forward = self._sweep(self._source, self._target, self._first, log_probs, self.piece)
+        return forward[self._last]
 
     def edge_posteriors(self, weights: np.ndarray) -> np.ndarray:
         """How likely each edge is to be used in its word, given every edge's log-probability."""
-        forward = self._sweep(self._source, self._target, self._first, weights)
-        backward = self._sweep(self._target, self._source, self._last, weights)
+        edges = np.arange(len(weights))
+        forward = self._sweep(self._source, self._target, self._first, weights, edges)
+        backward = self._sweep(self._target, self._source, self._last, weights, edges)
         through = forward[self._source] + weights + backward[self._target]
         return np.exp(through - forward[self._last][self.word])
 
-    def _sweep(self, tails, heads, origins, weights) -> np.ndarray:
+    def _sweep(self, tails, heads, origins, weights, labels) -> np.ndarray:
         """Each node's log-sum over the paths from its word's origin; all words go in step."""
         depth = np.abs(heads - origins[self.word])
         order = np.argsort(depth << 32 | heads)
-        tails, heads, weights = tails[order], heads[order], weights[order]
+        tails, heads, labels = tails[order], heads[order], labels[order]
         new_node = run_heads(heads)
         steps = np.append(np.flatnonzero(run_heads(depth[order])), len(order))
         sums = np.zeros((self._last[-1] + 1, *weights.shape[1:]))
         for start, stop in itertools.pairwise(steps.tolist()):
             groups = np.flatnonzero(new_node[start:stop])
-            paths = sums[tails[start:stop]] + weights[start:stop]
+            paths = sums.take(tails[start:stop], axis=0) + weights.take(labels[start:stop], axis=0)
             sums[heads[start + groups]] = np.logaddexp.reduceat(paths, groups)
         return sums
 
 
-@lru_cache(maxsize=1)
-def _matcher(vocabulary: bytes) -> tuple[ahocorasick.Automaton, np.ndarray, int]:
-    """An automaton of the pieces, their lengths, and the piece of a character that has none."""
-    processor = SentencePieceProcessor(model_proto=vocabulary)
-    automaton, sizes = ahocorasick.Automaton(), np.ones(processor.get_piece_size(), np.int64)
-    for piece, number in text_pieces(processor).items():
-        if SPACE not in piece[1:]:
-            automaton.add_word(piece, number)
-            sizes[number] = len(piece)
-    automaton.make_automaton()
-    return automaton, sizes, processor.unk_id()
-
-
 def _letter_words(texts: pa.Array) -> Words:
     """The words that hold a letter, reduced to their lower-case letters and marks."""
     owner, code, distinct = split_words(texts)
+    if lengths(distinct).max(initial=0) > WORD_CHARS:
+        spaced = pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{WORD_CHARS}}}", r"\0 ")
+        owner, code, distinct = split_words(spaced)
     letters = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\pL\pM]+", "")
     encoded = pc.if_else(pc.match_substring_regex(letters, r"\pL"), letters, None)
     encoded = encoded.dictionary_encode()
@@ -207,7 +195,7 @@ def _expected_uses(
     for batch in batches:
         language = pc.index_in(batch["lang"], pa.array(model.languages, pa.string())).to_numpy()
         counts = batch["n"].to_numpy()
-        for part in slices(lengths(batch["word"]), _LATTICE_CELLS):
+        for part in slices(lengths(batch["word"]), _LATTICE_CHARS):
             lattice = Lattice(batch["word"][part], model.vocabulary)
             cells = lattice.piece * len(model.languages) + language[part][lattice.word]
             posteriors = lattice.edge_posteriors(model.log_probs.ravel()[cells])
@@ -222,7 +210,8 @@ def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
         return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
     owner, code, distinct = _letter_words(texts)
     by_word = np.zeros((len(model.languages), len(distinct)), np.float32)
-    for part in slices(lengths(distinct), _LATTICE_CELLS // len(model.languages)):
+    budget = min(_LATTICE_CHARS, _LATTICE_CELLS // len(model.languages))
+    for part in slices(lengths(distinct), budget):
         lattice = Lattice(distinct[part], model.vocabulary)
         by_word[:, part] = lattice.log_likelihoods(model.log_probs).T
     by_text = np.array([np.bincount(owner, scores[code], len(texts)) for scores in by_word])

@@ -5,33 +5,38 @@ merged again from their characters, come out as the same two pieces. So the enco
 longest piece that an Aho-Corasick automaton finds at its position, keeps it if it is compatible
 with the piece before, and otherwise tries shorter ones or steps back. Only one such sequence leads
 to any position, so a position that failed once is marked in a bitfield and never entered again,
-and the work is linear in the text. It is one pass with no shuffle.
+and the work is linear in the text. It is one pass with no shuffle; within a task, all the distinct
+words of a slice take their steps together.
 """
 
 import itertools
 import math
-import re
-from array import array
 from functools import lru_cache, partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from tidegauge.errors import InputError
 from tidegauge.llm.documents import whole_text
-from tidegauge.llm.tasks import lengths, list_array, offsets, sliced_udf, struct_array
-from tidegauge.llm.vocabulary import SPACE, read_model, text_pieces
+from tidegauge.llm.tasks import (
+    joined,
+    lengths,
+    list_array,
+    offsets,
+    sliced_udf,
+    slices,
+    struct_array,
+)
+from tidegauge.llm.vocabulary import NO_PIECE, SPACE, load_vocabulary, read_model
 
-# What a worker remembers between texts; these bound its memory and never change a result.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_WORD_CHARS = 40
-REMEMBERED_PAIRS = 150_000
+# The slots, a prime number of them, in which a worker remembers which pieces are compatible.
+REMEMBERED_PAIRS = 2_999_999
 
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_TEXT_BYTES = 12 << 20
+_WORD_BYTES = 200_000
 
 
 def encode(docs: DataFrame, model_path: str | None = None, add_end: bool = True) -> DataFrame:
@@ -40,7 +45,7 @@ def encode(docs: DataFrame, model_path: str | None = None, add_end: bool = True)
     A null text is empty and gives the end id alone. Each row is encoded on its own.
     """
     convert = partial(_encode_texts, model=_checked_model(model_path), add_end=add_end)
-    as_ids = sliced_udf(docs.sparkSession, convert, "array<int>")
+    as_ids = sliced_udf(docs.sparkSession, convert, "array<int>", _TEXT_BYTES)
     return docs.withColumn("ids", as_ids(whole_text()))
 
 
@@ -52,9 +57,9 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str | None = None, add_end: bool = True) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` per input row: ``encode`` and ``decode`` in one worker."""
+    """``doc_id``, ``ids`` and ``decoded`` per row: ``encode`` and ``decode`` in one worker."""
     convert = partial(_round_trip, model=_checked_model(model_path), add_end=add_end)
-    both = sliced_udf(docs.sparkSession, convert, "ids array<int>, decoded string")
+    both = sliced_udf(docs.sparkSession, convert, "ids array<int>, decoded string", _TEXT_BYTES)
     return docs.select("doc_id", both(whole_text()).alias("both")).select("doc_id", "both.*")
 
 
@@ -62,61 +67,104 @@ class BacktrackingEncoder:
     """The encoder of one merge-type model with byte fallback."""
 
     def __init__(self, model: bytes):
-        self.processor = SentencePieceProcessor(model_proto=model)
-        self.ids = text_pieces(self.processor)
-        self._scores = {piece: self.processor.get_score(n) for piece, n in self.ids.items()}
-        self._byte_ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._automaton = ahocorasick.Automaton()
-        self._shorter = {}
-        for piece in self.ids:
-            self._automaton.add_word(piece, piece)
-            prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
-            self._shorter[piece] = next((part for part in prefixes if part in self.ids), None)
-        self._automaton.make_automaton()
-        # Words can be encoded apart unless some piece reaches from one into the next.
-        self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
-        self._known_words = _WordCache(self._encode_word)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        text = self.processor.normalize(text)
-        words = _WORDS.findall(text) if self._by_word else [text]
-        return b"".join(map(self._known_words.__getitem__, words))
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for known, characters in itertools.groupby(word, self.ids.__contains__):
-            run = "".join(characters)
-            if known:
-                ids.extend(map(self.ids.__getitem__, self._backtrack(run)))
-            else:
-                ids.extend(map(self._byte_ids.__getitem__, run.encode()))
-        return ids.tobytes()
-
-    def _backtrack(self, run: str) -> list[str]:
-        longest = [None] * len(run)
-        for last, piece in self._automaton.iter(run):
-            longest[last + 1 - len(piece)] = piece
-        failed = bytearray(len(run) // 8 + 1)
-        chosen, position, piece = [""], 0, longest[0]
-        while True:
-            if piece is None:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(chosen[-1])
-                piece = self._shorter[chosen.pop()]
-                continue
-            end = position + len(piece)
-            if failed[end >> 3] >> (end & 7) & 1 or not self._compatible(chosen[-1], piece):
-                piece = self._shorter[piece]
-            elif end == len(run):
-                return [*chosen[1:], piece]
-            else:
-                chosen.append(piece)
-                position, piece = end, longest[end]
+        self.vocabulary = load_vocabulary(model)
+        self.processor, ids = self.vocabulary.processor, self.vocabulary.ids
+        self._texts = {NO_PIECE: ""} | {number: piece for piece, number in ids.items()}
+        self._scores = {piece: self.processor.get_score(number) for piece, number in ids.items()}
+        self._byte_ids = np.array([self.processor.piece_to_id(f"<0x{n:02X}>") for n in range(256)])
+        self._pairs = np.zeros(REMEMBERED_PAIRS, np.int64)
+        self._verdicts = np.zeros(REMEMBERED_PAIRS, bool)
+
+    def encode(self, texts: list[str], add_end: bool = False) -> pa.Array:
+        """The list of ids of each text. Each distinct word is encoded once."""
+        normalised = [self.processor.normalize(text).encode() for text in texts]
+        words, first_words = self._cut(normalised)
+        words = words.dictionary_encode()
+        parts = slices(lengths(words.dictionary), _WORD_BYTES)
+        by_word = (self._encode_words(words.dictionary[part]) for part in parts)
+        encoded = pa.chunked_array(by_word, pa.list_(pa.int32())).combine_chunks()
+        encoded = encoded.take(words.indices)
+        bounds, ids = encoded.offsets.to_numpy()[first_words], encoded.flatten().to_numpy()
+        if add_end:
+            ids = np.insert(ids, bounds[1:], self.processor.eos_id())
+        return list_array(np.diff(bounds) + add_end, ids)
+
+    def _cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """All the words, each with the spaces before it, and the number of each text's first."""
+        data, bounds = b"".join(texts), offsets(np.array([len(text) for text in texts]))
+        cuts = np.zeros(len(data) + 1, bool)
+        if not self.vocabulary.joins_words:
+            letters, (a, b, c) = np.frombuffer(data + bytes(3), np.uint8), SPACE.encode()
+            cuts = (letters[:-2] == a) & (letters[1:-1] == b) & (letters[2:] == c)
+            cuts[3:] &= ~cuts[:-3]
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return words, np.searchsorted(cuts, bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        text, bounds = joined(words), offsets(pc.utf8_length(words).to_numpy())
+        longest = self.vocabulary.longest_matches(text)
+        # Where no piece lies across a position, the two sides cannot affect each other.
+        ends = np.arange(1, len(text) + 1)
+        reach = np.maximum.accumulate(ends + self.vocabulary.sizes[longest] - 1)
+        cuts = np.append(True, reach == ends)
+        cuts[bounds] = True
+        chosen = self._backtrack(longest, np.flatnonzero(cuts))
+
+        last = np.flatnonzero(chosen != NO_PIECE)
+        strange = chosen[last] == self.vocabulary.unknown
+        spelt = [text[at].encode() for at in last[strange].tolist()]
+        counts = np.ones(len(last), np.int64)
+        counts[strange] = list(map(len, spelt))
+        ids = np.repeat(chosen[last], counts).astype(np.int32)
+        ids[np.repeat(strange, counts)] = self._byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
+        return list_array(np.diff(offsets(counts)[np.searchsorted(last, bounds)]), ids)
+
+    def _backtrack(self, longest: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The piece that ends with each character, if any. The runs between cuts go in step."""
+        sizes, shorter = self.vocabulary.sizes, self.vocabulary.shorter
+        chosen = np.where(longest == self.vocabulary.unknown, longest, NO_PIECE)
+        failed = np.zeros((len(longest) + sizes.max()) // 8 + 1, np.uint8)
+        known = chosen[cuts[:-1]] == NO_PIECE
+        first, stop = cuts[:-1][known], cuts[1:][known]
+        position, piece = first.copy(), longest[first]
+        while len(position):
+            end = position + sizes[piece]
+            before = np.where(position > first, chosen[position - 1], NO_PIECE)
+            fits = np.flatnonzero((end <= stop) & (failed[end >> 3] >> (end & 7) & 1 == 0))
+            taken = fits[self._compatible(before[fits], piece[fits])]
+            chosen[end[taken] - 1], position[taken] = piece[taken], end[taken]
+            piece = shorter[piece]
+            piece[taken] = longest.take(end[taken], mode="clip")
+
+            stuck = np.flatnonzero(piece == NO_PIECE)
+            while len(stuck):
+                dead_end = position[stuck]
+                undone = chosen[dead_end - 1]
+                chosen[dead_end - 1] = NO_PIECE
+                np.bitwise_or.at(failed, dead_end >> 3, (1 << (dead_end & 7)).astype(np.uint8))
+                position[stuck], piece[stuck] = dead_end - sizes[undone], shorter[undone]
+                stuck = stuck[piece[stuck] == NO_PIECE]
+            going = np.flatnonzero(position < stop)
+            first, stop, position, piece = first[going], stop[going], position[going], piece[going]
+        return chosen
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether these pieces can be neighbours, remembered in a table of fixed size."""
+        pairs = left + 1 << 32 | right + 1
+        slots = pairs % len(self._pairs)
+        verdicts, missed = self._verdicts[slots], np.flatnonzero(self._pairs[slots] != pairs)
+        if len(missed):
+            _, sample, place = np.unique(pairs[missed], return_index=True, return_inverse=True)
+            for at in missed[sample].tolist():
+                verdicts[at] = self._survive_merging(self._texts[left[at]], self._texts[right[at]])
+                self._pairs[slots[at]], self._verdicts[slots[at]] = pairs[at], verdicts[at]
+            verdicts[missed] = verdicts[missed[sample]][place]
+        return verdicts
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best score and then leftmost first, gives both."""
+        """Whether merging their characters, best score and then leftmost first, gives these two."""
         parts = list(left + right)
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -math.inf) for a, b in itertools.pairwise(parts)]
@@ -128,21 +176,6 @@ class BacktrackingEncoder:
         return parts == ([left, right] if left else [right])
 
 
-class _WordCache(dict):
-    """Encodes a word when it is first asked for, and starts afresh when it is full."""
-
-    def __init__(self, encode_word):
-        self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= REMEMBERED_WORD_CHARS:
-            self[word] = ids
-        return ids
-
-
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> BacktrackingEncoder:
     return BacktrackingEncoder(model)
@@ -152,24 +185,20 @@ def _checked_model(path: str | None) -> bytes:
     """The model, if a trial on its own pieces shows that it merges and falls back to bytes."""
     model = read_model(path)
     encoder = _encoder(model)
-    trial = "".join(list(encoder.ids)[::50]).replace(SPACE, " ") + "\U0010fffd"
-    if list(array("i", encoder.encode(trial))) != encoder.processor.encode(trial):
+    trial = "".join(list(encoder.vocabulary.ids)[::50]).replace(SPACE, " ") + "\U0010fffd"
+    if encoder.encode([trial])[0].as_py() != encoder.processor.encode(trial):
         raise InputError("The SentencePiece model must be of the BPE type, with byte fallback.")
     return model
 
 
 def _encode_texts(texts: pa.Array, model: bytes, add_end: bool) -> pa.Array:
-    encoder = _encoder(model)
-    end = array("i", [encoder.processor.eos_id()] if add_end else []).tobytes()
-    packed = [encoder.encode(text) + end for text in texts.to_pylist()]
-    sizes = np.array([len(ids) // 4 for ids in packed])
-    return list_array(sizes, np.frombuffer(b"".join(packed), np.int32))
+    return _encoder(model).encode(texts.to_pylist(), add_end)
 
 
 def _decode_ids(lists: pa.Array, model: bytes) -> pa.Array:
-    processor, ids = _encoder(model).processor, lists.flatten().to_numpy()
+    processor, ids = load_vocabulary(model).processor, lists.flatten().to_numpy()
     bounds = itertools.pairwise(offsets(lengths(lists)))
-    return pa.array([processor.decode(ids[a:b].tolist()) or "" for a, b in bounds], pa.string())
+    return pa.array([processor.decode(ids[a:b]) if b > a else "" for a, b in bounds], pa.string())
 
 
 def _round_trip(texts: pa.Array, model: bytes, add_end: bool) -> pa.Array:

@@ -32,7 +32,7 @@ def supply_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    target = Folder(spark, work_folder(spark, "library")) / "tidegauge-tasks.zip"
+    target = Folder(spark, work_folder(spark, "library") + ".zip")
     target.write_bytes(packed.getvalue())
     spark.sparkContext.addPyFile(target.path)
     _SUPPLIED.add(spark.sparkContext)
@@ -49,7 +49,7 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def lengths(values: pa.Array) -> np.ndarray:
-    """The bytes of each text or the items of each list, 0 for null; a struct's first field counts."""
+    """The bytes of each text or items of each list, 0 for null. Of a struct, the first field's."""
     if pa.types.is_struct(values.type):
         return lengths(values.field(0))
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -120,6 +120,12 @@ def list_array(sizes: np.ndarray, items: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), items)
 
 
+def joined(strings: pa.Array, separator: str = "") -> str:
+    """The strings as one, without making a Python object of each."""
+    whole = list_array(np.array([len(strings)]), strings)
+    return pc.binary_join(whole, pa.scalar(separator, strings.type))[0].as_py()
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.Array:
     """One struct per row of the fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,15 +1,19 @@
 """SentencePiece model files and the pieces in them."""
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from tidegauge.errors import InputError
+from tidegauge.llm.automaton import LongestMatcher
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Pieces write a space as this character.
 SPACE = "▁"
+NO_PIECE = -1
 # A model travels to every executor.
 MAX_MODEL_BYTES = 64 << 20
 
@@ -24,11 +28,46 @@ def read_model(path: str | None = None) -> bytes:
     return file.read_bytes()
 
 
-def text_pieces(processor: SentencePieceProcessor) -> dict[str, int]:
-    """The id of every piece that stands for its own text, unlike control and byte pieces."""
-    special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
-    return {
-        processor.id_to_piece(number): number
-        for number in range(processor.get_piece_size())
-        if not any(is_kind(number) for is_kind in special)
-    }
+class Vocabulary:
+    """The pieces of a model that stand for their own text, unlike control and byte pieces."""
+
+    def __init__(self, model: bytes):
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
+        self.unknown = processor.unk_id()
+        kinds = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+        self.ids = {
+            processor.id_to_piece(number): number
+            for number in range(processor.get_piece_size())
+            if not any(is_kind(number) for is_kind in kinds)
+        }
+        if not self.ids.keys() >= set("".join(self.ids)):
+            raise InputError("Every character of a piece must be a piece itself.")
+        self.joins_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.sizes = np.ones(processor.get_piece_size(), np.int64)
+        # The longest other piece that each piece starts with.
+        self.shorter = np.full(processor.get_piece_size(), NO_PIECE)
+        for piece, number in self.ids.items():
+            heads = (piece[:size] for size in reversed(range(len(piece))))
+            self.shorter[number] = next((self.ids[h] for h in heads if h in self.ids), NO_PIECE)
+            self.sizes[number] = len(piece)
+        self._matcher = LongestMatcher(self.ids, self.unknown)
+
+    def longest_matches(self, text: str) -> np.ndarray:
+        """The longest piece that starts with each character; the unknown piece if none does."""
+        return self._matcher.scan(text)
+
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The start and id of every piece in the text."""
+        starts, pieces = [np.arange(len(text))], [self.longest_matches(text)]
+        while len(starts[-1]):
+            shorter = self.shorter[pieces[-1]]
+            more = np.flatnonzero(shorter != NO_PIECE)
+            starts.append(starts[-1][more])
+            pieces.append(shorter[more])
+        return np.concatenate(starts), np.concatenate(pieces)
+
+
+@lru_cache(maxsize=2)
+def load_vocabulary(model: bytes) -> Vocabulary:
+    """The vocabulary of a model file, built once per process."""
+    return Vocabulary(model)
