@@ -78,3 +78,15 @@ PERSON = (
     rf"(?: (?:{_TITLE}|{_GIVEN}|\p{{Lu}}\.)){{0,3}}"
     rf" (?!{_TITLE})(?:O')?{NAME_WORD}(?:-{NAME_WORD})?"
 )
+
+# Every mention has one of these in it or just before it. They begin with a rare character, so a
+# text without any is passed over several times faster than by the full patterns.
+HINT = (
+    r"[0-9:=@\p{Lu}](?:"
+    r"(?<=\d)[\d .()-]{6}"
+    r"|(?<=@)"
+    r"""|(?<=[=:]) ?["']?[\w/+-]{12}"""
+    r"|KIA"
+    r"|\p{Ll}++ \p{Lu}"
+    rf"|\p{{Ll}}++(?=\.)(?<={'|'.join(TITLES)}))"
+)

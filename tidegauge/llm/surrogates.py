@@ -43,7 +43,7 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     Other texts, null ones too, come back unchanged and are never shuffled. Ids may be null or
     repeated. If a format has no free value left, the job stops rather than merge two entities.
     """
-    personal = whole_text().rlike(_ANY)
+    personal = whole_text().rlike(entities.HINT) & whole_text().rlike(_ANY)
     rows = materialize(_split_at_mentions(docs.where(personal)), "mentions")
     if secret is None:
         hashes = (F.xxhash64(F.lit(n), "mentions", "gaps").cast("decimal(38)") for n in (0, 1))
