@@ -8,6 +8,8 @@ from tidegauge.folders import Folder
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_KEY_TYPE = "struct<unnamed:boolean, doc_id:bigint, text_hash:bigint>"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents.parquet`` of a data folder."""
@@ -29,11 +31,8 @@ def document_key() -> Column:
 
     Keys sort by id, with missing ids last. Rows that are equal in id and text share a key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    # Typed as Parquet gives it back. Otherwise a join casts it, and shuffles the texts once more.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
