@@ -87,6 +87,7 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
             climbing = climbing.join(ranks.toDF(*on, f"{side}rank"), on, "left")
         gain = F.when(F.col("rank") == F.col("other_rank"), 1 << level).otherwise(0)
         climbing = climbing.withColumn("shared", F.col("shared") + gain).select(pairs.columns)
+        climbing = materialize(climbing, "prefix-lengths")
     return climbing.union(pairs.where("levels < 2")).select("index", *_POSITION, "shared")
 
 
