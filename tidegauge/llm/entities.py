@@ -20,12 +20,34 @@ GIVEN_NAMES = {
 TITLES = ("Dr", "Frau", "Herr", "Miss", "Mlle", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 # Surname endings that show the bearer's gender, which a surrogate keeps.
 GENDERED_ENDINGS = "[оеё]ва?|ина?|ская|ский|[οόηήαά]ς|ου|[oe]va?|ová|sk[aiy]|son|dóttir"
+# European countries by the length of their international bank account numbers (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+}
 
 
 def _span(first: str, last: str) -> str:
     return "".join(map(chr, range(ord(first), ord(last) + 1)))
 
 
+def _iban(length: int, countries: str) -> str:
+    """The account numbers of these countries, written solid or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf" ?[A-Z\d]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]{{4}}){{{groups}}}{last}"
+
+
 # A character that matches a pattern is replaced by one of its alphabet; the first match counts.
 ALPHABETS = (
     ("[0-9]", "0123456789"),
@@ -48,11 +70,16 @@ ALPHABETS = (
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"(?::{_HEX}{{1,4}})"
 
 # The patterns hold no capturing group. Where two match at one place, the first counts.
 FORMATS = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"[23Ff]{_HEX}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "mac": rf"(?<!:{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(map(_iban, IBAN_COUNTRIES, IBAN_COUNTRIES.values()))})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"(?<!\d\.)\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
@@ -86,6 +113,8 @@ HINT = (
     r"(?<=\d)[\d .()-]{6}"
     r"|(?<=@)"
     r"""|(?<=[=:]) ?["']?[\w/+-]{12}"""
+    rf"|(?<=:){_HEX}{{0,4}}:"
+    r"|[A-Z]\d\d"
     r"|KIA"
     r"|\p{Ll}++ \p{Lu}"
     rf"|\p{{Ll}}++(?=\.)(?<={'|'.join(TITLES)}))"

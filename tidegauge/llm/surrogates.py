@@ -4,7 +4,7 @@ Mentions are found by the patterns of ``entities`` and reduced to entities: a ki
 value, such as a telephone number's digits. Each entity gets one surrogate for the whole corpus,
 drawn from a keyed hash and poured back into the layout and case of every mention. A surrogate keeps
 the script, vowels, consonants and digits of its original, a telephone's zone and a surname's
-gendered ending; an address stays valid, and a card number passes the Luhn check.
+gendered ending; an address stays valid, and card and account numbers get right check digits.
 
 A surrogate that is an original, or that another entity has, is drawn again. Given names cannot
 collide: they move one step along a keyed cycle through the names of their script and gender.
@@ -112,7 +112,7 @@ def _with_entities(mentions: DataFrame) -> DataFrame:
     value = (
         F.when(national, F.concat(F.lit("1"), digits))
         .when(F.col("kind").isin(*_DIGITS_ONLY), digits)
-        .otherwise(F.lower(mention))
+        .otherwise(F.lower(F.replace(mention, F.lit(" "))))
     )
     named = mentions.withColumn("kind", kind).withColumn("value", value)
     return named.withColumn("entity", digest(F.concat_ws(":", "kind", "value")))
@@ -165,10 +165,14 @@ def _candidate(draw: int) -> Column:
     """A surrogate of the entity's kind and format, from the random ``seed``."""
     value, extra = F.col("value"), max(0, draw + 1 - EXACT_FORMAT_DRAWS)
     longer = F.concat(F.repeat(F.substring(value, 1, 2), extra), value)
+    wider = F.regexp_replace(value, r":\w+", ":0a0a") if extra else value
     card = _redrawn(F.left(value, F.length(value) - 1), head=r"\d", alphabets=_HEXADECIMAL)
     candidates = {
         "email": _redrawn(longer, tail=r"\.\p{L}+"),
         "ip": _address(any_width=extra > 0),
+        "ipv6": _redrawn(wider, head=r"\w{4}", alphabets=_HEXADECIMAL),
+        "mac": _redrawn(value, alphabets=_HEXADECIMAL),
+        "iban": _account_number(),
         "card": F.concat(card, _luhn_digit(card)),
         "phone": _redrawn(value, head=r"[17]|\d\d", alphabets=_HEXADECIMAL),
         "access_key": _redrawn(value, head="akia"),
@@ -205,6 +209,19 @@ def _address(any_width: bool) -> Column:
     return F.array_join(F.transform(F.split("value", r"\."), replace), ".")
 
 
+def _account_number() -> Column:
+    """An IBAN with the same country and letters, other digits, and the check digits for them."""
+
+    def shifted_in(rest: Column, char: Column) -> Column:
+        number = F.conv(char, 36, 10).cast("int")
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    country = F.substring("value", 1, 2)
+    account = _redrawn(F.substr("value", F.lit(5)), alphabets=_HEXADECIMAL[:1])
+    remainder = F.aggregate(F.split(F.concat(account, country), ""), F.lit(0), shifted_in)
+    return F.format_string("%s%02d%s", country, 98 - remainder * 100 % 97, account)
+
+
 def _luhn_digit(digits: Column) -> Column:
     terms = F.transform(
         F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (2 - place % 2)
@@ -216,14 +233,15 @@ def _luhn_digit(digits: Column) -> Column:
 def _poured() -> Column:
     """The ``surrogate`` in the layout and the case of the ``mention``."""
     mention, surrogate = F.col("mention"), F.col("surrogate")
+    digits = F.regexp_replace(surrogate, r"\D", "")
 
     def digit(char: Column, place: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
-        return F.when(char.rlike(r"\d"), F.substring(surrogate, -from_end, 1)).otherwise(char)
+        return F.when(char.rlike(r"\d"), F.substring(digits, -from_end, 1)).otherwise(char)
 
     def letter(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     chars = F.split(mention, "")
-    numeric = F.when(F.col("kind").isin(*_DIGITS_ONLY), F.transform(chars, digit))
+    numeric = F.when(F.col("kind").isin(*_DIGITS_ONLY, "iban"), F.transform(chars, digit))
     return F.array_join(numeric.otherwise(F.zip_with(chars, F.split(surrogate, ""), letter)), "")
