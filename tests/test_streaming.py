@@ -13,6 +13,7 @@ from tidegauge.operators.points import series_settings
 from tidegauge.plans import sql, streams
 from tidegauge.sources.tables import SCHEMAS, Tables
 from tidegauge.streaming.readings import BandAlerts, BaselineMonitor
+from tidegauge.streaming.repeats import thin_repeats
 from tidegauge.streaming.usage import DailyUsage
 
 DELIVERIES = 3
@@ -123,3 +124,10 @@ def test_a_series_corrected_to_nothing_leaves_the_monitor(spark):
     assert job.read().count() == 1
     job.apply_batch(_readings(spark, (2, 0, float("nan"))), 1)
     assert job.read().count() == 0
+
+
+def test_the_copies_of_a_hot_id_are_thinned_before_the_shuffle(spark):
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    thinned = thin_repeats(spark.range(0, 9000, 1, 4).selectExpr("id", key), "key")
+    counts = dict(thinned.groupBy("key").count().collect())
+    assert counts == {"hot": 4, None: 4} | {str(n): 1 for n in range(1, 9000, 3)}

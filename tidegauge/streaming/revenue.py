@@ -12,6 +12,7 @@ from tidegauge.operators import kpis, ledger
 from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.sources.roles import SUBSCRIPTION_SCHEMA, as_subscriptions
 from tidegauge.streaming.job import StreamJob
+from tidegauge.streaming.repeats import first_deliveries
 
 
 class MonthlyRevenue(StreamJob):
@@ -63,11 +64,9 @@ class ChurnedRevenue(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = month_start("churn_date").alias("month")
-        return (
-            stream.dropna(subset=["account_id", "churn_date"])
-            .select("churn_event_id", "account_id", month, "refund_amount_usd")
-            .dropDuplicates(["churn_event_id"])
-        )
+        events = stream.dropna(subset=["account_id", "churn_date"])
+        events = events.select("churn_event_id", "account_id", month, "refund_amount_usd")
+        return first_deliveries(events, "churn_event_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("account_id", "month").agg(

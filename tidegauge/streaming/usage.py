@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.operators.usage import daily_usage
 from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.streaming.job import StreamJob
+from tidegauge.streaming.repeats import first_deliveries
 
 
 class DailyUsage(StreamJob):
@@ -27,7 +28,7 @@ class DailyUsage(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where("usage_date IS NOT NULL").drop("subscription_id")
-        return daily_usage(dated.dropDuplicates(["usage_id"]))
+        return daily_usage(first_deliveries(dated, "usage_id"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch_id, batch)
