@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tidegauge.functions.numbers import finite
 from tidegauge.operators.bands import BAND_COLUMNS, with_bands
 from tidegauge.operators.points import SERIES, with_settings
+from tidegauge.operators.timeline import spread_series, tasks_for
 
 
 def restated_signals(readings: DataFrame, settings: DataFrame) -> DataFrame:
     """The points whose signal on first readings differs from that on current readings."""
     versions = readings.groupBy("series_id", "period_start").agg(
-        finite(F.min_by("value", "reading_id")).alias("first_value"),
-        finite(F.max_by("value", "reading_id")).alias("current_value"),
+        F.min_by("value", "reading_id").alias("first_value"),
+        F.max_by("value", "reading_id").alias("current_value"),
+    )
+    versions = spread_series(versions, SERIES, tasks_for(readings)).withColumns(
+        {name: finite(name) for name in ("first_value", "current_value")}
     )
     was_corrected = F.expr("bool_or(NOT first_value <=> current_value)").over(SERIES.whole())
     points = with_settings(versions, settings).withColumn("was_corrected", was_corrected)
