@@ -26,6 +26,7 @@ def tasks(spark, awkward_dir, settings) -> int:
     "name",
     [
         "restated_signals",
+        "board_detail",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
@@ -41,6 +42,7 @@ def test_windows_get_as_many_tasks_as_the_readings_need(
     "name",
     [
         "restated_signals",
+        "board_detail",
     ],
 )
 def test_small_tasks_give_the_defined_result(spark, awkward_dir, tasks, name):

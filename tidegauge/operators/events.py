@@ -58,9 +58,11 @@ def apply_edits(events: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(decided.where("NOT _deleted").select(*EVENT_COLUMNS))
 
 
-def with_series_event(points: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
+def with_series_event(
+    points: DataFrame, series: DataFrame, events: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Add the latest event of each point's board, as in ``with_latest_event``."""
-    return with_latest_event(points, SERIES, _per_series(_monthly_events(events), series))
+    return with_latest_event(points, SERIES, _per_series(_monthly_events(events), series), tasks)
 
 
 def with_company_event(table: DataFrame, events: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def with_company_markers(table: DataFrame, events: DataFrame) -> DataFrame:
     return table.join(own.groupBy("month").agg(ids.alias("marker_ids")), "month", "left")
 
 
-def with_latest_event(points: DataFrame, timeline: Timeline, monthly: DataFrame) -> DataFrame:
+def with_latest_event(
+    points: DataFrame, timeline: Timeline, monthly: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Add each point's latest event, all null if there is none.
 
     The columns are ``event_id``, ``event_label``, ``event_month``, ``months_since`` and
@@ -87,7 +91,7 @@ def with_latest_event(points: DataFrame, timeline: Timeline, monthly: DataFrame)
         *timeline.keys, F.col("event_month").alias(timeline.period), event.alias("_event")
     )
     return (
-        asof_join(points, marks, timeline, "_event")
+        asof_join(points, marks, timeline, "_event", tasks)
         .select("*", "_event.*")
         .withColumn("months_since", months_apart("event_month", timeline.period))
         .drop("_event")

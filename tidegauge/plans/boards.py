@@ -54,8 +54,7 @@ def board_detail(
 ) -> DataFrame:
     """Write every visible point with all its signals, its caution and the latest known event."""
     tables = BoardTables(spark, data_dir)
-    series, known_events = tables["metric_series"], tables["known_events"]
-    points = tables.points(events.with_series_event(tables.figures(), series, known_events))
+    points = tables.points(tables.figures_with_event())
     rows = events.with_explained(board.detail(points, SERIES, k)).select(
         "series_id",
         "period_start",

@@ -2,18 +2,29 @@
 
 from pyspark.sql import DataFrame
 
+from tidegauge.operators.events import with_series_event
 from tidegauge.operators.points import current_points, reading_points, series_settings
 from tidegauge.operators.scenarios import board_scenarios
+from tidegauge.operators.timeline import tasks_for
 from tidegauge.sources.tables import Tables
 
 
 class BoardTables(Tables):
     """A data folder, seen as the series that its boards follow."""
 
+    def tasks(self) -> int | None:
+        """How many tasks should share the series. There are never more points than readings."""
+        return tasks_for(self["metric_readings"])
+
     def figures(self) -> DataFrame:
         """The current figure of each series and period."""
         return current_points(self["metric_readings"])
 
+    def figures_with_event(self) -> DataFrame:
+        """The figures, each with the latest known event of its board."""
+        series, known_events = self["metric_series"], self["known_events"]
+        return with_series_event(self.figures(), series, known_events, self.tasks())
+
     def settings(self) -> DataFrame:
         """Each series with the choices of its board."""
         return series_settings(self["metric_series"], self["boards"])
