@@ -27,6 +27,8 @@ def tasks(spark, awkward_dir, settings) -> int:
     [
         "restated_signals",
         "board_detail",
+        "explained_breaks",
+        "latest_known_event",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(

@@ -26,15 +26,14 @@ def known_events_merge(
 
 def latest_known_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the most recent known event of its board."""
-    return _figures_with_event(BoardTables(spark, data_dir)).select(
-        *_POINT, "event_id", "event_label", "event_month", "months_since"
-    )
+    figures = BoardTables(spark, data_dir).figures_with_event()
+    return figures.select(*_POINT, "event_id", "event_label", "event_month", "months_since")
 
 
 def explained_breaks(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
     """Every range break, with the recent event that explains it if there is one."""
     tables = BoardTables(spark, data_dir)
-    banded = with_yearly_bands(tables.points(_figures_with_event(tables)), SERIES, k)
+    banded = with_yearly_bands(tables.points(tables.figures_with_event()), SERIES, k)
     explanation = (
         F.when(F.col("explained"), F.col(name)).alias(name)
         for name in ("event_id", "event_label", "months_since")
@@ -47,7 +46,7 @@ def explained_breaks(spark: SparkSession, data_dir: str, k: float = BOARD_K) ->
 def visible_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to mark on each series' visible chart range, in order."""
     tables = BoardTables(spark, data_dir)
-    visible = with_visibility(tables.points(_figures_with_event(tables)), SERIES).where("visible")
+    visible = with_visibility(tables.points(tables.figures_with_event()), SERIES).where("visible")
     return events.chart_markers(visible, tables["metric_series"], tables["known_events"])
 
 
@@ -63,8 +62,3 @@ def known_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each known event moved each series of its board, against the year before it."""
     tables = BoardTables(spark, data_dir)
     return events.event_impact(tables.figures(), tables["metric_series"], tables["known_events"])
-
-
-def _figures_with_event(tables: BoardTables) -> DataFrame:
-    series, known_events = tables["metric_series"], tables["known_events"]
-    return events.with_series_event(tables.figures(), series, known_events)
