@@ -29,6 +29,9 @@ def tasks(spark, awkward_dir, settings) -> int:
         "board_detail",
         "explained_breaks",
         "latest_known_event",
+        "warning_backtest",
+        "automatic_rebase_points",
+        "seasonal_trend_fit",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
@@ -45,6 +48,7 @@ def test_windows_get_as_many_tasks_as_the_readings_need(
     [
         "restated_signals",
         "board_detail",
+        "warning_backtest",
     ],
 )
 def test_small_tasks_give_the_defined_result(spark, awkward_dir, tasks, name):

@@ -20,6 +20,10 @@ class BoardTables(Tables):
         """The current figure of each series and period."""
         return current_points(self["metric_readings"])
 
+    def figures_by_series(self) -> DataFrame:
+        """The figures, dealt out by series for the windows that follow."""
+        return current_points(self["metric_readings"], self.tasks())
+
     def figures_with_event(self) -> DataFrame:
         """The figures, each with the latest known event of its board."""
         series, known_events = self["metric_series"], self["known_events"]
@@ -36,4 +40,5 @@ class BoardTables(Tables):
 
     def points(self, figures: DataFrame | None = None) -> DataFrame:
         """The figures as board points; pass ``figures`` that have gained further columns."""
-        return reading_points(self.figures() if figures is None else figures, self.settings())
+        figures = self.figures_by_series() if figures is None else figures
+        return reading_points(figures, self.settings())

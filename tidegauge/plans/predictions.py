@@ -54,7 +54,7 @@ def support_workload_forecast(
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the value that its series' trend and yearly season lead one to expect."""
-    observed = BoardTables(spark, data_dir).figures().where("value IS NOT NULL")
+    observed = BoardTables(spark, data_dir).figures_by_series().where("value IS NOT NULL")
     fitted = seasonality.with_seasonal_fit(observed, SERIES)
     return fitted.select("series_id", "period_start", "value", "expected_value")
 

@@ -127,7 +127,8 @@ def baseline_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def automatic_rebase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed rebase points: each series' successive changes of level."""
-    return baseline.level_changes(_observed(BoardTables(spark, data_dir).figures()), SERIES)
+    figures = BoardTables(spark, data_dir).figures_by_series()
+    return baseline.level_changes(_observed(figures), SERIES)
 
 
 def formatted_points(spark: SparkSession, data_dir: str) -> DataFrame:
