@@ -33,6 +33,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "automatic_rebase_points",
         "seasonal_trend_fit",
         "persistence_reads",
+        "range_reads",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
