@@ -34,6 +34,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "seasonal_trend_fit",
         "persistence_reads",
         "range_reads",
+        "board_narratives",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
