@@ -35,6 +35,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "persistence_reads",
         "range_reads",
         "board_narratives",
+        "board_summary",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
@@ -52,6 +53,7 @@ def test_windows_get_as_many_tasks_as_the_readings_need(
         "restated_signals",
         "board_detail",
         "warning_backtest",
+        "board_summary",
     ],
 )
 def test_small_tasks_give_the_defined_result(spark, awkward_dir, tasks, name):
