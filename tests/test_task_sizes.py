@@ -36,6 +36,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "range_reads",
         "board_narratives",
         "board_summary",
+        "scenario_reads",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
