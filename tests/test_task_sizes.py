@@ -37,6 +37,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "board_narratives",
         "board_summary",
         "scenario_reads",
+        "formatted_points",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(

@@ -135,7 +135,7 @@ def formatted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display texts for every point of a known series: name, value, change and signal."""
     tables = BoardTables(spark, data_dir)
     named = tables.settings().withColumn("metric_name", F.coalesce("label", metric_name("metric")))
-    points = with_settings(tables.figures(), named).where("metric IS NOT NULL")
+    points = with_settings(tables.figures_by_series(), named).where("metric IS NOT NULL")
     previous = F.expr("lag(value) IGNORE NULLS").over(SERIES.ordered())
     changed = points.withColumn("change", F.col("value") - previous)
     return board.with_yearly_bands(changed, SERIES).select(
