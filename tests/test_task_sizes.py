@@ -38,6 +38,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "board_summary",
         "scenario_reads",
         "formatted_points",
+        "board_risk_watchlist",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
