@@ -39,6 +39,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "scenario_reads",
         "formatted_points",
         "board_risk_watchlist",
+        "sensitivity_calibration",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
