@@ -40,6 +40,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "formatted_points",
         "board_risk_watchlist",
         "sensitivity_calibration",
+        "scenario_bands",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
