@@ -41,6 +41,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "board_risk_watchlist",
         "sensitivity_calibration",
         "scenario_bands",
+        "series_bands",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
