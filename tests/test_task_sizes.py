@@ -2,6 +2,7 @@
 
 import math
 import re
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tidegauge.errors import InputError
 from tidegauge.plans import all_queries, sql
 from tidegauge.sinks.outputs import Output
 from tidegauge.sources.tables import Tables
+from tidegauge.streaming.readings import BandAlerts
 
 SETTING = "spark.tidegauge.rowsPerTask"
 
@@ -71,3 +73,12 @@ def test_a_task_must_take_at_least_one_row(spark, awkward_dir, settings):
     settings({SETTING: 0})
     with pytest.raises(InputError, match="at least 1"):
         all_queries()["restated_signals"](spark, awkward_dir)
+
+
+def test_a_large_batch_is_evaluated_in_small_tasks(spark, awkward_dir, tasks):
+    spy = mock.patch.object(BandAlerts, "evaluate", autospec=True, side_effect=BandAlerts.evaluate)
+    with spy as evaluate:
+        alerts = all_queries()["stream_band_alerts"](spark, awkward_dir)
+    _, points = evaluate.call_args.args
+    assert points.count() / points.rdd.getNumPartitions() <= int(spark.conf.get(SETTING))
+    assert_same_table(alerts, run_sql(awkward_dir, sql.definition("stream_band_alerts")))

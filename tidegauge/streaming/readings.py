@@ -16,6 +16,7 @@ from tidegauge.operators.baseline import latest_baseline, with_shift
 from tidegauge.operators.board import with_yearly_bands
 from tidegauge.operators.momentum import latest_change
 from tidegauge.operators.points import SERIES, with_age, with_settings
+from tidegauge.operators.timeline import spread_series, tasks_for
 from tidegauge.sinks.stored_table import StoredTable
 from tidegauge.streaming.job import StreamJob
 
@@ -40,6 +41,7 @@ class _SeriesJob(StreamJob):
         delivered = self.points.apply_load(batch, batch_id)
         touched = delivered.select("series_id")
         points = self.points.read(touched) if batch_id else delivered
+        points = spread_series(points, SERIES, tasks_for(points))
         self.results.replace(batch_id, self.evaluate(points), scope=touched)
 
     def read(self) -> DataFrame:
