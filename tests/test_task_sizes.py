@@ -44,6 +44,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "sensitivity_calibration",
         "scenario_bands",
         "series_bands",
+        "break_episodes",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
