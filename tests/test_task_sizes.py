@@ -45,6 +45,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "scenario_bands",
         "series_bands",
         "break_episodes",
+        "signal_counts",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
