@@ -46,6 +46,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "series_bands",
         "break_episodes",
         "signal_counts",
+        "rebased_bands",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
@@ -64,6 +65,7 @@ def test_windows_get_as_many_tasks_as_the_readings_need(
         "board_detail",
         "warning_backtest",
         "board_summary",
+        "rebased_bands",
     ],
 )
 def test_small_tasks_give_the_defined_result(spark, awkward_dir, tasks, name):

@@ -104,13 +104,15 @@ def with_explained(banded: DataFrame) -> DataFrame:
     return banded.withColumn("explained", is_break("signal") & is_recent)
 
 
-def with_epoch(points: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
+def with_epoch(
+    points: DataFrame, series: DataFrame, events: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Add ``epoch_start``: the month of the board's latest rebase event, null before the first."""
     rebases = _per_series(_monthly_events(events.where("is_rebase")), series)
     marks = rebases.selectExpr(
         "series_id", "event_month AS period_start", "event_month AS epoch_start"
     )
-    return asof_join(points, marks, SERIES, "epoch_start")
+    return asof_join(points, marks, SERIES, "epoch_start", tasks)
 
 
 def chart_markers(visible_points: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:

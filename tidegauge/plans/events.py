@@ -53,7 +53,8 @@ def visible_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebased_bands(spark: SparkSession, data_dir: str, k: float = BOARD_K) -> DataFrame:
     """Bands that restart at each rebase event, so a new level is not judged by the old one."""
     tables = BoardTables(spark, data_dir)
-    figures = events.with_epoch(tables.figures(), tables["metric_series"], tables["known_events"])
+    series, known_events = tables["metric_series"], tables["known_events"]
+    figures = events.with_epoch(tables.figures(), series, known_events, tables.tasks())
     banded = with_yearly_bands(tables.points(figures), SERIES.split_by("epoch_start"), k)
     return banded.select(*_POINT, "epoch_start", "value", *BAND_COLUMNS)
 
