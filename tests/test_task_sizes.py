@@ -47,6 +47,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "break_episodes",
         "signal_counts",
         "rebased_bands",
+        "calendar_seasonal_momentum",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
