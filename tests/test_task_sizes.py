@@ -48,6 +48,7 @@ def tasks(spark, awkward_dir, settings) -> int:
         "signal_counts",
         "rebased_bands",
         "calendar_seasonal_momentum",
+        "baseline_area",
     ],
 )
 def test_windows_get_as_many_tasks_as_the_readings_need(
